@@ -116,3 +116,10 @@ def quarter_spine(spark: SparkSession, quarters: int = SPAN_MONTHS // 3) -> Data
     return spark.range(0, quarters, 1, numPartitions=1).select(
         q.alias("quarter_seq"), F.format_string("Q%02d", q).alias("business_quarter")
     )
+
+
+def span_month_keys(first_month_key: int = FIRST_MONTH_KEY, months: int = SPAN_MONTHS) -> list[int]:
+    """Every ``YYYYMM`` key of the span, in order (plain Python, for parameters)."""
+    y, m = divmod(first_month_key, 100)
+    start = y * 12 + (m - 1)
+    return [((start + i) // 12) * 100 + (start + i) % 12 + 1 for i in range(months)]

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorylens.operators.prefix import ordered_prefix_sum, ordered_row_number
+from factorylens.session import materialize
 
 _WIDE = "decimal(38,0)"
 
@@ -49,22 +50,25 @@ def allocate_largest_remainder(
     """
     group_cols = list(group_cols)
     base = df.withColumn("_T", _as_col(total).cast("bigint")).withColumn("_w", _as_col(weight).cast(_WIDE))
-    sums = base.groupBy(*group_cols).agg(F.sum("_w").cast(_WIDE).alias("_W"))
+    sums = base.groupBy(*group_cols).agg(F.sum("_w").cast(_WIDE).alias("_wsum"))
     x = _null_safe_join(base, sums, group_cols)
     scaled = F.abs(F.col("_T")).cast(_WIDE) * F.col("_w")
     x = (
         x.withColumn("_num", scaled.cast(_WIDE))
-        .withColumn("_floor", F.when(F.col("_W") > 0, F.expr("_num div _W")))
-        .withColumn("_rem", F.when(F.col("_W") > 0, F.expr("_num % _W")).cast(_WIDE))
+        .withColumn("_floor", F.when(F.col("_wsum") > 0, F.expr("_num div _wsum")))
+        .withColumn("_rem", F.when(F.col("_wsum") > 0, F.expr("_num % _wsum")).cast(_WIDE))
     )
+    x = materialize(x)
     floors = x.groupBy(*group_cols).agg(F.sum("_floor").alias("_floor_sum"))
     x = _null_safe_join(x, floors, group_cols)
-    x = ordered_row_number(x, group_cols, [F.col("_rem").desc(), *[_as_col(c) for c in tie_order]], "_rank")
+    x = ordered_row_number(
+        x, group_cols, [F.col("_rem").desc(), *[_as_col(c) for c in tie_order]], "_rank", materialize_input=False
+    )
     spare = F.abs(F.col("_T")) - F.col("_floor_sum")
     part = F.col("_floor") + F.when(F.col("_rank") <= spare, F.lit(1)).otherwise(F.lit(0))
     signed = F.when(F.col("_T") < 0, -part).otherwise(part)
-    return x.withColumn(out_col, F.when(F.col("_W") > 0, signed).cast("bigint")).drop(
-        "_T", "_w", "_W", "_num", "_floor", "_rem", "_floor_sum", "_rank"
+    return x.withColumn(out_col, F.when(F.col("_wsum") > 0, signed).cast("bigint")).drop(
+        "_T", "_w", "_wsum", "_num", "_floor", "_rem", "_floor_sum", "_rank"
     )
 
 

@@ -20,6 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorylens.session import materialize
+
 
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,20 +35,27 @@ def ordered_prefix_sum(
     out_col: str,
     inclusive: bool = False,
     slices: int | None = None,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add ``out_col``: the sum of ``value`` over rows of the same group ordered before this row.
 
     With ``inclusive`` the row's own value is included.  ``slices`` is the
     number of range partitions (default: ``spark.sql.shuffle.partitions``).
-    Null values count as 0.  Null group keys form their own group.
+    Null values count as 0.  Null group keys form their own group.  The
+    input is read three times (range sampling, slice totals, local sums);
+    with ``materialize_input`` it is first written once to the shared
+    checkpoint folder so upstream work is not repeated.
     """
     group_cols = list(group_cols)
     order_exprs = [_as_col(c) for c in order_by]
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     v = F.coalesce(_as_col(value), F.lit(0))
 
+    src = df.withColumn("_pv", v)
+    if materialize_input:
+        src = materialize(src)
     ranged = (
-        df.withColumn("_pv", v)
+        src
         .repartitionByRange(n, *[F.col(g) for g in group_cols], *order_exprs)
         .withColumn("_slice", F.spark_partition_id())
     )
@@ -72,7 +81,15 @@ def ordered_prefix_sum(
 
 
 def ordered_row_number(
-    df: DataFrame, group_cols: Sequence[str], order_by: Sequence[str | Column], out_col: str, slices: int | None = None
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_by: Sequence[str | Column],
+    out_col: str,
+    slices: int | None = None,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add a 1-based position of each row within its group under a total order."""
-    return ordered_prefix_sum(df, group_cols, order_by, F.lit(1).cast("bigint"), out_col, inclusive=True, slices=slices)
+    return ordered_prefix_sum(
+        df, group_cols, order_by, F.lit(1).cast("bigint"), out_col, inclusive=True, slices=slices,
+        materialize_input=materialize_input,
+    )

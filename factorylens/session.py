@@ -51,3 +51,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     import uuid
 
     return os.path.join(checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return the read-back frame.
+
+    Used where one intermediate result feeds several branches of a plan
+    (sampling for range partitioning, group totals joined back, ranks), so
+    the upstream work runs once and the lineage is cut there.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
