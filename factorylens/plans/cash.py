@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorylens.functions.numeric import MONEY, ratio, sum_money
 from factorylens.operators.stock import running_balance
 from factorylens.plans.kpis import quarterly_cash_flows
-from factorylens.plans.model import Model
+from factorylens.plans.model import CASH_FACT_SQL, Model
 
 
 def cashflow_analysis(m: Model) -> DataFrame:
@@ -72,3 +72,27 @@ def reconcile_cash(m: Model) -> DataFrame:
         diff.alias("closing_difference"),
         F.when(ok, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables as views.
+
+OUTFLOW_PARETO_SQL = f"""
+WITH c AS ({CASH_FACT_SQL}),
+g AS (SELECT flow_category, sum(amount) AS o FROM c WHERE flow_direction = 'Outflow' GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY o DESC, flow_category) AS pos, sum(o) OVER () AS total FROM g)
+SELECT flow_category, CAST(o AS DECIMAL(18,2)) AS cash_outflow, CAST(o AS DOUBLE) / CAST(total AS DOUBLE) AS outflow_share,
+       CAST(pos AS INTEGER) AS pareto_position,
+       CAST(sum(o) OVER (ORDER BY pos ROWS UNBOUNDED PRECEDING) AS DOUBLE) / CAST(total AS DOUBLE) AS cumulative_share
+FROM r
+"""
+
+CASHFLOW_ANALYSIS_SQL = f"""
+WITH c AS ({CASH_FACT_SQL}),
+d AS (SELECT date_key, flow_direction, flow_category, flow_category_label, sum(amount) AS a, sum(signed_amount) AS s
+      FROM c GROUP BY 1, 2, 3, 4),
+m AS (SELECT date_key, sum(sum(signed_amount)) OVER (ORDER BY date_key ROWS UNBOUNDED PRECEDING) AS closing
+      FROM c GROUP BY 1)
+SELECT d.date_key, flow_direction, flow_category, flow_category_label, CAST(a AS DECIMAL(18,2)) AS amount,
+       CAST(s AS DECIMAL(18,2)) AS signed_amount, CAST(closing AS DECIMAL(18,2)) AS closing_cash
+FROM d JOIN m ON d.date_key = m.date_key
+"""

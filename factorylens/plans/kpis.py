@@ -14,7 +14,7 @@ from factorylens.functions.labels import cash_risk_band
 from factorylens.functions.numeric import MONEY, ratio, ratio_half_up, ratio_or_zero, sum_long, sum_money, zero_money
 from factorylens.functions.periods import quarter_spine
 from factorylens.operators.stock import running_balance
-from factorylens.plans.model import Model
+from factorylens.plans.model import CASH_FACT_SQL, SALES_FACT_SQL, Model
 
 
 def sales_by_month(m: Model) -> DataFrame:
@@ -238,3 +238,61 @@ def lowest_balance_period(m: Model) -> DataFrame:
     return x.agg(best.alias("_b")).select(
         F.col("_b.closing_cash").alias("lowest_closing_cash"), F.col("_b.quarter_seq").alias("lowest_quarter")
     )
+
+
+# Reference SQL (DuckDB) over the raw tables as views.
+
+QUARTERLY_CASH_STATEMENT_SQL = f"""
+WITH c AS ({CASH_FACT_SQL}),
+q AS (SELECT CAST(range + 1 AS INTEGER) AS quarter_seq FROM range(20)),
+f AS (SELECT quarter_seq,
+             sum(CASE WHEN flow_direction = 'Inflow' THEN amount END) AS i,
+             sum(CASE WHEN flow_direction = 'Outflow' THEN amount END) AS o,
+             sum(signed_amount) AS n
+      FROM c GROUP BY 1),
+x AS (SELECT q.quarter_seq, coalesce(i, 0) AS i, coalesce(o, 0) AS o, coalesce(n, 0) AS n
+      FROM q LEFT JOIN f ON q.quarter_seq = f.quarter_seq),
+y AS (SELECT *, sum(n) OVER (ORDER BY quarter_seq ROWS UNBOUNDED PRECEDING) AS closing FROM x)
+SELECT quarter_seq, CAST(i AS DECIMAL(18,2)) AS cash_inflow, CAST(o AS DECIMAL(18,2)) AS cash_outflow,
+       CAST(n AS DECIMAL(18,2)) AS net_cashflow, CAST(closing AS DECIMAL(18,2)) AS closing_cash,
+       CASE WHEN closing < 100000 THEN 'Critical' WHEN closing < 300000 THEN 'Watch' ELSE 'Stable' END AS risk_band
+FROM y
+"""
+
+QUARTERLY_TREND_SQL = f"""
+WITH s AS ({SALES_FACT_SQL}), c AS ({CASH_FACT_SQL}),
+q AS (SELECT CAST(range + 1 AS INTEGER) AS quarter_seq FROM range(20)),
+sq AS (SELECT quarter_seq, sum(net_sales) AS net, sum(gross_profit) AS profit, sum(ordered_qty) AS ord,
+              sum(shipped_qty) AS shp, sum(on_time_flag) AS ot, count(*) AS n FROM s GROUP BY 1),
+cq AS (SELECT quarter_seq, sum(signed_amount) AS net_cash FROM c GROUP BY 1),
+x AS (SELECT q.quarter_seq, coalesce(sq.net, 0) AS net_sales, profit, ord, shp, ot, n,
+             coalesce(cq.net_cash, 0) AS net_cashflow
+      FROM q LEFT JOIN sq ON q.quarter_seq = sq.quarter_seq LEFT JOIN cq ON q.quarter_seq = cq.quarter_seq),
+y AS (SELECT *, sum(net_cashflow) OVER (ORDER BY quarter_seq ROWS UNBOUNDED PRECEDING) AS closing,
+             lag(CAST(net_sales AS DOUBLE)) OVER (ORDER BY quarter_seq) AS prior FROM x)
+SELECT quarter_seq, CAST(net_sales AS DECIMAL(18,2)) AS net_sales,
+       CAST(profit AS DOUBLE) / nullif(CAST(net_sales AS DOUBLE), 0) AS gross_margin,
+       CAST(shp AS DOUBLE) / nullif(CAST(ord AS DOUBLE), 0) AS fill_rate,
+       coalesce(CAST(ot AS DOUBLE) / nullif(CAST(n AS DOUBLE), 0), 0) AS on_time_rate,
+       (CAST(net_sales AS DOUBLE) - prior) / nullif(prior, 0) AS sales_growth,
+       CAST(net_cashflow AS DECIMAL(18,2)) AS net_cashflow, CAST(closing AS DECIMAL(18,2)) AS closing_cash,
+       CASE WHEN closing < 100000 THEN 'Critical' WHEN closing < 300000 THEN 'Watch' ELSE 'Stable' END AS risk_band
+FROM y
+"""
+
+MART_MONTHLY_SALES_CASH_SQL = f"""
+WITH s AS ({SALES_FACT_SQL}), c AS ({CASH_FACT_SQL}),
+m AS (SELECT CAST(year(d) * 100 + month(d) AS INTEGER) AS date_key
+      FROM (SELECT DATE '2021-01-01' + to_months(CAST(range AS INTEGER)) AS d FROM range(60))),
+sm AS (SELECT order_date_key AS date_key, sum(net_sales) AS net, sum(gross_profit) AS profit,
+              sum(ordered_qty) AS ord, sum(shipped_qty) AS shp FROM s GROUP BY 1),
+cm AS (SELECT date_key, sum(signed_amount) AS n FROM c GROUP BY 1),
+x AS (SELECT m.date_key, coalesce(net, 0) AS net, coalesce(profit, 0) AS profit, coalesce(ord, 0) AS ord,
+             coalesce(shp, 0) AS shp, coalesce(n, 0) AS n
+      FROM m LEFT JOIN sm ON m.date_key = sm.date_key LEFT JOIN cm ON m.date_key = cm.date_key)
+SELECT date_key, CAST(net AS DECIMAL(18,2)) AS net_sales, CAST(profit AS DECIMAL(18,2)) AS gross_profit,
+       CAST(ord AS BIGINT) AS ordered_qty, CAST(shp AS BIGINT) AS shipped_qty,
+       CAST(n AS DECIMAL(18,2)) AS net_cashflow,
+       CAST(sum(n) OVER (ORDER BY date_key ROWS UNBOUNDED PRECEDING) AS DECIMAL(18,2)) AS closing_cash
+FROM x
+"""

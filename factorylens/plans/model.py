@@ -225,8 +225,21 @@ def cash_fact(postings: DataFrame, categories: DataFrame, first_month_key: int =
     )
 
 
+# Column stamping when each row of a versioned extract left its source system.
+VERSION_STAMPS = {
+    "sales_order_line": "extracted_at",
+    "production_report": "reported_at",
+    "inventory_report": "reported_at",
+    "cash_posting": "posted_at",
+}
+
+
 class Model:
-    """Raw extracts of one data folder and the model built from them."""
+    """Raw extracts of one data folder and the model built from them.
+
+    With ``as_of`` only extract rows stamped at or before that time are
+    seen, which rebuilds the model as an earlier run saw it.
+    """
 
     def __init__(
         self,
@@ -235,8 +248,10 @@ class Model:
         first_month_key: int = FIRST_MONTH_KEY,
         months: int = SPAN_MONTHS,
         validate: bool = True,
+        as_of: str | None = None,
     ):
         self.spark = spark
+        self.as_of = as_of
         self.data_dir = data_dir
         self.first_month_key = first_month_key
         self.months = months
@@ -246,7 +261,11 @@ class Model:
     def raw(self, table: str) -> DataFrame:
         """A raw table with its declared schema."""
         if table not in self._raw:
-            self._raw[table] = read_raw(self.spark, self.data_dir, table, validate=self._validate)
+            df = read_raw(self.spark, self.data_dir, table, validate=self._validate)
+            stamp = VERSION_STAMPS.get(table)
+            if self.as_of is not None and stamp:
+                df = df.filter(F.col(stamp) <= F.lit(self.as_of).cast("timestamp_ntz"))
+            self._raw[table] = df
         return self._raw[table]
 
     # Current versions of the versioned extracts.
@@ -323,3 +342,87 @@ class Model:
     @property
     def quarters(self) -> int:
         return (self.months + 2) // 3
+
+
+# Reference SQL (DuckDB) for the current rows and built facts, over the raw tables as views.
+# The span is January 2021 to December 2025.
+
+CURRENT_SALES_LINES_SQL = """
+SELECT * FROM sales_order_line
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY extracted_at DESC) = 1
+"""
+
+SALES_FACT_SQL = f"""
+WITH cur AS ({CURRENT_SALES_LINES_SQL}),
+j AS (
+  SELECT c.*, p.standard_unit_cost AS cost, p.product_key IS NOT NULL AS p_found,
+         ch.price_factor, ch.payment_term_days, ch.channel_key IS NOT NULL AS c_found,
+         r.region_key IS NOT NULL AS r_found
+  FROM cur c
+  LEFT JOIN dim_product p ON c.product_key = p.product_key
+  LEFT JOIN dim_channel ch ON c.channel_key = ch.channel_key
+  LEFT JOIN dim_region r ON c.region_key = r.region_key
+)
+SELECT order_id,
+       CAST(year(order_date) * 100 + month(order_date) AS INTEGER) AS order_date_key,
+       CAST(((year(order_date) - 2021) * 12 + month(order_date) - 1) // 3 + 1 AS INTEGER) AS quarter_seq,
+       order_date, promised_date, shipped_date, product_key, channel_key, region_key, ordered_qty, shipped_qty,
+       CAST(round(net_sales / ordered_qty, 2) AS DECIMAL(12,2)) AS unit_price,
+       CAST(round(net_sales / greatest(0.80, price_factor), 2) AS DECIMAL(14,2)) AS gross_sales,
+       CAST(round(net_sales / greatest(0.80, price_factor), 2) - net_sales AS DECIMAL(14,2)) AS discount_amount,
+       net_sales, CAST(cost AS DECIMAL(12,2)) AS unit_cost,
+       CAST(round(cost * ordered_qty, 2) AS DECIMAL(14,2)) AS cogs,
+       CAST(net_sales - round(cost * ordered_qty, 2) AS DECIMAL(14,2)) AS gross_profit,
+       CAST(shipped_date - order_date AS INTEGER) AS delivery_days,
+       CASE WHEN shipped_qty = ordered_qty AND promised_date IS NOT NULL AND shipped_date <= promised_date
+            THEN 1 ELSE 0 END AS on_time_flag,
+       CASE WHEN shipped_qty = ordered_qty THEN 1 ELSE 0 END AS full_fill_flag,
+       CASE WHEN shipped_qty = ordered_qty THEN 'Completed' WHEN shipped_qty = 0 THEN 'Backorder'
+            ELSE 'Partial' END AS order_status,
+       payment_term_days
+FROM j
+WHERE coalesce(ordered_qty > 0, false) AND coalesce(shipped_qty >= 0 AND shipped_qty <= ordered_qty, false)
+  AND coalesce(net_sales > 0, false) AND coalesce(order_date BETWEEN DATE '2021-01-01' AND DATE '2025-12-31', false)
+  AND NOT coalesce(shipped_date < order_date, false) AND channel_key IS NOT NULL
+  AND p_found AND c_found AND r_found AND cost IS NOT NULL
+"""
+
+CURRENT_INVENTORY_SQL = """
+SELECT * FROM inventory_report
+QUALIFY row_number() OVER (PARTITION BY month_key, product_key ORDER BY reported_at DESC) = 1
+"""
+
+INVENTORY_FACT_SQL = f"""
+WITH cur AS ({CURRENT_INVENTORY_SQL})
+SELECT c.month_key, c.product_key, beginning_inventory_qty, production_receipts_qty, demand_qty, shipped_qty,
+       ending_inventory_qty, stockout_qty,
+       CAST(ending_inventory_qty * p.standard_unit_cost AS DECIMAL(14,2)) AS inventory_value,
+       warehouse_capacity_qty,
+       CAST(CASE WHEN demand_qty = 0 THEN CASE WHEN ending_inventory_qty > 0 THEN 90 ELSE 0 END
+                 ELSE round(CAST(ending_inventory_qty AS DECIMAL(38,6)) * 30 / demand_qty, 1) END AS DECIMAL(10,1))
+         AS days_of_supply
+FROM cur c JOIN dim_product p ON c.product_key = p.product_key
+"""
+
+CURRENT_PRODUCTION_SQL = """
+SELECT * FROM production_report
+QUALIFY row_number() OVER (PARTITION BY month_key, product_key ORDER BY reported_at DESC) = 1
+"""
+
+PRODUCTION_FACT_SQL = f"""
+WITH cur AS ({CURRENT_PRODUCTION_SQL})
+SELECT c.* FROM cur c WHERE c.product_key IN (SELECT product_key FROM dim_product)
+"""
+
+CASH_FACT_SQL = """
+WITH d AS (SELECT * FROM cash_posting QUALIFY row_number() OVER (PARTITION BY cashflow_id ORDER BY posted_at) = 1)
+SELECT cashflow_id,
+       CAST(year(transaction_date) * 100 + month(transaction_date) AS INTEGER) AS date_key,
+       transaction_date,
+       CAST(((year(transaction_date) - 2021) * 12 + month(transaction_date) - 1) // 3 + 1 AS INTEGER) AS quarter_seq,
+       CASE WHEN signed_amount > 0 THEN 'Inflow' ELSE 'Outflow' END AS flow_direction,
+       d.flow_category, coalesce(k.category_label, 'Unmapped') AS flow_category_label,
+       abs(signed_amount) AS amount, signed_amount, control_source
+FROM d LEFT JOIN cash_category k ON d.flow_category = k.flow_category
+WHERE signed_amount <> 0
+"""

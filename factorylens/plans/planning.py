@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from factorylens.functions.periods import add_months_to_key, month_index_of_key, span_month_keys
 from factorylens.operators.allocation import allocate_largest_remainder, allocate_oldest_first
 from factorylens.operators.stock import rollforward_lost_sales
-from factorylens.plans.model import Model
+from factorylens.plans.model import SALES_FACT_SQL, Model
 from factorylens.session import scratch_path
 
 
@@ -311,3 +311,15 @@ def replenishment_plan_monthly(m: Model, inputs: DataFrame, out_dir: str | None
         "plant_code", "product_key", F.col("date_key").cast("int").alias("date_key"), "need_qty",
         "allocated_capacity", "output_qty", "shipped_qty", "ending_qty",
     )
+
+
+# Reference SQL (DuckDB) over the raw tables as views.
+
+DEMAND_GRID_SQL = f"""
+WITH s AS ({SALES_FACT_SQL}),
+m AS (SELECT CAST(year(d) * 100 + month(d) AS INTEGER) AS date_key
+      FROM (SELECT DATE '2021-01-01' + to_months(CAST(range AS INTEGER)) AS d FROM range(60))),
+g AS (SELECT product_key, order_date_key AS date_key, sum(ordered_qty) AS q, count(*) AS n FROM s GROUP BY 1, 2)
+SELECT p.product_key, m.date_key, CAST(coalesce(q, 0) AS BIGINT) AS ordered_qty, CAST(coalesce(n, 0) AS BIGINT) AS line_count
+FROM dim_product p CROSS JOIN m LEFT JOIN g ON p.product_key = g.product_key AND m.date_key = g.date_key
+"""

@@ -10,7 +10,7 @@ from factorylens.functions.numeric import MONEY, ratio, ratio_or_zero, sum_long,
 from factorylens.functions.periods import month_keys_of_quarter
 from factorylens.operators.ranking import dense_rank_desc
 from factorylens.plans.kpis import mart_monthly_kpi, mart_quarterly_kpi, quarterly_cash_flows
-from factorylens.plans.model import Model
+from factorylens.plans.model import SALES_FACT_SQL, Model
 
 
 def fulfillment_efficiency(m: Model) -> DataFrame:
@@ -322,3 +322,66 @@ def channel_region_ranking(m: Model) -> DataFrame:
         F.rank().over(w.orderBy(F.col("net_sales").desc())).cast("int").alias("region_rank"),
         ratio("net_sales", F.sum("net_sales").over(w)).alias("channel_share"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables as views.
+
+SKU_SUMMARY_SQL = f"""
+WITH s AS ({SALES_FACT_SQL}),
+g AS (SELECT product_key, sum(net_sales) AS net, sum(ordered_qty) AS ord, sum(gross_profit) AS profit
+      FROM s GROUP BY 1)
+SELECT p.product_key, p.sku, p.product_name, CAST(coalesce(net, 0) AS DECIMAL(18,2)) AS net_sales,
+       CAST(coalesce(ord, 0) AS BIGINT) AS ordered_qty, CAST(coalesce(profit, 0) AS DECIMAL(18,2)) AS gross_profit,
+       coalesce(CAST(profit AS DOUBLE) / nullif(CAST(net AS DOUBLE), 0), 0) AS gross_margin
+FROM dim_product p LEFT JOIN g ON p.product_key = g.product_key
+"""
+
+CHANNEL_SUMMARY_SQL = f"""
+WITH s AS ({SALES_FACT_SQL}),
+g AS (SELECT channel_key, sum(net_sales) AS net, count(*) AS n, sum(on_time_flag) AS ot FROM s GROUP BY 1)
+SELECT c.channel_key, c.channel_name, CAST(coalesce(net, 0) AS DECIMAL(18,2)) AS net_sales,
+       CAST(coalesce(n, 0) AS BIGINT) AS line_count, coalesce(CAST(ot AS DOUBLE) / nullif(n, 0), 0) AS on_time_rate
+FROM dim_channel c LEFT JOIN g ON c.channel_key = g.channel_key
+"""
+
+REGION_SUMMARY_SQL = f"""
+WITH s AS ({SALES_FACT_SQL}),
+g AS (SELECT region_key, sum(net_sales) AS net, count(*) AS n, sum(on_time_flag) AS ot FROM s GROUP BY 1),
+t AS (SELECT sum(net_sales) AS total FROM s)
+SELECT r.region_key, r.region_name, CAST(coalesce(net, 0) AS DECIMAL(18,2)) AS net_sales,
+       CAST(coalesce(net, 0) AS DOUBLE) / nullif(CAST(t.total AS DOUBLE), 0) AS sales_share,
+       coalesce(CAST(ot AS DOUBLE) / nullif(n, 0), 0) AS on_time_rate
+FROM dim_region r LEFT JOIN g ON r.region_key = g.region_key CROSS JOIN t
+"""
+
+SALES_MIX_SQL = f"""
+WITH s AS ({SALES_FACT_SQL}),
+g AS (SELECT quarter_seq, product_key, channel_key, region_key, sum(net_sales) AS net, sum(ordered_qty) AS ord,
+             sum(gross_profit) AS profit FROM s GROUP BY 1, 2, 3, 4)
+SELECT quarter_seq, product_key, channel_key, region_key, CAST(net AS DECIMAL(18,2)) AS net_sales,
+       CAST(ord AS BIGINT) AS ordered_qty, CAST(profit AS DECIMAL(18,2)) AS gross_profit,
+       CAST(profit AS DOUBLE) / CAST(net AS DOUBLE) AS gross_margin,
+       CAST(net AS DOUBLE) / CAST(sum(net) OVER (PARTITION BY quarter_seq) AS DOUBLE) AS quarter_share
+FROM g
+"""
+
+CHANNEL_REGION_RANKING_SQL = f"""
+WITH s AS ({SALES_FACT_SQL}),
+g AS (SELECT channel_key, region_key, sum(net_sales) AS net, sum(ordered_qty) AS ord,
+             avg(CAST(on_time_flag AS DOUBLE)) AS ot FROM s GROUP BY 1, 2)
+SELECT channel_key, region_key, CAST(net AS DECIMAL(18,2)) AS net_sales, CAST(ord AS BIGINT) AS ordered_qty,
+       ot AS on_time_rate, CAST(rank() OVER (PARTITION BY channel_key ORDER BY net DESC) AS INTEGER) AS region_rank,
+       CAST(net AS DOUBLE) / CAST(sum(net) OVER (PARTITION BY channel_key) AS DOUBLE) AS channel_share
+FROM g
+"""
+
+FULFILLMENT_EFFICIENCY_SQL = f"""
+WITH s AS ({SALES_FACT_SQL})
+SELECT quarter_seq, c.channel_name, r.region_name, count(*) AS line_count, CAST(sum(ordered_qty) AS BIGINT) AS ordered_qty,
+       CAST(sum(shipped_qty) AS BIGINT) AS shipped_qty,
+       CAST(sum(shipped_qty) AS DOUBLE) / nullif(CAST(sum(ordered_qty) AS DOUBLE), 0) AS fill_rate,
+       avg(CAST(on_time_flag AS DOUBLE)) AS on_time_rate, avg(CAST(delivery_days AS DOUBLE)) AS avg_delivery_days,
+       count(*) FILTER (WHERE order_status <> 'Completed') AS not_completed_lines
+FROM s JOIN dim_channel c ON s.channel_key = c.channel_key JOIN dim_region r ON s.region_key = r.region_key
+GROUP BY 1, 2, 3
+"""

@@ -62,3 +62,14 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def filesystem_of(location: str):
+    """The pyarrow filesystem and path for a folder or file location (plain path, ``file:`` or other URI)."""
+    from pyarrow import fs as pafs
+
+    if location.startswith("file:"):
+        location = "/" + location[len("file:"):].lstrip("/")
+    if "://" not in location:
+        return pafs.LocalFileSystem(), os.path.abspath(location)
+    return pafs.FileSystem.from_uri(location)
