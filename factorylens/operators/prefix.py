@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,9 +43,11 @@ def ordered_prefix_sum(
     With ``inclusive`` the row's own value is included.  ``slices`` is the
     number of range partitions (default: ``spark.sql.shuffle.partitions``).
     Null values count as 0.  Null group keys form their own group.  The
-    input is read three times (range sampling, slice totals, local sums);
-    with ``materialize_input`` it is first written once to the shared
-    checkpoint folder so upstream work is not repeated.
+    input is read twice (range sampling and the range shuffle); with
+    ``materialize_input`` it is kept (memory and disk) between the two so
+    upstream work is not repeated.  The sliced rows are written once to
+    the shared checkpoint folder, which fixes every row's slice for the
+    local sums and the slice totals alike.
     """
     group_cols = list(group_cols)
     order_exprs = [_as_col(c) for c in order_by]
@@ -53,12 +56,16 @@ def ordered_prefix_sum(
 
     src = df.withColumn("_pv", v)
     if materialize_input:
-        src = materialize(src)
-    ranged = (
-        src
-        .repartitionByRange(n, *[F.col(g) for g in group_cols], *order_exprs)
-        .withColumn("_slice", F.spark_partition_id())
+        src = src.persist(StorageLevel.MEMORY_AND_DISK)
+    # Range bounds come from sampling, so slices are fixed once by writing them out:
+    # every later branch then sees the same slice of every row.
+    ranged = materialize(
+        src.repartitionByRange(n, *[F.col(g) for g in group_cols], *order_exprs).withColumn(
+            "_slice", F.spark_partition_id()
+        )
     )
+    if materialize_input:
+        src.unpersist()
     end = Window.currentRow if inclusive else -1
     local_w = Window.partitionBy(*group_cols, "_slice").orderBy(*order_exprs).rowsBetween(Window.unboundedPreceding, end)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_pv").over(local_w), F.lit(0)))

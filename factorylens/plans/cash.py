@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factorylens.functions.numeric import MONEY, ratio, sum_money
 from factorylens.operators.stock import running_balance
-from factorylens.plans.kpis import quarterly_cash_flows
+from factorylens.plans.kpis import QUARTERLY_CASH_STATEMENT_SQL, quarterly_cash_flows
 from factorylens.plans.model import CASH_FACT_SQL, Model
 
 
@@ -96,3 +96,17 @@ SELECT d.date_key, flow_direction, flow_category, flow_category_label, CAST(a AS
        CAST(s AS DECIMAL(18,2)) AS signed_amount, CAST(closing AS DECIMAL(18,2)) AS closing_cash
 FROM d JOIN m ON d.date_key = m.date_key
 """
+
+RECONCILE_CASH_SQL = f"""
+WITH q AS ({QUARTERLY_CASH_STATEMENT_SQL})
+SELECT q.quarter_seq, CAST(closing_cash - net_cashflow AS DECIMAL(18,2)) AS opening_cash, cash_inflow, cash_outflow,
+       net_cashflow, closing_cash, k.opening_balance AS control_opening, k.inflow AS control_inflow,
+       k.outflow AS control_outflow, k.closing_balance AS control_closing,
+       CASE WHEN coalesce(k.opening_balance + k.inflow - k.outflow = k.closing_balance, false) THEN 1 ELSE 0 END
+         AS control_foots,
+       CAST(closing_cash - k.closing_balance AS DECIMAL(18,2)) AS closing_difference,
+       CASE WHEN coalesce(abs(closing_cash - k.closing_balance) < 0.01
+                          AND k.opening_balance + k.inflow - k.outflow = k.closing_balance, false)
+            THEN 'PASS' ELSE 'FAIL' END AS status
+FROM q LEFT JOIN cash_control k ON q.quarter_seq = k.quarter_seq
+"""

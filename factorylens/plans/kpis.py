@@ -14,7 +14,14 @@ from factorylens.functions.labels import cash_risk_band
 from factorylens.functions.numeric import MONEY, ratio, ratio_half_up, ratio_or_zero, sum_long, sum_money, zero_money
 from factorylens.functions.periods import quarter_spine
 from factorylens.operators.stock import running_balance
-from factorylens.plans.model import CASH_FACT_SQL, SALES_FACT_SQL, Model
+from factorylens.plans.model import (
+    CASH_FACT_SQL,
+    INVENTORY_FACT_SQL,
+    PRODUCTION_FACT_SQL,
+    SALES_FACT_SQL,
+    Model,
+    sql_half_up,
+)
 
 
 def sales_by_month(m: Model) -> DataFrame:
@@ -168,7 +175,7 @@ def mart_quarterly_kpi(m: Model) -> DataFrame:
         _r4_or_zero("on_time_lines", "line_count").alias("on_time_order_rate"),
         "avg_inventory_value",
         turnover.alias("inventory_turnover"),
-        ratio_half_up("_util_sum", "_months", 4).alias("capacity_utilization"),
+        ratio_half_up("_util_sum", "_months", 4, scale=4).alias("capacity_utilization"),
         F.col("opening_cash").cast(MONEY).alias("opening_cash"),
         "cash_inflow",
         "cash_outflow",
@@ -280,19 +287,93 @@ SELECT quarter_seq, CAST(net_sales AS DECIMAL(18,2)) AS net_sales,
 FROM y
 """
 
-MART_MONTHLY_SALES_CASH_SQL = f"""
-WITH s AS ({SALES_FACT_SQL}), c AS ({CASH_FACT_SQL}),
-m AS (SELECT CAST(year(d) * 100 + month(d) AS INTEGER) AS date_key
-      FROM (SELECT DATE '2021-01-01' + to_months(CAST(range AS INTEGER)) AS d FROM range(60))),
-sm AS (SELECT order_date_key AS date_key, sum(net_sales) AS net, sum(gross_profit) AS profit,
-              sum(ordered_qty) AS ord, sum(shipped_qty) AS shp FROM s GROUP BY 1),
-cm AS (SELECT date_key, sum(signed_amount) AS n FROM c GROUP BY 1),
-x AS (SELECT m.date_key, coalesce(net, 0) AS net, coalesce(profit, 0) AS profit, coalesce(ord, 0) AS ord,
-             coalesce(shp, 0) AS shp, coalesce(n, 0) AS n
-      FROM m LEFT JOIN sm ON m.date_key = sm.date_key LEFT JOIN cm ON m.date_key = cm.date_key)
+MONTHLY_SUMS_SQL = f"""
+WITH s AS ({SALES_FACT_SQL}), p AS ({PRODUCTION_FACT_SQL}), i AS ({INVENTORY_FACT_SQL}), c AS ({CASH_FACT_SQL}),
+cal AS (
+  SELECT CAST(year(d) * 100 + month(d) AS INTEGER) AS date_key, strftime(d, '%Y-%m') AS month_label,
+         CAST(n // 3 + 1 AS INTEGER) AS quarter_seq, printf('Q%02d', n // 3 + 1) AS business_quarter
+  FROM (SELECT DATE '2021-01-01' + to_months(CAST(range AS INTEGER)) AS d, range AS n FROM range(60))
+),
+sm AS (SELECT order_date_key AS date_key, sum(net_sales) AS net, sum(gross_profit) AS profit, sum(cogs) AS cogs,
+              sum(ordered_qty) AS ord, sum(shipped_qty) AS shp, sum(on_time_flag) AS ot, count(*) AS n
+       FROM s GROUP BY 1),
+pm AS (SELECT month_key AS date_key, sum(CAST(actual_good_units AS BIGINT) + defect_units) AS prod,
+              sum(capacity_allocated_units) AS cap FROM p GROUP BY 1),
+im AS (SELECT month_key AS date_key, sum(inventory_value) AS inv, sum(ending_inventory_qty) AS units,
+              sum(stockout_qty) AS so, sum(warehouse_capacity_qty) AS wh FROM i GROUP BY 1),
+cm AS (SELECT date_key, sum(CASE WHEN flow_direction = 'Inflow' THEN amount END) AS ci,
+              sum(CASE WHEN flow_direction = 'Outflow' THEN amount END) AS co, sum(signed_amount) AS cn
+       FROM c GROUP BY 1)
+SELECT cal.*, coalesce(net, 0) AS net, coalesce(profit, 0) AS profit, coalesce(cogs, 0) AS cogs,
+       coalesce(ord, 0) AS ord, coalesce(shp, 0) AS shp, coalesce(ot, 0) AS ot, coalesce(n, 0) AS n,
+       coalesce(prod, 0) AS prod, coalesce(cap, 0) AS cap, coalesce(inv, 0) AS inv, coalesce(units, 0) AS units,
+       coalesce(so, 0) AS so, coalesce(wh, 0) AS wh, coalesce(ci, 0) AS ci, coalesce(co, 0) AS co,
+       coalesce(cn, 0) AS cn,
+       sum(coalesce(cn, 0)) OVER (ORDER BY cal.date_key ROWS UNBOUNDED PRECEDING) AS closing
+FROM cal LEFT JOIN sm ON cal.date_key = sm.date_key LEFT JOIN pm ON cal.date_key = pm.date_key
+LEFT JOIN im ON cal.date_key = im.date_key LEFT JOIN cm ON cal.date_key = cm.date_key
+"""
+
+
+def _r0(num: str, den: str) -> str:
+    return f"coalesce(CAST({num} AS DOUBLE) / nullif(CAST({den} AS DOUBLE), 0), 0)"
+
+
+def _r4(num: str, den: str, cents: bool = False) -> str:
+    a, b = (f"CAST(({num}) * 100 AS HUGEINT)", f"CAST(({den}) * 100 AS HUGEINT)") if cents else (num, den)
+    return f"coalesce(CAST({sql_half_up(a, b, 4)} AS DOUBLE), 0)"
+
+
+MANAGEMENT_KPI_MONTHLY_SQL = f"""
 SELECT date_key, CAST(net AS DECIMAL(18,2)) AS net_sales, CAST(profit AS DECIMAL(18,2)) AS gross_profit,
-       CAST(ord AS BIGINT) AS ordered_qty, CAST(shp AS BIGINT) AS shipped_qty,
-       CAST(n AS DECIMAL(18,2)) AS net_cashflow,
-       CAST(sum(n) OVER (ORDER BY date_key ROWS UNBOUNDED PRECEDING) AS DECIMAL(18,2)) AS closing_cash
-FROM x
+       CAST(ord AS BIGINT) AS ordered_qty, CAST(shp AS BIGINT) AS shipped_qty, {_r0("ot", "n")} AS on_time_rate,
+       CAST(prod AS BIGINT) AS produced_units, CAST(cap AS BIGINT) AS capacity_units,
+       CAST(inv AS DECIMAL(18,2)) AS inventory_value, CAST(units AS BIGINT) AS inventory_units,
+       CAST(so AS BIGINT) AS stockout_units, CAST(wh AS BIGINT) AS warehouse_capacity_qty,
+       CAST(ci AS DECIMAL(18,2)) AS cash_inflow, CAST(co AS DECIMAL(18,2)) AS cash_outflow,
+       CAST(cn AS DECIMAL(18,2)) AS net_cashflow, {_r0("profit", "net")} AS gross_margin,
+       {_r0("shp", "ord")} AS fill_rate, {_r0("prod", "cap")} AS capacity_utilization,
+       {_r0("units", "wh")} AS warehouse_utilization, CAST(closing AS DECIMAL(18,2)) AS closing_cash
+FROM ({MONTHLY_SUMS_SQL})
+"""
+
+MART_MONTHLY_KPI_SQL = f"""
+SELECT date_key, month_label, quarter_seq, business_quarter, CAST(net AS DECIMAL(18,2)) AS net_sales,
+       CAST(profit AS DECIMAL(18,2)) AS gross_profit, {_r4("profit", "net", True)} AS gross_margin,
+       CAST(ord AS BIGINT) AS ordered_qty, CAST(shp AS BIGINT) AS shipped_qty, {_r4("shp", "ord")} AS fill_rate,
+       {_r4("ot", "n")} AS on_time_order_rate, CAST(inv AS DECIMAL(18,2)) AS ending_inventory_value,
+       {_r4("prod", "cap")} AS capacity_utilization, CAST(cn AS DECIMAL(18,2)) AS net_cashflow,
+       CAST(closing AS DECIMAL(18,2)) AS closing_cash
+FROM ({MONTHLY_SUMS_SQL})
+"""
+
+_GROWTH = sql_half_up("CAST((net - prior) * 100 AS HUGEINT)", "CAST(prior * 100 AS HUGEINT)", 4)
+_TURN = sql_half_up("CAST(cogs * 100 AS HUGEINT)", "CAST(greatest(1, avg_inv) * 100 AS HUGEINT)", 2)
+
+MART_QUARTERLY_KPI_SQL = f"""
+WITH m AS (SELECT *, CAST(coalesce({sql_half_up("prod", "cap", 4)}, 0) AS DECIMAL(12,4)) AS util4
+           FROM ({MONTHLY_SUMS_SQL})),
+q AS (SELECT quarter_seq, business_quarter, sum(net) AS net, sum(profit) AS profit, sum(cogs) AS cogs,
+             sum(ord) AS ord, sum(shp) AS shp, sum(ot) AS ot, sum(n) AS n, sum(ci) AS ci, sum(co) AS co,
+             sum(cn) AS cn, CAST(round(sum(inv) / count(*), 2) AS DECIMAL(18,2)) AS avg_inv,
+             sum(util4) AS util_sum, count(*) AS months
+      FROM m GROUP BY 1, 2),
+r AS (SELECT *, lag(net) OVER (ORDER BY quarter_seq) AS prior,
+             sum(cn) OVER (ORDER BY quarter_seq ROWS UNBOUNDED PRECEDING) AS closing FROM q)
+SELECT quarter_seq, business_quarter, CAST(net AS DECIMAL(18,2)) AS net_sales,
+       CASE WHEN prior IS NULL OR prior = 0 THEN 0 ELSE CAST({_GROWTH} AS DOUBLE) END AS sales_qoq_growth,
+       CAST(profit AS DECIMAL(18,2)) AS gross_profit, {_r4("profit", "net", True)} AS gross_margin,
+       CAST(ord AS BIGINT) AS ordered_qty, CAST(shp AS BIGINT) AS shipped_qty, {_r4("shp", "ord")} AS fill_rate,
+       {_r4("ot", "n")} AS on_time_order_rate, avg_inv AS avg_inventory_value,
+       CASE WHEN net = 0 THEN 0 ELSE CAST({_TURN} AS DOUBLE) END AS inventory_turnover,
+       CAST({sql_half_up("CAST(util_sum * 10000 AS HUGEINT)", "months * 10000", 4)} AS DOUBLE) AS capacity_utilization,
+       CAST(closing - cn AS DECIMAL(18,2)) AS opening_cash, CAST(ci AS DECIMAL(18,2)) AS cash_inflow,
+       CAST(co AS DECIMAL(18,2)) AS cash_outflow, CAST(cn AS DECIMAL(18,2)) AS net_cashflow,
+       CAST(closing AS DECIMAL(18,2)) AS closing_cash
+FROM r
+"""
+
+LOWEST_BALANCE_PERIOD_SQL = f"""
+SELECT closing_cash AS lowest_closing_cash, quarter_seq AS lowest_quarter
+FROM ({QUARTERLY_CASH_STATEMENT_SQL}) ORDER BY closing_cash, quarter_seq LIMIT 1
 """

@@ -347,29 +347,64 @@ class Model:
 # Reference SQL (DuckDB) for the current rows and built facts, over the raw tables as views.
 # The span is January 2021 to December 2025.
 
+
+def sql_half_up(a: str, b: str, places: int) -> str:
+    """SQL text: integer ``a / b`` rounded half away from zero to ``places`` decimals (null when b = 0)."""
+    unit = 10**places
+    return (
+        f"(CASE WHEN ({b}) = 0 THEN NULL ELSE sign({a}) * sign({b}) * "
+        f"((2 * {unit} * abs(CAST({a} AS HUGEINT)) + abs({b})) // (2 * abs(CAST({b} AS HUGEINT)))) / {unit}.0 END)"
+    )
+
+
+SQL_QUARTER_OF_DATE = "CAST(((year({d}) - 2021) * 12 + month({d}) - 1) // 3 + 1 AS INTEGER)"
+SQL_QUARTER_OF_KEY = "CAST((({k} // 100 - 2021) * 12 + {k} % 100 - 1) // 3 + 1 AS INTEGER)"
+
 CURRENT_SALES_LINES_SQL = """
 SELECT * FROM sales_order_line
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY extracted_at DESC) = 1
 """
 
-SALES_FACT_SQL = f"""
-WITH cur AS ({CURRENT_SALES_LINES_SQL}),
-j AS (
-  SELECT c.*, p.standard_unit_cost AS cost, p.product_key IS NOT NULL AS p_found,
-         ch.price_factor, ch.payment_term_days, ch.channel_key IS NOT NULL AS c_found,
-         r.region_key IS NOT NULL AS r_found
-  FROM cur c
-  LEFT JOIN dim_product p ON c.product_key = p.product_key
-  LEFT JOIN dim_channel ch ON c.channel_key = ch.channel_key
-  LEFT JOIN dim_region r ON c.region_key = r.region_key
+SALES_CLASSIFIED_SQL = f"""
+WITH cur AS ({CURRENT_SALES_LINES_SQL})
+SELECT c.*, p.standard_unit_cost AS cost, p.product_key IS NOT NULL AS p_found,
+       ch.price_factor, ch.payment_term_days, ch.channel_key IS NOT NULL AS c_found,
+       r.region_key IS NOT NULL AS r_found,
+       list_filter([
+         CASE WHEN NOT coalesce(c.ordered_qty > 0, false) THEN 'bad_ordered_qty' END,
+         CASE WHEN NOT coalesce(c.shipped_qty >= 0 AND c.shipped_qty <= c.ordered_qty, false) THEN 'bad_shipped_qty' END,
+         CASE WHEN NOT coalesce(c.net_sales > 0, false) THEN 'bad_amount' END,
+         CASE WHEN NOT coalesce(c.order_date BETWEEN DATE '2021-01-01' AND DATE '2025-12-31', false) THEN 'date_out_of_span' END,
+         CASE WHEN coalesce(c.shipped_date < c.order_date, false) THEN 'ship_before_order' END,
+         CASE WHEN c.channel_key IS NULL THEN 'null_channel' END,
+         CASE WHEN p.product_key IS NULL THEN 'unknown_product' END,
+         CASE WHEN c.channel_key IS NOT NULL AND ch.channel_key IS NULL THEN 'unknown_channel' END,
+         CASE WHEN r.region_key IS NULL THEN 'unknown_region' END,
+         CASE WHEN p.product_key IS NOT NULL AND p.standard_unit_cost IS NULL THEN 'missing_cost' END
+       ], lambda x: x IS NOT NULL) AS reasons
+FROM cur c
+LEFT JOIN dim_product p ON c.product_key = p.product_key
+LEFT JOIN dim_channel ch ON c.channel_key = ch.channel_key
+LEFT JOIN dim_region r ON c.region_key = r.region_key
+"""
+
+SALES_LINE_QUARANTINE_SQL = f"""
+SELECT order_id, unnest(reasons) AS reason, extracted_at FROM ({SALES_CLASSIFIED_SQL}) WHERE len(reasons) > 0
+"""
+
+_UNIT_PRICE = sql_half_up("CAST(net_sales * 100 AS HUGEINT)", "CAST(ordered_qty AS HUGEINT) * 100", 2)
+_GROSS = sql_half_up(
+    "CAST(net_sales * 1000000 AS HUGEINT)", "CAST(greatest(0.80, price_factor) * 1000000 AS HUGEINT)", 2
 )
+
+SALES_FACT_SQL = f"""
 SELECT order_id,
        CAST(year(order_date) * 100 + month(order_date) AS INTEGER) AS order_date_key,
-       CAST(((year(order_date) - 2021) * 12 + month(order_date) - 1) // 3 + 1 AS INTEGER) AS quarter_seq,
+       {SQL_QUARTER_OF_DATE.format(d="order_date")} AS quarter_seq,
        order_date, promised_date, shipped_date, product_key, channel_key, region_key, ordered_qty, shipped_qty,
-       CAST(round(net_sales / ordered_qty, 2) AS DECIMAL(12,2)) AS unit_price,
-       CAST(round(net_sales / greatest(0.80, price_factor), 2) AS DECIMAL(14,2)) AS gross_sales,
-       CAST(round(net_sales / greatest(0.80, price_factor), 2) - net_sales AS DECIMAL(14,2)) AS discount_amount,
+       CAST({_UNIT_PRICE} AS DECIMAL(12,2)) AS unit_price,
+       CAST({_GROSS} AS DECIMAL(14,2)) AS gross_sales,
+       CAST({_GROSS} - net_sales AS DECIMAL(14,2)) AS discount_amount,
        net_sales, CAST(cost AS DECIMAL(12,2)) AS unit_cost,
        CAST(round(cost * ordered_qty, 2) AS DECIMAL(14,2)) AS cogs,
        CAST(net_sales - round(cost * ordered_qty, 2) AS DECIMAL(14,2)) AS gross_profit,
@@ -380,11 +415,20 @@ SELECT order_id,
        CASE WHEN shipped_qty = ordered_qty THEN 'Completed' WHEN shipped_qty = 0 THEN 'Backorder'
             ELSE 'Partial' END AS order_status,
        payment_term_days
-FROM j
-WHERE coalesce(ordered_qty > 0, false) AND coalesce(shipped_qty >= 0 AND shipped_qty <= ordered_qty, false)
-  AND coalesce(net_sales > 0, false) AND coalesce(order_date BETWEEN DATE '2021-01-01' AND DATE '2025-12-31', false)
-  AND NOT coalesce(shipped_date < order_date, false) AND channel_key IS NOT NULL
-  AND p_found AND c_found AND r_found AND cost IS NOT NULL
+FROM ({SALES_CLASSIFIED_SQL})
+WHERE len(reasons) = 0
+"""
+
+SALES_LINE_LABELS_SQL = f"""
+WITH cur AS ({CURRENT_SALES_LINES_SQL})
+SELECT c.order_id, coalesce(p.product_family, 'Unmapped') AS product_family, coalesce(p.sku, 'Unmapped') AS sku,
+       coalesce(ch.channel_name, 'Unmapped') AS channel_name, coalesce(r.region_name, 'Unmapped') AS region_name,
+       CASE WHEN c.order_date BETWEEN DATE '2021-01-01' AND DATE '2025-12-31'
+            THEN {SQL_QUARTER_OF_DATE.format(d="c.order_date")} ELSE 0 END AS quarter_seq
+FROM cur c
+LEFT JOIN dim_product p ON c.product_key = p.product_key
+LEFT JOIN dim_channel ch ON c.channel_key = ch.channel_key
+LEFT JOIN dim_region r ON c.region_key = r.region_key
 """
 
 CURRENT_INVENTORY_SQL = """
@@ -392,16 +436,22 @@ SELECT * FROM inventory_report
 QUALIFY row_number() OVER (PARTITION BY month_key, product_key ORDER BY reported_at DESC) = 1
 """
 
+_DOS = sql_half_up("ending_inventory_qty * 30", "demand_qty", 1)
+
 INVENTORY_FACT_SQL = f"""
-WITH cur AS ({CURRENT_INVENTORY_SQL})
-SELECT c.month_key, c.product_key, beginning_inventory_qty, production_receipts_qty, demand_qty, shipped_qty,
-       ending_inventory_qty, stockout_qty,
-       CAST(ending_inventory_qty * p.standard_unit_cost AS DECIMAL(14,2)) AS inventory_value,
-       warehouse_capacity_qty,
-       CAST(CASE WHEN demand_qty = 0 THEN CASE WHEN ending_inventory_qty > 0 THEN 90 ELSE 0 END
-                 ELSE round(CAST(ending_inventory_qty AS DECIMAL(38,6)) * 30 / demand_qty, 1) END AS DECIMAL(10,1))
-         AS days_of_supply
-FROM cur c JOIN dim_product p ON c.product_key = p.product_key
+WITH cur AS ({CURRENT_INVENTORY_SQL}),
+x AS (
+  SELECT c.*, p.standard_unit_cost AS cost,
+         CAST(CASE WHEN demand_qty = 0 THEN CASE WHEN ending_inventory_qty > 0 THEN 90 ELSE 0 END
+                   ELSE {_DOS} END AS DECIMAL(10,1)) AS dos
+  FROM cur c JOIN dim_product p ON c.product_key = p.product_key
+)
+SELECT month_key, product_key, beginning_inventory_qty, production_receipts_qty, demand_qty, shipped_qty,
+       ending_inventory_qty, stockout_qty, CAST(ending_inventory_qty * cost AS DECIMAL(14,2)) AS inventory_value,
+       warehouse_capacity_qty, dos AS days_of_supply,
+       CASE WHEN stockout_qty > 0 THEN 'Stockout' WHEN dos > 45 THEN 'High'
+            WHEN demand_qty > 0 AND dos < 8 THEN 'Low' ELSE 'Healthy' END AS inventory_status
+FROM x
 """
 
 CURRENT_PRODUCTION_SQL = """
@@ -409,17 +459,27 @@ SELECT * FROM production_report
 QUALIFY row_number() OVER (PARTITION BY month_key, product_key ORDER BY reported_at DESC) = 1
 """
 
+_UTIL = sql_half_up("CAST(actual_good_units AS BIGINT) + defect_units", "capacity_allocated_units", 4)
+
 PRODUCTION_FACT_SQL = f"""
-WITH cur AS ({CURRENT_PRODUCTION_SQL})
-SELECT c.* FROM cur c WHERE c.product_key IN (SELECT product_key FROM dim_product)
+WITH cur AS ({CURRENT_PRODUCTION_SQL}),
+x AS (
+  SELECT c.*, CAST(CASE WHEN capacity_allocated_units = 0 THEN 0 ELSE {_UTIL} END AS DECIMAL(8,4)) AS util
+  FROM cur c WHERE c.product_key IN (SELECT product_key FROM dim_product)
+)
+SELECT month_key, {SQL_QUARTER_OF_KEY.format(k="month_key")} AS quarter_seq, product_key, planned_units,
+       actual_good_units, defect_units, capacity_allocated_units, downtime_hours,
+       CAST(round(greatest(0, util - 0.82) * 160, 1) AS DECIMAL(10,1)) AS overtime_hours,
+       util AS capacity_utilization
+FROM x
 """
 
-CASH_FACT_SQL = """
+CASH_FACT_SQL = f"""
 WITH d AS (SELECT * FROM cash_posting QUALIFY row_number() OVER (PARTITION BY cashflow_id ORDER BY posted_at) = 1)
 SELECT cashflow_id,
        CAST(year(transaction_date) * 100 + month(transaction_date) AS INTEGER) AS date_key,
        transaction_date,
-       CAST(((year(transaction_date) - 2021) * 12 + month(transaction_date) - 1) // 3 + 1 AS INTEGER) AS quarter_seq,
+       {SQL_QUARTER_OF_DATE.format(d="transaction_date")} AS quarter_seq,
        CASE WHEN signed_amount > 0 THEN 'Inflow' ELSE 'Outflow' END AS flow_direction,
        d.flow_category, coalesce(k.category_label, 'Unmapped') AS flow_category_label,
        abs(signed_amount) AS amount, signed_amount, control_source

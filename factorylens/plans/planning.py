@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from factorylens.functions.periods import add_months_to_key, month_index_of_key, span_month_keys
 from factorylens.operators.allocation import allocate_largest_remainder, allocate_oldest_first
 from factorylens.operators.stock import rollforward_lost_sales
-from factorylens.plans.model import SALES_FACT_SQL, Model
+from factorylens.plans.model import INVENTORY_FACT_SQL, SALES_FACT_SQL, Model
 from factorylens.session import scratch_path
 
 
@@ -323,3 +323,72 @@ g AS (SELECT product_key, order_date_key AS date_key, sum(ordered_qty) AS q, cou
 SELECT p.product_key, m.date_key, CAST(coalesce(q, 0) AS BIGINT) AS ordered_qty, CAST(coalesce(n, 0) AS BIGINT) AS line_count
 FROM dim_product p CROSS JOIN m LEFT JOIN g ON p.product_key = g.product_key AND m.date_key = g.date_key
 """
+
+_SPAN_MONTHS_SQL = """
+SELECT CAST(year(d) * 100 + month(d) AS INTEGER) AS date_key
+FROM (SELECT DATE '2021-01-01' + to_months(CAST(range AS INTEGER)) AS d FROM range(60))
+"""
+
+EFFECTIVE_POLICY_SQL = f"""
+WITH m AS ({_SPAN_MONTHS_SQL}),
+g AS (SELECT p.product_key, p.plant_code, p.product_family, p.launch_month_key, m.date_key FROM dim_product p CROSS JOIN m),
+cap AS (SELECT g.product_key, g.date_key, c.capacity_units, c.warehouse_capacity_qty
+        FROM g JOIN capacity_policy c ON g.plant_code = c.plant_code AND g.date_key BETWEEN c.valid_from_month AND c.valid_to_month
+        QUALIFY row_number() OVER (PARTITION BY g.product_key, g.date_key ORDER BY c.valid_from_month DESC) = 1),
+tgt AS (SELECT g.product_key, g.date_key, s.target_qty
+        FROM g JOIN stock_policy s ON g.product_family = s.product_family AND g.date_key BETWEEN s.valid_from_month AND s.valid_to_month
+        QUALIFY row_number() OVER (PARTITION BY g.product_key, g.date_key ORDER BY s.valid_from_month DESC) = 1)
+SELECT g.product_key, g.date_key, g.plant_code, cap.capacity_units AS plant_capacity_units, cap.warehouse_capacity_qty,
+       CAST(CASE WHEN g.date_key < g.launch_month_key THEN 0 ELSE tgt.target_qty END AS INTEGER) AS target_qty
+FROM g LEFT JOIN cap ON g.product_key = cap.product_key AND g.date_key = cap.date_key
+LEFT JOIN tgt ON g.product_key = tgt.product_key AND g.date_key = tgt.date_key
+"""
+
+ALLOCATE_SHIPMENTS_FIFO_SQL = f"""
+WITH s AS ({SALES_FACT_SQL}), i AS ({INVENTORY_FACT_SQL}),
+x AS (SELECT s.order_id, s.product_key, s.order_date_key, s.ordered_qty, coalesce(i.shipped_qty, 0) AS supply,
+             coalesce(sum(s.ordered_qty) OVER (PARTITION BY s.product_key, s.order_date_key ORDER BY s.order_date, s.order_id
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior
+      FROM s LEFT JOIN i ON s.product_key = i.product_key AND s.order_date_key = i.month_key)
+SELECT order_id, product_key, order_date_key, CAST(greatest(0, least(ordered_qty, supply - prior)) AS BIGINT) AS allocated_qty
+FROM x
+"""
+
+INVENTORY_ROLLFORWARD_SQL = f"""
+WITH RECURSIVE i AS ({INVENTORY_FACT_SQL}),
+m AS (SELECT row_number() OVER (ORDER BY date_key) AS idx, date_key FROM ({_SPAN_MONTHS_SQL})),
+first AS (SELECT i.product_key, min(m.idx) AS first_idx FROM i JOIN m ON i.month_key = m.date_key GROUP BY 1),
+grid AS (SELECT f.product_key, m.idx, m.date_key, coalesce(i.production_receipts_qty, 0) AS r, coalesce(i.demand_qty, 0) AS d,
+                i.beginning_inventory_qty AS b
+         FROM first f JOIN m ON m.idx >= f.first_idx
+         LEFT JOIN i ON i.product_key = f.product_key AND i.month_key = m.date_key),
+roll AS (
+  SELECT g.product_key, g.idx, g.date_key, CAST(coalesce(g.b, 0) AS BIGINT) AS opening, g.r, g.d,
+         CAST(least(g.d, coalesce(g.b, 0) + g.r) AS BIGINT) AS shipped
+  FROM grid g JOIN first f ON g.product_key = f.product_key AND g.idx = f.first_idx
+  UNION ALL
+  SELECT g.product_key, g.idx, g.date_key, roll.opening + roll.r - roll.shipped, g.r, g.d,
+         least(g.d, roll.opening + roll.r - roll.shipped + g.r)
+  FROM roll JOIN grid g ON g.product_key = roll.product_key AND g.idx = roll.idx + 1
+)
+SELECT product_key, date_key AS month_key, opening AS beginning_qty, CAST(r AS BIGINT) AS receipts_qty,
+       CAST(d AS BIGINT) AS demand_qty, shipped AS shipped_qty, CAST(d - shipped AS BIGINT) AS stockout_qty,
+       opening + r - shipped AS ending_qty
+FROM roll
+"""
+
+ALLOCATE_PLANT_CAPACITY_SQL = f"""
+WITH pol AS ({EFFECTIVE_POLICY_SQL}), dg AS ({DEMAND_GRID_SQL}),
+x AS (SELECT pol.plant_code, pol.date_key, pol.product_key, CAST(pol.plant_capacity_units AS HUGEINT) AS t,
+             CAST(dg.ordered_qty + 1 AS HUGEINT) AS w
+      FROM pol JOIN dg ON pol.product_key = dg.product_key AND pol.date_key = dg.date_key
+      JOIN dim_product p ON pol.product_key = p.product_key
+      WHERE pol.plant_capacity_units IS NOT NULL AND p.launch_month_key <= pol.date_key),
+y AS (SELECT *, sum(w) OVER (PARTITION BY plant_code, date_key) AS ws FROM x),
+z AS (SELECT *, abs(t) * w // ws AS fl, abs(t) * w % ws AS rem FROM y),
+r AS (SELECT *, abs(t) - sum(fl) OVER (PARTITION BY plant_code, date_key) AS spare,
+             row_number() OVER (PARTITION BY plant_code, date_key ORDER BY rem DESC, product_key) AS rk FROM z)
+SELECT plant_code, date_key, product_key,
+       CAST(sign(t) * (fl + CASE WHEN rk <= spare THEN 1 ELSE 0 END) AS BIGINT) AS allocated_units
+FROM r
+"""

@@ -12,7 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorylens.functions.numeric import MONEY, sum_money
-from factorylens.plans.model import CURRENT_INVENTORY_SQL, CURRENT_PRODUCTION_SQL, CURRENT_SALES_LINES_SQL, Model
+from factorylens.plans.model import (
+    CASH_FACT_SQL,
+    CURRENT_INVENTORY_SQL,
+    CURRENT_PRODUCTION_SQL,
+    CURRENT_SALES_LINES_SQL,
+    INVENTORY_FACT_SQL,
+    PRODUCTION_FACT_SQL,
+    SALES_FACT_SQL,
+    SALES_LINE_QUARANTINE_SQL,
+    Model,
+)
 
 # Checks pass when |actual - expected| is strictly below this tolerance.
 CHECK_TOLERANCE = 0.01
@@ -297,3 +307,105 @@ SELECT 'inventory', count(*), count(*) FILTER (WHERE product_key NOT IN (SELECT
 UNION ALL
 SELECT 'cash', count(*), count(*) FILTER (WHERE flow_category NOT IN (SELECT flow_category FROM cash_category)) FROM c
 """
+
+CHECK_CONTROL_TOTALS_SQL = f"""
+WITH s AS ({SALES_FACT_SQL}),
+a AS (SELECT quarter_seq, p.product_family, sum(net_sales) AS actual
+      FROM s JOIN dim_product p ON s.product_key = p.product_key GROUP BY 1, 2)
+SELECT k.quarter_seq, k.product_family, CAST(k.amount AS DECIMAL(18,2)) AS control_amount,
+       CAST(coalesce(actual, 0) AS DECIMAL(18,2)) AS actual_amount,
+       CAST(coalesce(actual, 0) - k.amount AS DECIMAL(18,2)) AS difference,
+       CASE WHEN abs(coalesce(actual, 0) - k.amount) < 0.01 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM sales_control k LEFT JOIN a ON k.quarter_seq = a.quarter_seq AND k.product_family = a.product_family
+"""
+
+CHECK_UNIQUE_KEYS_SQL = """
+SELECT 'dim_product' AS table_name, 'product_key' AS key_columns, count(*) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT product_key FROM dim_product)) AS distinct_keys FROM dim_product
+UNION ALL SELECT 'dim_product', 'sku', count(*), (SELECT count(*) FROM (SELECT DISTINCT sku FROM dim_product)) FROM dim_product
+UNION ALL SELECT 'dim_channel', 'channel_key', count(*), (SELECT count(*) FROM (SELECT DISTINCT channel_key FROM dim_channel)) FROM dim_channel
+UNION ALL SELECT 'dim_region', 'region_key', count(*), (SELECT count(*) FROM (SELECT DISTINCT region_key FROM dim_region)) FROM dim_region
+UNION ALL SELECT 'cash_category', 'flow_category', count(*), (SELECT count(*) FROM (SELECT DISTINCT flow_category FROM cash_category)) FROM cash_category
+UNION ALL SELECT 'sales_order_line', 'order_id', count(*), (SELECT count(*) FROM (SELECT DISTINCT order_id FROM sales_order_line)) FROM sales_order_line
+UNION ALL SELECT 'production_report', 'month_key,product_key', count(*),
+  (SELECT count(*) FROM (SELECT DISTINCT month_key, product_key FROM production_report)) FROM production_report
+UNION ALL SELECT 'inventory_report', 'month_key,product_key', count(*),
+  (SELECT count(*) FROM (SELECT DISTINCT month_key, product_key FROM inventory_report)) FROM inventory_report
+UNION ALL SELECT 'cash_posting', 'cashflow_id', count(*), (SELECT count(*) FROM (SELECT DISTINCT cashflow_id FROM cash_posting)) FROM cash_posting
+"""
+
+CHECK_UNIQUE_KEYS_REPORT_SQL = f"""
+SELECT table_name, key_columns, CAST(row_count AS BIGINT) AS row_count, CAST(distinct_keys AS BIGINT) AS distinct_keys,
+       CAST(row_count - distinct_keys AS BIGINT) AS duplicate_rows
+FROM ({CHECK_UNIQUE_KEYS_SQL})
+"""
+
+CHECK_ROW_RULES_SQL = f"""
+WITH s AS ({CURRENT_SALES_LINES_SQL}), p AS ({CURRENT_PRODUCTION_SQL}), i AS ({CURRENT_INVENTORY_SQL}),
+c AS (SELECT * FROM cash_posting QUALIFY row_number() OVER (PARTITION BY cashflow_id ORDER BY posted_at) = 1)
+SELECT 'sales_ordered_positive' AS rule_name, count(*) AS rows_checked,
+       count(*) FILTER (WHERE NOT coalesce(ordered_qty > 0, false)) AS violations FROM s
+UNION ALL SELECT 'sales_shipped_range', count(*),
+       count(*) FILTER (WHERE NOT coalesce(shipped_qty >= 0 AND shipped_qty <= ordered_qty, false)) FROM s
+UNION ALL SELECT 'sales_amount_positive', count(*), count(*) FILTER (WHERE NOT coalesce(net_sales > 0, false)) FROM s
+UNION ALL SELECT 'sales_ship_after_order', count(*),
+       count(*) FILTER (WHERE NOT coalesce(shipped_date IS NULL OR shipped_date >= order_date, false)) FROM s
+UNION ALL SELECT 'production_nonnegative', count(*),
+       count(*) FILTER (WHERE NOT coalesce(planned_units >= 0 AND actual_good_units >= 0 AND defect_units >= 0, false)) FROM p
+UNION ALL SELECT 'inventory_nonnegative', count(*),
+       count(*) FILTER (WHERE NOT coalesce(beginning_inventory_qty >= 0 AND production_receipts_qty >= 0 AND demand_qty >= 0
+                                          AND shipped_qty >= 0 AND ending_inventory_qty >= 0 AND stockout_qty >= 0
+                                          AND warehouse_capacity_qty >= 0, false)) FROM i
+UNION ALL SELECT 'cash_nonzero', count(*), count(*) FILTER (WHERE NOT coalesce(signed_amount <> 0, false)) FROM c
+UNION ALL SELECT 'product_family_code', count(*), count(*) FILTER (WHERE NOT coalesce(product_family IN ('L', 'H'), false))
+  FROM dim_product
+UNION ALL SELECT 'product_cost_present', count(*), count(*) FILTER (WHERE standard_unit_cost IS NULL) FROM dim_product
+"""
+
+CHECK_ROW_COUNTS_SQL = f"""
+SELECT 'sales' AS table_name, (SELECT count(DISTINCT order_id) FROM sales_order_line) AS expected_rows,
+       (SELECT count(*) FROM ({SALES_FACT_SQL})) + (SELECT count(DISTINCT order_id) FROM ({SALES_LINE_QUARANTINE_SQL}))
+         AS actual_rows
+UNION ALL SELECT 'production',
+       (SELECT count(*) FROM (SELECT DISTINCT month_key, product_key FROM production_report
+                              WHERE product_key IN (SELECT product_key FROM dim_product))),
+       (SELECT count(*) FROM ({PRODUCTION_FACT_SQL}))
+UNION ALL SELECT 'inventory',
+       (SELECT count(*) FROM (SELECT DISTINCT month_key, product_key FROM inventory_report
+                              WHERE product_key IN (SELECT product_key FROM dim_product))),
+       (SELECT count(*) FROM ({INVENTORY_FACT_SQL}))
+UNION ALL SELECT 'cash', (SELECT count(DISTINCT cashflow_id) FROM cash_posting WHERE signed_amount <> 0),
+       (SELECT count(*) FROM ({CASH_FACT_SQL}))
+UNION ALL SELECT 'product', (SELECT count(*) FROM dim_product), (SELECT count(*) FROM dim_product)
+UNION ALL SELECT 'channel', (SELECT count(*) FROM dim_channel), (SELECT count(*) FROM dim_channel)
+UNION ALL SELECT 'region', (SELECT count(*) FROM dim_region), (SELECT count(*) FROM dim_region)
+"""
+
+CHECK_ROW_COUNTS_REPORT_SQL = f"""
+SELECT table_name, CAST(expected_rows AS BIGINT) AS expected_rows, CAST(actual_rows AS BIGINT) AS actual_rows,
+       CASE WHEN expected_rows = actual_rows THEN 'PASS' ELSE 'FAIL' END AS status
+FROM ({CHECK_ROW_COUNTS_SQL})
+"""
+
+RUN_CHECKS_SQL = f"""
+WITH s AS ({SALES_FACT_SQL}), c AS ({CASH_FACT_SQL}),
+sp AS (SELECT s.*, p.product_family FROM s LEFT JOIN dim_product p ON s.product_key = p.product_key),
+v AS (
+  SELECT 'sales_total' AS check_name, (SELECT sum(net_sales) FROM sp) AS a, (SELECT sum(amount) FROM sales_control) AS e
+  UNION ALL SELECT 'sales_family_L', (SELECT sum(net_sales) FROM sp WHERE product_family = 'L'),
+         (SELECT sum(amount) FROM sales_control WHERE product_family = 'L')
+  UNION ALL SELECT 'sales_family_H', (SELECT sum(net_sales) FROM sp WHERE product_family = 'H'),
+         (SELECT sum(amount) FROM sales_control WHERE product_family = 'H')
+  UNION ALL SELECT 'cash_inflow', (SELECT sum(amount) FROM c WHERE flow_direction = 'Inflow'), (SELECT sum(inflow) FROM cash_control)
+  UNION ALL SELECT 'cash_outflow', (SELECT sum(amount) FROM c WHERE flow_direction = 'Outflow'), (SELECT sum(outflow) FROM cash_control)
+  UNION ALL SELECT 'ending_cash', (SELECT sum(signed_amount) FROM c),
+         (SELECT closing_balance FROM cash_control ORDER BY quarter_seq DESC LIMIT 1)
+  UNION ALL SELECT 'duplicate_order_ids', (SELECT count(*) - count(DISTINCT order_id) FROM s), 0
+  UNION ALL SELECT 'orphan_sales_lines', (SELECT orphan_rows FROM ({CHECK_ORPHAN_KEYS_SQL}) WHERE fact_name = 'sales'), 0
+  UNION ALL SELECT 'rule_violations', (SELECT sum(violations) FROM ({CHECK_ROW_RULES_SQL})), 0
+  UNION ALL SELECT 'inventory_balance_breaks', (SELECT count(*) FROM ({CHECK_INVENTORY_BALANCE_SQL})), 0
+)
+SELECT check_name, CAST(a AS DECIMAL(18,2)) AS actual_value, CAST(e AS DECIMAL(18,2)) AS expected_value,
+       CASE WHEN coalesce(abs(a - e) < 0.01, false) THEN 'PASS' ELSE 'FAIL' END AS status
+FROM v
+"""

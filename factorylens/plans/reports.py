@@ -10,7 +10,13 @@ from factorylens.functions.numeric import MONEY, ratio, ratio_or_zero, sum_long,
 from factorylens.functions.periods import month_keys_of_quarter
 from factorylens.operators.ranking import dense_rank_desc
 from factorylens.plans.kpis import mart_monthly_kpi, mart_quarterly_kpi, quarterly_cash_flows
-from factorylens.plans.model import SALES_FACT_SQL, Model
+from factorylens.plans.model import (
+    INVENTORY_FACT_SQL,
+    PRODUCTION_FACT_SQL,
+    SALES_FACT_SQL,
+    SQL_QUARTER_OF_KEY,
+    Model,
+)
 
 
 def fulfillment_efficiency(m: Model) -> DataFrame:
@@ -385,3 +391,81 @@ SELECT quarter_seq, c.channel_name, r.region_name, count(*) AS line_count, CAST(
 FROM s JOIN dim_channel c ON s.channel_key = c.channel_key JOIN dim_region r ON s.region_key = r.region_key
 GROUP BY 1, 2, 3
 """
+
+INVENTORY_HEALTH_SQL = f"""
+WITH i AS ({INVENTORY_FACT_SQL})
+SELECT i.month_key, strftime(make_date(i.month_key // 100, i.month_key % 100, 1), '%Y-%m') AS month_label,
+       {SQL_QUARTER_OF_KEY.format(k="i.month_key")} AS quarter_seq, i.product_key, p.sku, p.product_name,
+       p.product_family, ending_inventory_qty, stockout_qty, inventory_value, days_of_supply, inventory_status,
+       CAST(ending_inventory_qty AS DOUBLE) / nullif(CAST(i.warehouse_capacity_qty AS DOUBLE), 0) AS warehouse_utilization
+FROM i JOIN dim_product p ON i.product_key = p.product_key
+WHERE i.month_key BETWEEN 202101 AND 202512 AND i.month_key % 100 BETWEEN 1 AND 12
+"""
+
+OPERATING_PRESSURE_SQL = f"""
+WITH p AS ({PRODUCTION_FACT_SQL}), i AS ({INVENTORY_FACT_SQL}), s AS ({SALES_FACT_SQL}),
+j AS (SELECT p.month_key, sum(CAST(p.actual_good_units AS BIGINT) + p.defect_units) AS prod,
+             sum(p.capacity_allocated_units) AS cap, sum(i.ending_inventory_qty) AS ending,
+             sum(i.warehouse_capacity_qty) AS wh, sum(i.demand_qty) AS demand, sum(i.stockout_qty) AS so,
+             avg(CAST(i.days_of_supply AS DOUBLE)) AS dos
+      FROM p JOIN i ON p.month_key = i.month_key AND p.product_key = i.product_key GROUP BY 1),
+d AS (SELECT order_date_key AS month_key, sum(on_time_flag) AS ot, count(*) AS n,
+             avg(CAST(delivery_days AS DOUBLE)) AS days FROM s GROUP BY 1),
+x AS (SELECT j.*, coalesce(CAST(prod AS DOUBLE) / nullif(CAST(cap AS DOUBLE), 0), 0) AS cu, d.ot, d.n, d.days
+      FROM j LEFT JOIN d ON j.month_key = d.month_key)
+SELECT month_key, cu AS capacity_utilization,
+       coalesce(CAST(ending AS DOUBLE) / nullif(CAST(wh AS DOUBLE), 0), 0) AS warehouse_utilization,
+       CAST(demand AS BIGINT) AS demand_qty, CAST(so AS BIGINT) AS stockout_qty, dos AS avg_days_of_supply,
+       coalesce(CAST(ot AS DOUBLE) / nullif(CAST(n AS DOUBLE), 0), 0) AS on_time_rate,
+       coalesce(days, 0) AS avg_delivery_days,
+       CASE WHEN demand = 0 THEN 'No commercial demand' WHEN cu >= 0.90 OR dos < 8 THEN 'High pressure'
+            WHEN cu >= 0.80 OR dos < 15 THEN 'Watch' ELSE 'Normal' END AS pressure_class
+FROM x
+"""
+
+INVENTORY_ALERTS_SQL = f"""
+WITH i AS (SELECT * FROM ({INVENTORY_FACT_SQL}) WHERE month_key IN (202510, 202511, 202512)),
+p AS (SELECT * FROM ({PRODUCTION_FACT_SQL}) WHERE month_key IN (202510, 202511, 202512)),
+iq AS (SELECT product_key, sum(demand_qty) AS demand, sum(stockout_qty) AS so, avg(CAST(days_of_supply AS DOUBLE)) AS dos,
+              max(CASE WHEN month_key = 202512 THEN ending_inventory_qty END) AS ending,
+              max(CASE WHEN month_key = 202512 THEN inventory_status END) AS status
+       FROM i GROUP BY 1),
+pq AS (SELECT product_key, sum(CAST(actual_good_units AS BIGINT) + defect_units) AS prod,
+              sum(capacity_allocated_units) AS cap FROM p GROUP BY 1),
+x AS (SELECT coalesce(iq.product_key, pq.product_key) AS product_key, iq.*,
+             coalesce(CAST(prod AS DOUBLE) / nullif(CAST(cap AS DOUBLE), 0), 0) AS cu
+      FROM iq FULL OUTER JOIN pq ON iq.product_key = pq.product_key)
+SELECT x.product_key, d.sku, ending AS ending_inventory_qty, CAST(demand AS BIGINT) AS demand_qty,
+       dos AS avg_days_of_supply, CAST(so AS BIGINT) AS stockout_qty, cu AS capacity_utilization,
+       status AS inventory_status,
+       CASE WHEN coalesce(so, 0) > 0 THEN 'replenish_first' WHEN cu >= 0.90 THEN 'overtime_or_outsource'
+            WHEN status = 'High' THEN 'cut_replenishment' ELSE 'keep_plan' END AS action
+FROM x LEFT JOIN dim_product d ON x.product_key = d.product_key
+"""
+
+PRODUCT_RANKING_SQL = f"""
+WITH s AS ({SALES_FACT_SQL}),
+g AS (SELECT product_key, sum(net_sales) AS net, sum(gross_profit) AS profit FROM s GROUP BY 1),
+t AS (SELECT sum(net_sales) AS total FROM s)
+SELECT g.product_key, p.sku, CAST(net AS DECIMAL(18,2)) AS net_sales, CAST(profit AS DECIMAL(18,2)) AS gross_profit,
+       CAST(profit AS DOUBLE) / CAST(net AS DOUBLE) AS gross_margin,
+       CAST(net AS DOUBLE) / CAST(total AS DOUBLE) AS sales_share,
+       CAST(dense_rank() OVER (ORDER BY net DESC) AS INTEGER) AS sales_rank,
+       CAST(dense_rank() OVER (ORDER BY CAST(profit * 100 AS DOUBLE) / CAST(net * 100 AS DOUBLE) DESC) AS INTEGER)
+         AS margin_rank
+FROM g CROSS JOIN t LEFT JOIN dim_product p ON g.product_key = p.product_key
+"""
+
+TOP_CONTRIBUTOR_SQL = f"""
+WITH s AS ({SALES_FACT_SQL}), t AS (SELECT sum(net_sales) AS total FROM s),
+c AS (SELECT 'channel' AS dimension, s.channel_key AS member_key, sum(net_sales) AS net FROM s GROUP BY 2),
+r AS (SELECT 'region' AS dimension, s.region_key AS member_key, sum(net_sales) AS net FROM s GROUP BY 2),
+b AS (SELECT * FROM c QUALIFY row_number() OVER (ORDER BY net DESC, member_key) = 1
+      UNION ALL SELECT * FROM r QUALIFY row_number() OVER (ORDER BY net DESC, member_key) = 1)
+SELECT b.dimension, b.member_key,
+       CASE WHEN b.dimension = 'channel' THEN ch.channel_name ELSE rg.region_name END AS member_name,
+       CAST(net AS DECIMAL(18,2)) AS net_sales, CAST(net AS DOUBLE) / CAST(total AS DOUBLE) AS sales_share
+FROM b CROSS JOIN t
+LEFT JOIN dim_channel ch ON b.dimension = 'channel' AND b.member_key = ch.channel_key
+LEFT JOIN dim_region rg ON b.dimension = 'region' AND b.member_key = rg.region_key
+"""

@@ -34,10 +34,11 @@ def same_value(a, b, rel=1e-9) -> bool:
     return na[1:] == nb[1:] if na[0] == nb[0] else a == b
 
 
-def assert_same_rows(spark_rows, duck_rows, key_len: int):
-    """Rows match as sets, ordered by their first ``key_len`` values."""
-    a = sorted([tuple(r) for r in spark_rows], key=lambda r: _key(r[:key_len]))
-    b = sorted([tuple(r) for r in duck_rows], key=lambda r: _key(r[:key_len]))
+def assert_same_rows(spark_rows, duck_rows, columns: list[str], keys: tuple[str, ...]):
+    """Rows match as sets, paired by their key columns."""
+    idx = [columns.index(k) for k in keys]
+    a = sorted([tuple(r) for r in spark_rows], key=lambda r: _key([r[i] for i in idx]))
+    b = sorted([tuple(r) for r in duck_rows], key=lambda r: _key([r[i] for i in idx]))
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     for ra, rb in zip(a, b):
         assert len(ra) == len(rb), (ra, rb)

@@ -7,25 +7,9 @@ import duckdb
 import pytest
 
 from factorylens import jobs
-from factorylens.oracle import reference_sql
+from factorylens.oracle import RESULT_KEYS, reference_sql
 from tests.compare import assert_same_rows
 
-KEYS = {
-    "current_sales_lines": 1,
-    "quarterly_trend": 1,
-    "quarterly_cash_statement": 1,
-    "sku_summary": 1,
-    "channel_summary": 1,
-    "region_summary": 1,
-    "sales_mix": 4,
-    "channel_region_ranking": 2,
-    "fulfillment_efficiency": 3,
-    "outflow_pareto": 1,
-    "cashflow_analysis": 3,
-    "check_inventory_balance": 2,
-    "check_orphan_keys": 1,
-    "demand_grid": 2,
-}
 
 
 @pytest.fixture(scope="module")
@@ -40,5 +24,5 @@ def duck(small_dir):
 def test_query_matches_reference_sql(spark, duck, small_dir, name):
     sql = reference_sql()[name]
     expected = duck.execute(sql).fetchall()
-    got = getattr(jobs, name)(spark, small_dir).collect()
-    assert_same_rows(got, expected, KEYS[name])
+    df = getattr(jobs, name)(spark, small_dir)
+    assert_same_rows(df.collect(), expected, df.columns, RESULT_KEYS[name])
