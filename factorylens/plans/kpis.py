@@ -78,10 +78,9 @@ def monthly_sums(m: Model) -> DataFrame:
         "ordered_qty", "shipped_qty", "on_time_lines", "line_count", "produced_units", "capacity_units",
         "inventory_units", "stockout_units", "warehouse_capacity_qty",
     ]
-    for c in money_cols:
-        x = x.withColumn(c, F.coalesce(F.col(c), zero_money()))
-    for c in count_cols:
-        x = x.withColumn(c, F.coalesce(F.col(c).cast("bigint"), F.lit(0).cast("bigint")))
+    filled = {c: F.coalesce(F.col(c), zero_money()) for c in money_cols}
+    filled.update({c: F.coalesce(F.col(c).cast("bigint"), F.lit(0).cast("bigint")) for c in count_cols})
+    x = x.withColumns(filled)
     x = running_balance(x, "date_key", "net_cashflow", "closing_cash")
     return x.withColumn("closing_cash", F.col("closing_cash").cast(MONEY))
 
@@ -201,8 +200,7 @@ def quarterly_cash_flows(m: Model) -> DataFrame:
     """Every business quarter with inflow, outflow, net (0 without postings) and running closing cash."""
     spine = quarter_spine(m.spark, m.quarters).select("quarter_seq")
     x = spine.join(cash_by_period(m, "quarter_seq"), "quarter_seq", "left")
-    for c in ["cash_inflow", "cash_outflow", "net_cashflow"]:
-        x = x.withColumn(c, F.coalesce(F.col(c), zero_money()))
+    x = x.withColumns({c: F.coalesce(F.col(c), zero_money()) for c in ["cash_inflow", "cash_outflow", "net_cashflow"]})
     x = running_balance(x, "quarter_seq", "net_cashflow", "closing_cash", "opening_cash")
     return x.withColumn("closing_cash", F.col("closing_cash").cast(MONEY)).withColumn(
         "opening_cash", F.col("opening_cash").cast(MONEY)

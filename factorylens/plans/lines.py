@@ -20,7 +20,7 @@ def sales_line_labels(m: Model) -> DataFrame:
     c = F.broadcast(m.channels.select("channel_key", "channel_name"))
     r = F.broadcast(m.regions.select("region_key", "region_name"))
     x = (
-        m.current_sales_lines.select("order_id", "order_date", "product_key", "channel_key", "region_key")
+        m.current_sales_core.select("order_id", "order_date", "product_key", "channel_key", "region_key")
         .join(p, "product_key", "left")
         .join(c, "channel_key", "left")
         .join(r, "region_key", "left")

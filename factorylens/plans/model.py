@@ -206,8 +206,8 @@ def inventory_fact(current: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def cash_fact(postings: DataFrame, categories: DataFrame, first_month_key: int = FIRST_MONTH_KEY) -> DataFrame:
-    """Cash fact: one row per distinct non-zero posting with direction, amount, label and periods."""
-    distinct = latest_by_key(postings, ["cashflow_id"], "posted_at")
+    """Cash fact from distinct postings: one row per non-zero posting with direction, amount, label and periods."""
+    distinct = postings
     cats = F.broadcast(categories.select("flow_category", F.col("category_label").alias("_label")))
     x = distinct.filter(F.col("signed_amount") != 0).join(cats, "flow_category", "left")
     amt = F.col("signed_amount")
@@ -271,8 +271,19 @@ class Model:
     # Current versions of the versioned extracts.
     @cached_property
     def current_sales_lines(self) -> DataFrame:
+        """Every column of the current version of each order line, free-text note included."""
         return latest_by_key(self.raw("sales_order_line"), ["order_id"], "extracted_at")
 
+    @cached_property
+    def current_sales_core(self) -> DataFrame:
+        """Current order lines without the free-text note.
+
+        The merge carries whole rows through its aggregate, where the
+        optimizer cannot prune fields, so columns no report reads are
+        dropped before it.
+        """
+        return latest_by_key(self.raw("sales_order_line").drop("order_note"), ["order_id"], "extracted_at")
+
     @cached_property
     def current_production(self) -> DataFrame:
         return latest_by_key(self.raw("production_report"), ["month_key", "product_key"], "reported_at")
@@ -283,7 +294,8 @@ class Model:
 
     @cached_property
     def distinct_postings(self) -> DataFrame:
-        return latest_by_key(self.raw("cash_posting"), ["cashflow_id"], "posted_at")
+        """One row per posting id (re-sends are copies), without the free-text memo."""
+        return latest_by_key(self.raw("cash_posting").drop("memo"), ["cashflow_id"], "posted_at")
 
     # Dimensions.
     @property
@@ -310,7 +322,7 @@ class Model:
     @cached_property
     def classified_sales_lines(self) -> DataFrame:
         return sales_reject_reasons(
-            self.current_sales_lines, self.products, self.channels, self.regions, self.first_month_key, self.months
+            self.current_sales_core, self.products, self.channels, self.regions, self.first_month_key, self.months
         )
 
     @cached_property
@@ -331,7 +343,7 @@ class Model:
 
     @cached_property
     def cash(self) -> DataFrame:
-        return cash_fact(self.raw("cash_posting"), self.categories, self.first_month_key)
+        return cash_fact(self.distinct_postings, self.categories, self.first_month_key)
 
     @property
     def last_month_key(self) -> int:

@@ -130,7 +130,7 @@ def orphan_flags(m: Model) -> dict[str, DataFrame]:
     chans = F.broadcast(m.channels.select("channel_key", F.lit(True).alias("_c")))
     regs = F.broadcast(m.regions.select("region_key", F.lit(True).alias("_r")))
     cats = F.broadcast(m.categories.select("flow_category", F.lit(True).alias("_k")))
-    sales = m.current_sales_lines.join(prods, "product_key", "left").join(chans, "channel_key", "left").join(regs, "region_key", "left")
+    sales = m.current_sales_core.join(prods, "product_key", "left").join(chans, "channel_key", "left").join(regs, "region_key", "left")
     sales = sales.withColumn("_orphan", F.col("_p").isNull() | F.col("_c").isNull() | F.col("_r").isNull())
     prod = m.current_production.join(prods, "product_key", "left").withColumn("_orphan", F.col("_p").isNull())
     inv = m.current_inventory.join(prods, "product_key", "left").withColumn("_orphan", F.col("_p").isNull())
@@ -189,7 +189,7 @@ def check_row_rules(m: Model) -> DataFrame:
     }
     frames = []
     for df, rules in [
-        (m.current_sales_lines, sales_rules),
+        (m.current_sales_core, sales_rules),
         (m.current_production, prod_rules),
         (m.current_inventory, inv_rules),
         (m.distinct_postings, cash_rules),

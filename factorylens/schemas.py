@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec) if hasattr(T.StructType, "fromDDL") else T._parse_datatype_string(spec)
+    return T.StructType.fromDDL(spec)
 
 
 RAW_SCHEMAS: dict[str, str] = {

@@ -23,7 +23,11 @@ BASE_CONF = {
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "factorylens", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above."""
     b = SparkSession.builder.master(master).appName(app).config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    for k, v in {**BASE_CONF, **(extra or {})}.items():
+    conf = dict(BASE_CONF)
+    if master.startswith("local"):
+        # In local mode every task runs inside the driver's JVM.
+        conf["spark.driver.memory"] = "12g"
+    for k, v in {**conf, **(extra or {})}.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

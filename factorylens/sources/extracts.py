@@ -25,12 +25,14 @@ def table_path(data_dir: str, table: str) -> str:
     return os.path.join(data_dir, f"{table}.parquet")
 
 
-def _shape(schema: T.StructType) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+def _shape(schema) -> list[tuple[str, str]]:
+    if isinstance(schema, T.StructType):
+        return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    return list(schema)
 
 
-def check_schema(found: T.StructType, declared: T.StructType, table: str) -> None:
-    """Raise when ``found`` differs from ``declared`` in names, order-insensitive set or types."""
+def check_schema(found, declared: T.StructType, table: str) -> None:
+    """Raise when ``found`` (a schema or (name, type) pairs) differs from ``declared`` in names or types."""
     got = dict(_shape(found))
     want = dict(_shape(declared))
     missing = sorted(set(want) - set(got))
@@ -47,19 +49,77 @@ def check_schema(found: T.StructType, declared: T.StructType, table: str) -> Non
         raise SchemaMismatchError(f"{table}: " + "; ".join(detail))
 
 
+def _arrow_to_spark(t) -> str:
+    import pyarrow as pa
+
+    if pa.types.is_int64(t):
+        return "bigint"
+    if pa.types.is_int32(t):
+        return "int"
+    if pa.types.is_int16(t):
+        return "smallint"
+    if pa.types.is_int8(t):
+        return "tinyint"
+    if pa.types.is_string(t) or pa.types.is_large_string(t):
+        return "string"
+    if pa.types.is_date32(t):
+        return "date"
+    if pa.types.is_timestamp(t):
+        return "timestamp" if t.tz else "timestamp_ntz"
+    if pa.types.is_decimal(t):
+        return f"decimal({t.precision},{t.scale})"
+    if pa.types.is_float64(t):
+        return "double"
+    if pa.types.is_float32(t):
+        return "float"
+    if pa.types.is_boolean(t):
+        return "boolean"
+    return str(t)
+
+
+def footer_schema(path: str) -> list[tuple[str, str]]:
+    """(column, Spark type) pairs stored in the Parquet footer of a table (first data file of a folder).
+
+    Reads file metadata only, on the caller's side, without a Spark job.
+    """
+    import pyarrow.parquet as pq
+    from pyarrow import fs as pafs
+
+    from factorylens.session import filesystem_of
+
+    filesystem, root = filesystem_of(path)
+    info = filesystem.get_file_info(root)
+    target = root
+    if info.type == pafs.FileType.Directory:
+        files = [
+            i.path for i in filesystem.get_file_info(pafs.FileSelector(root, recursive=True))
+            if i.type == pafs.FileType.File and i.path.endswith(".parquet")
+            and not os.path.basename(i.path).startswith(("_", "."))
+        ]
+        if not files:
+            raise SchemaMismatchError(f"{path}: no data files")
+        target = sorted(files)[0]
+    arrow = pq.read_schema(target, filesystem=filesystem)
+    return [(f.name, _arrow_to_spark(f.type)) for f in arrow]
+
+
 def read_raw(spark: SparkSession, data_dir: str, table: str, validate: bool = True) -> DataFrame:
-    """Read one raw table with its declared schema, columns in declared order."""
+    """Read one raw table with its declared schema, columns in declared order.
+
+    With ``validate`` the stored schema is checked first from the Parquet
+    footer (metadata only, no Spark job).
+    """
     declared = raw_schema(table)
     path = table_path(data_dir, table)
     if validate:
-        check_schema(spark.read.parquet(path).schema, declared, table)
+        check_schema(footer_schema(path), declared, table)
     return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
 
 
 def read_all_raw(spark: SparkSession, data_dir: str, tables=RAW_TABLES) -> dict[str, DataFrame]:
     """Validate every table first, then return them; nothing is read if one fails."""
     for t in tables:
-        check_schema(spark.read.parquet(table_path(data_dir, t)).schema, raw_schema(t), t)
+        check_schema(footer_schema(table_path(data_dir, t)), raw_schema(t), t)
     return {t: read_raw(spark, data_dir, t, validate=False) for t in tables}
 
 
