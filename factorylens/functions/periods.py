@@ -123,3 +123,10 @@ def span_month_keys(first_month_key: int = FIRST_MONTH_KEY, months: int = SPAN_M
     y, m = divmod(first_month_key, 100)
     start = y * 12 + (m - 1)
     return [((start + i) // 12) * 100 + (start + i) % 12 + 1 for i in range(months)]
+
+
+def assign_business_period(df: DataFrame, date_col: str, first_month_key: int = FIRST_MONTH_KEY) -> DataFrame:
+    """Add ``date_key`` (YYYYMM) and ``quarter_seq`` from a date column, without a calendar join."""
+    return df.withColumns(
+        {"date_key": month_key_of(date_col), "quarter_seq": quarter_seq_of_date(date_col, first_month_key)}
+    )

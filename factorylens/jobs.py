@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorylens.plans import cash, cashplan, kpis, lines, measures, planning, publish, quality, reports, scenarios
 from factorylens.plans.model import Model
-from factorylens.session import scratch_path
+from factorylens.session import materialize, scratch_path
 from factorylens.sources import extracts, files
 
 
@@ -59,6 +59,8 @@ def sales_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the sales fact (partitioned by order month) and its quarantine."""
     m = _model(spark, data_dir)
     base = scratch_path(spark, "model")
+    # Classified lines feed both the fact and the quarantine; they are merged and checked once.
+    m.classified_sales_lines = materialize(m.classified_sales_lines)
     publish.stored_fact(m, base, "sales_quarantine", lambda x: x.sales_quarantine)
     return publish.stored_fact(m, base, "fact_sales_order", lambda x: x.sales)
 

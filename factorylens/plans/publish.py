@@ -172,14 +172,13 @@ def kpi_mart_refresh(m: Model, target: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-def quality_report_document(m: Model) -> DataFrame:
+def quality_report_document(m: Model, checks: DataFrame | None = None) -> DataFrame:
     """The quality report as one row: status, period coverage, model row counts and the check list."""
-    summary = quality.quality_summary(m)
+    checks = checks if checks is not None else quality.run_checks(m)
+    summary = quality.quality_summary(m, checks)
     counts = quality.check_row_counts(m).agg(F.map_from_entries(F.collect_list(F.struct("table_name", "actual_rows"))).alias("row_counts"))
-    checks = quality.run_checks(m).agg(
-        F.collect_list(F.struct("check_name", "status", "actual_value", "expected_value")).alias("checks")
-    )
-    return summary.crossJoin(counts).crossJoin(checks).select(
+    listed = checks.agg(F.collect_list(F.struct("check_name", "status", "actual_value", "expected_value")).alias("checks"))
+    return summary.crossJoin(counts).crossJoin(listed).select(
         "overall_status",
         F.struct("first_month_key", "last_month_key", "month_count", "quarter_count").alias("coverage"),
         "row_counts",
@@ -204,15 +203,17 @@ def write_json_report(m: Model, path: str) -> DataFrame:
 def quality_gate_run(m: Model, out_dir: str, raise_on_fail: bool = False) -> DataFrame:
     """Run all checks, write the JSON report and the SHA-256 manifest, then decide the run.
 
-    The report and the manifest are always written first.  Returns the
-    one-row summary; with ``raise_on_fail`` a failing run then raises
+    The checks run once; their results feed both the report and the
+    returned summary.  The report and the manifest are always written
+    first.  With ``raise_on_fail`` a failing run then raises
     ``QualityGateError``.
     """
+    checks = materialize(quality.run_checks(m))
     report_dir = os.path.join(out_dir, "quality_report")
-    write_json_document(quality_report_document(m), report_dir)
+    write_json_document(quality_report_document(m, checks), report_dir)
     manifest = file_manifest(m.spark, report_dir)
     manifest.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "manifest"))
-    summary = quality.quality_summary(m).select(
+    summary = quality.quality_summary(m, checks).select(
         "first_month_key", "last_month_key", "month_count", "quarter_count", "checks_total", "checks_failed", "overall_status"
     )
     summary = materialize(summary)

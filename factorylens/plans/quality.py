@@ -264,9 +264,9 @@ def run_checks(m: Model) -> DataFrame:
     return x.withColumn("status", check_status("actual_value", "expected_value"))
 
 
-def quality_summary(m: Model) -> DataFrame:
+def quality_summary(m: Model, checks: DataFrame | None = None) -> DataFrame:
     """One row: calendar coverage, number of checks and failures, overall status."""
-    checks = run_checks(m).agg(
+    checks = (checks if checks is not None else run_checks(m)).agg(
         F.count(F.lit(1)).cast("int").alias("checks_total"),
         F.count_if(F.col("status") == "FAIL").cast("int").alias("checks_failed"),
     )

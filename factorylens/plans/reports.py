@@ -17,6 +17,7 @@ from factorylens.plans.model import (
     SQL_QUARTER_OF_KEY,
     Model,
 )
+from factorylens.session import materialize
 
 
 def fulfillment_efficiency(m: Model) -> DataFrame:
@@ -303,7 +304,8 @@ def product_ranking(m: Model) -> DataFrame:
     )
     total = m.sales.agg(sum_money("net_sales").alias("_total"))
     x = g.crossJoin(total).join(m.products.select("product_key", "sku"), "product_key", "left")
-    x = x.withColumn("_margin_key", _cents(F.col("gross_profit")) / _cents(F.col("net_sales")))
+    # One row per sold product; it feeds both ranks and the final join, so it is written once.
+    x = materialize(x.withColumn("_margin_key", _cents(F.col("gross_profit")) / _cents(F.col("net_sales"))))
     x = dense_rank_desc(x, "net_sales", "sales_rank")
     x = dense_rank_desc(x, "_margin_key", "margin_rank")
     return x.select(

@@ -123,3 +123,11 @@ def test_prefix_sum_null_values_count_as_zero(spark):
     df = spark.createDataFrame([("g", 1, None), ("g", 2, 4), ("g", 3, None)], "g string, o long, v long")
     out = {r["o"]: r["p"] for r in ordered_prefix_sum(df, ["g"], ["o"], F.col("v"), "p", inclusive=True).collect()}
     assert out == {1: 0, 2: 4, 3: 4}
+
+
+def test_order_report_positions(spark):
+    from factorylens.operators.ordering import order_report
+
+    df = spark.createDataFrame([("b", 5.0), ("a", 5.0), ("c", 9.0), ("d", None)], "k string, v double")
+    out = {r["k"]: r["position"] for r in order_report(df, [F.col("v").desc_nulls_last(), "k"]).collect()}
+    assert out == {"c": 1, "a": 2, "b": 3, "d": 4}
