@@ -9,6 +9,7 @@ from factorylens.functions.numeric import MONEY
 from factorylens.operators.allocation import allocate_largest_remainder
 from factorylens.plans.kpis import quarterly_cash_flows, quarterly_sales, sales_by_month
 from factorylens.plans.model import Model
+from factorylens.operators.scalars import with_totals
 
 # Day of the month postings are dated on.
 POSTING_DAY = 18
@@ -97,7 +98,7 @@ def quarterly_cash_forecast(m: Model, horizon: int = 4, window: int = 4) -> Data
     )
     momentum = F.coalesce(F.try_divide(F.col("_s1"), F.nullif(F.col("_s0"), F.lit(0.0))), F.lit(1.0))
     steps = m.spark.range(1, horizon + 1, 1, numPartitions=1).select(F.col("id").cast("int").alias("_step"))
-    x = steps.crossJoin(stats)
+    x = with_totals(steps, stats)
     inflow = F.col("_in") * momentum
     net = inflow - F.col("_out")
     return x.select(

@@ -26,6 +26,7 @@ from factorylens.plans import kpis, quality, reports
 from factorylens.plans.model import Model
 from factorylens.session import materialize
 from factorylens.sources.files import file_manifest, write_json_document
+from factorylens.operators.scalars import with_totals
 
 
 class PublishRefusedError(RuntimeError):
@@ -178,7 +179,7 @@ def quality_report_document(m: Model, checks: DataFrame | None = None) -> DataFr
     summary = quality.quality_summary(m, checks)
     counts = quality.check_row_counts(m).agg(F.map_from_entries(F.collect_list(F.struct("table_name", "actual_rows"))).alias("row_counts"))
     listed = checks.agg(F.collect_list(F.struct("check_name", "status", "actual_value", "expected_value")).alias("checks"))
-    return summary.crossJoin(counts).crossJoin(listed).select(
+    return with_totals(summary, counts, listed).select(
         "overall_status",
         F.struct("first_month_key", "last_month_key", "month_count", "quarter_count").alias("coverage"),
         "row_counts",

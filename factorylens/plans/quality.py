@@ -23,6 +23,7 @@ from factorylens.plans.model import (
     SALES_LINE_QUARANTINE_SQL,
     Model,
 )
+from factorylens.operators.scalars import with_totals
 
 # Checks pass when |actual - expected| is strictly below this tolerance.
 CHECK_TOLERANCE = 0.01
@@ -61,8 +62,8 @@ def check_row_counts(m: Model) -> DataFrame:
     """Rows of each model table against the count its raw source implies."""
     known = m.products.select("product_key")
     raw_sales = m.raw("sales_order_line").agg(F.count_distinct("order_id").alias("e"))
-    built_sales = m.sales.agg(F.count(F.lit(1)).alias("a1")).crossJoin(
-        m.sales_quarantine.agg(F.count_distinct("order_id").alias("a2"))
+    built_sales = with_totals(
+        m.sales.agg(F.count(F.lit(1)).alias("a1")), m.sales_quarantine.agg(F.count_distinct("order_id").alias("a2"))
     )
 
     def distinct_known(table: str) -> DataFrame:
@@ -72,15 +73,17 @@ def check_row_counts(m: Model) -> DataFrame:
         )
 
     rows = [
-        raw_sales.crossJoin(built_sales).select(F.lit("sales").alias("table_name"), "e", (F.col("a1") + F.col("a2")).alias("a")),
-        distinct_known("production_report").crossJoin(m.production.agg(F.count(F.lit(1)).alias("a"))).select(
+        with_totals(raw_sales, built_sales).select(F.lit("sales").alias("table_name"), "e", (F.col("a1") + F.col("a2")).alias("a")),
+        with_totals(distinct_known("production_report"), m.production.agg(F.count(F.lit(1)).alias("a"))).select(
             F.lit("production").alias("table_name"), "e", "a"
         ),
-        distinct_known("inventory_report").crossJoin(m.inventory.agg(F.count(F.lit(1)).alias("a"))).select(
+        with_totals(distinct_known("inventory_report"), m.inventory.agg(F.count(F.lit(1)).alias("a"))).select(
             F.lit("inventory").alias("table_name"), "e", "a"
         ),
-        m.raw("cash_posting").filter(F.col("signed_amount") != 0).agg(F.count_distinct("cashflow_id").alias("e"))
-        .crossJoin(m.cash.agg(F.count(F.lit(1)).alias("a")))
+        with_totals(
+            m.raw("cash_posting").filter(F.col("signed_amount") != 0).agg(F.count_distinct("cashflow_id").alias("e")),
+            m.cash.agg(F.count(F.lit(1)).alias("a")),
+        )
         .select(F.lit("cash").alias("table_name"), "e", "a"),
     ]
     for name, table in [("product", "dim_product"), ("channel", "dim_channel"), ("region", "dim_region")]:
@@ -239,7 +242,7 @@ def run_checks(m: Model) -> DataFrame:
     orphans = check_orphan_keys(m).filter(F.col("fact_name") == "sales").select(F.col("orphan_rows").alias("orphan_sales_lines"))
     rules = check_row_rules(m).agg(F.sum("violations").alias("rule_violations"))
     balance = check_inventory_balance(m).agg(F.count(F.lit(1)).alias("inventory_balance_breaks"))
-    one = s.crossJoin(ctl).crossJoin(cash).crossJoin(cctl).crossJoin(orphans).crossJoin(rules).crossJoin(balance)
+    one = with_totals(s, ctl, cash, cctl, orphans, rules, balance)
     specs = [
         ("sales_total", "sales_total", "e_sales_total"),
         ("sales_family_L", "sales_family_L", "e_sales_family_L"),
@@ -276,7 +279,7 @@ def quality_summary(m: Model, checks: DataFrame | None = None) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("month_count"),
         F.count_distinct("quarter_seq").cast("int").alias("quarter_count"),
     )
-    return cal.crossJoin(checks).withColumn(
+    return with_totals(cal, checks).withColumn(
         "overall_status", F.when(F.col("checks_failed") == 0, F.lit("PASS")).otherwise(F.lit("FAIL"))
     )
 

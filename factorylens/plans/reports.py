@@ -18,6 +18,7 @@ from factorylens.plans.model import (
     Model,
 )
 from factorylens.session import materialize
+from factorylens.operators.scalars import with_totals
 
 
 def fulfillment_efficiency(m: Model) -> DataFrame:
@@ -191,7 +192,7 @@ def top_contributor(m: Model) -> DataFrame:
     x = best("channel", "channel_key", "channel_name", m.channels).unionByName(
         best("region", "region_key", "region_name", m.regions)
     )
-    return x.crossJoin(total).select(
+    return with_totals(x, total).select(
         "dimension", "member_key", "member_name", "net_sales", ratio("net_sales", "_total").alias("sales_share")
     )
 
@@ -213,7 +214,7 @@ def headline_kpis(m: Model, focus_quarter: int = 20) -> DataFrame:
         F.min("closing_cash").alias("lowest_closing_cash"),
         F.max_by("closing_cash", "quarter_seq").alias("final_closing_cash"),
     )
-    return tot.crossJoin(util).crossJoin(cash).select(
+    return with_totals(tot, util, cash).select(
         "net_sales",
         ratio("_profit", "net_sales").alias("gross_margin"),
         ratio("_shipped", "_ordered").alias("fill_rate"),
@@ -303,7 +304,7 @@ def product_ranking(m: Model) -> DataFrame:
         sum_money("net_sales").alias("net_sales"), sum_money("gross_profit").alias("gross_profit")
     )
     total = m.sales.agg(sum_money("net_sales").alias("_total"))
-    x = g.crossJoin(total).join(m.products.select("product_key", "sku"), "product_key", "left")
+    x = with_totals(g, total).join(m.products.select("product_key", "sku"), "product_key", "left")
     # One row per sold product; it feeds both ranks and the final join, so it is written once.
     x = materialize(x.withColumn("_margin_key", _cents(F.col("gross_profit")) / _cents(F.col("net_sales"))))
     x = dense_rank_desc(x, "net_sales", "sales_rank")

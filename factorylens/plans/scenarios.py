@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from factorylens.functions.numeric import MONEY, ratio_half_up, sum_long, sum_money
 from factorylens.plans.kpis import quarterly_cash_flows
 from factorylens.plans.model import Model
+from factorylens.operators.scalars import with_totals
 
 # Preset scenarios: (name, volume growth g, price change p, unit-cost change c).
 PRESET_SCENARIOS = [
@@ -41,13 +42,13 @@ def scenario_baseline(m: Model, quarter_seq: int = 20, cash_floor: float = CASH_
         .withColumn("_company", F.lit(False))
     )
     company = (
-        lines.agg(*s_aggs).crossJoin(prod.agg(*p_aggs))
+        with_totals(lines.agg(*s_aggs), prod.agg(*p_aggs))
         .withColumn("product_family", F.lit(None).cast("string"))
         .withColumn("_company", F.lit(True))
     )
     x = by_family.unionByName(company)
     closing = quarterly_cash_flows(m).filter(F.col("quarter_seq") == quarter_seq).select(F.col("closing_cash").alias("_closing"))
-    x = x.crossJoin(closing)
+    x = with_totals(x, closing)
     sales = F.coalesce(F.col("net_sales"), F.lit(0).cast(MONEY))
     cash = F.when(F.col("_company"), F.col("_closing")).cast(MONEY)
     return x.select(
@@ -79,16 +80,29 @@ def project_scenarios(
     stock_rate: float = STOCK_INVESTMENT_RATE,
 ) -> DataFrame:
     """Apply each scenario to the company baseline; projected values with verdicts."""
-    base = scenario_baseline(m, quarter_seq, cash_floor).filter(F.col("product_family").isNull()).select(
+    base = scenario_baseline(m, quarter_seq, cash_floor).filter(F.col("product_family").isNull())
+    return project_baseline(base, scenario_table(m, scenarios), added_capacity, cash_floor, stock_rate)
+
+
+def project_baseline(
+    baseline: DataFrame,
+    scenarios: DataFrame,
+    added_capacity: float = ADDED_CAPACITY,
+    cash_floor: float = CASH_FLOOR,
+    stock_rate: float = STOCK_INVESTMENT_RATE,
+) -> DataFrame:
+    """Project a one-row baseline (net_sales, ordered_qty, gross_margin, gross_profit, monthly_capacity,
+    closing_cash) under every scenario (scenario, volume_growth, price_change, unit_cost_change)."""
+    base = baseline.select(
         F.col("net_sales").cast("double").alias("s0"),
         F.col("ordered_qty").cast("double").alias("u0"),
-        F.col("gross_margin").alias("m0"),
+        F.col("gross_margin").cast("double").alias("m0"),
         F.col("gross_profit").cast("double").alias("p0"),
-        F.col("monthly_capacity").alias("c0"),
+        F.col("monthly_capacity").cast("double").alias("c0"),
         F.col("closing_cash").cast("double").alias("cash0"),
     )
     # Scenarios are a handful of parameter rows applied to the one company row.
-    x = F.broadcast(scenario_table(m, scenarios)).crossJoin(base)
+    x = with_totals(scenarios, base)
     g, p, c = F.col("volume_growth"), F.col("price_change"), F.col("unit_cost_change")
     x = (
         x.withColumn("sales", F.col("s0") * (1 + g) * (1 + p))

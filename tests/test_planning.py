@@ -64,3 +64,22 @@ def test_distinct_products_within_relative_error(spark, small_dir):
     for r in exact:
         assert got[r["order_date_key"]]["line_count"] == r["n"]
         assert abs(got[r["order_date_key"]]["distinct_skus_estimate"] - r["d"]) <= 0.05 * r["d"]
+
+
+def test_base_scenario_worked_example(spark):
+    from factorylens.plans.scenarios import PRESET_SCENARIOS, project_baseline
+
+    base = spark.createDataFrame(
+        [(7_350_000.0, 2672, 0.2682, 1_971_168.25, 980.0, 353_274.0)],
+        "net_sales double, ordered_qty long, gross_margin double, gross_profit double, monthly_capacity double, closing_cash double",
+    )
+    scen = spark.createDataFrame(PRESET_SCENARIOS, "scenario string, volume_growth double, price_change double, unit_cost_change double")
+    row = {r["scenario"]: r for r in project_baseline(base, scen).collect()}["Base"]
+    assert round(row["sales"]) == 8_085_000
+    assert round(row["margin"], 4) == 0.2755
+    assert round(row["monthly_demand"]) == 980
+    assert row["monthly_capacity"] == 1100
+    assert round(row["closing_cash"]) == 447_969
+    assert (row["sales_verdict"], row["margin_verdict"], row["demand_verdict"], row["cash_verdict"]) == (
+        "growth", "improved", "covered", "above_floor",
+    )
