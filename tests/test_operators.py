@@ -60,12 +60,12 @@ def test_largest_remainder_matches_loop_on_random_groups(spark):
     assert got == expected
 
 
-def test_prefix_sum_matches_window_on_skewed_group(spark):
+def test_prefix_sum_sliced_path_matches_loop_on_skewed_group(spark):
     rng = random.Random(3)
     # One group holds most rows, as a hot key would.
     rows = [("hot" if rng.random() < 0.8 else rng.choice(["a", "b", None]), i, rng.randint(-5, 50)) for i in range(400)]
     df = spark.createDataFrame(rows, "g string, o long, v long")
-    out = ordered_prefix_sum(df, ["g"], ["o"], "v", "p", slices=5).collect()
+    out = ordered_prefix_sum(df, ["g"], ["o"], "v", "p", slices=5, window_group_limit=0).collect()
     running, expected = {}, {}
     for g, o, v in sorted(rows, key=lambda r: r[1]):
         expected[o] = running.get(g, 0)
@@ -131,3 +131,16 @@ def test_order_report_positions(spark):
     df = spark.createDataFrame([("b", 5.0), ("a", 5.0), ("c", 9.0), ("d", None)], "k string, v double")
     out = {r["k"]: r["position"] for r in order_report(df, [F.col("v").desc_nulls_last(), "k"]).collect()}
     assert out == {"c": 1, "a": 2, "b": 3, "d": 4}
+
+
+def test_largest_remainder_sliced_path_matches_window_path(spark, monkeypatch):
+    import factorylens.operators.prefix as prefix
+
+    rows = [("g", 997, 1 + (i * 37) % 23, i) for i in range(40)] + [("h", -55, 3, 0), ("h", -55, 3, 1)]
+    df = spark.createDataFrame(rows, "g string, t long, w long, k long")
+    plain = sorted(tuple(r) for r in allocate_largest_remainder(df, ["g"], "t", "w", ["k"], "a").collect())
+    monkeypatch.setattr(prefix, "WINDOW_GROUP_ROW_LIMIT", 0)
+    monkeypatch.setattr(prefix.ordered_prefix_sum, "__defaults__", prefix.ordered_prefix_sum.__defaults__[:-1] + (0,))
+    monkeypatch.setattr(prefix.ordered_row_number, "__defaults__", prefix.ordered_row_number.__defaults__[:-1] + (0,))
+    sliced = sorted(tuple(r) for r in allocate_largest_remainder(df, ["g"], "t", "w", ["k"], "a").collect())
+    assert plain == sliced
