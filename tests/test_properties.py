@@ -87,3 +87,16 @@ def test_monthly_view_and_measures_agree(spark, small_dir):
         assert (r["net_cashflow"] or 0) == v["net_cashflow"]
         if r["capacity_utilization"] is not None:
             assert abs(r["capacity_utilization"] - v["capacity_utilization"]) < 1e-12
+
+
+def test_every_measure_by_quarter_and_month(spark, small_dir):
+    m = Model(spark, small_dir)
+    by_q = {r["quarter_seq"]: r for r in measures.measure_overview(m).collect()}
+    assert set(by_q) == set(range(1, 21))
+    trend = {r["quarter_seq"]: r for r in kpis.quarterly_trend(m).collect()}
+    for q in range(2, 21):
+        if trend[q]["sales_growth"] is not None:
+            assert abs(by_q[q]["sales_qoq"] - trend[q]["sales_growth"]) < 1e-9
+        assert by_q[q]["closing_cash"] == trend[q]["closing_cash"]
+    by_month = measures.evaluate(m, list(measures.MEASURES), ["date_key"]).collect()
+    assert len(by_month) == 60
