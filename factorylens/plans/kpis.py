@@ -118,7 +118,18 @@ def _r4_or_zero(num: str, den: str) -> F.Column:
 
 def mart_monthly_kpi(m: Model) -> DataFrame:
     """The stored 15-column monthly mart: money to 2 places, ratios half-up to 4 places."""
-    x = monthly_sums(m)
+    return mart_monthly_from_sums(monthly_sums(m))
+
+
+MART_MONTHLY_COLUMNS = [
+    "date_key", "month_label", "quarter_seq", "business_quarter", "net_sales", "gross_profit", "gross_margin",
+    "ordered_qty", "shipped_qty", "fill_rate", "on_time_order_rate", "ending_inventory_value", "capacity_utilization",
+    "net_cashflow", "closing_cash",
+]
+
+
+def mart_monthly_from_sums(x: DataFrame) -> DataFrame:
+    """Mart columns from the monthly sums of ``monthly_sums``."""
     return x.select(
         "date_key",
         "month_label",

@@ -15,18 +15,18 @@ import os
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factorylens.session import filesystem_of
-
+from factorylens.functions.numeric import MONEY
+from factorylens.functions.periods import month_key_of
 from factorylens.operators.latest import latest_by_key
 from factorylens.plans import cash as cash_reports
 from factorylens.plans import kpis, quality, reports
 from factorylens.plans.model import Model
-from factorylens.session import materialize
-from factorylens.sources.files import file_manifest, write_json_document
+from factorylens.session import filesystem_of, materialize
 from factorylens.operators.scalars import with_totals
+from factorylens.sources.files import file_manifest, write_json_document
 
 
 class PublishRefusedError(RuntimeError):
@@ -251,38 +251,97 @@ def _read_text(path: str) -> str:
         return f.read().decode("utf-8")
 
 
-def incremental_kpi_refresh(spark: SparkSession, data_dir: str, mart_dir: str) -> DataFrame:
-    """Bring the stored monthly mart up to date, rewriting only months whose values changed.
+def touched_months(m: Model, cutoff: str) -> tuple[list[int], list[int]]:
+    """Calendar months whose mart values may change because of rows stamped after ``cutoff``.
 
-    Reads the previous cut-off, recomputes the mart over all rows, compares
-    it month by month with the stored mart and overwrites only the month
-    partitions that differ (dynamic partition overwrite); then stores the
-    new cut-off.  The result equals a full rebuild.  Re-running is safe:
-    a second run finds nothing to rewrite.
+    Returns (all touched months, months touched by cash postings).  A
+    restated order line touches the months of all its versions, since a
+    restatement can move a line to another month.  Only month keys reach
+    the driver: at most one per calendar month.
+    """
+    after = F.lit(cutoff).cast("timestamp_ntz")
+    sales = m.raw("sales_order_line").select("order_id", "order_date", "extracted_at")
+    new_ids = sales.filter(F.col("extracted_at") > after).select("order_id").distinct()
+    parts = [
+        sales.join(new_ids, "order_id", "left_semi").select(month_key_of("order_date").alias("mk"), F.lit(False).alias("cash")),
+        m.raw("production_report").filter(F.col("reported_at") > after).select(F.col("month_key").alias("mk"), F.lit(False).alias("cash")),
+        m.raw("inventory_report").filter(F.col("reported_at") > after).select(F.col("month_key").alias("mk"), F.lit(False).alias("cash")),
+        m.raw("cash_posting").filter(F.col("posted_at") > after).select(month_key_of("transaction_date").alias("mk"), F.lit(True).alias("cash")),
+    ]
+    span = m.calendar.select(F.col("date_key").alias("mk"))
+    rows = reduce(lambda a, b: a.unionByName(b), parts).distinct().join(F.broadcast(span), "mk").collect()
+    return sorted({r["mk"] for r in rows}), sorted({r["mk"] for r in rows if r["cash"]})
+
+
+def incremental_kpi_refresh(spark: SparkSession, data_dir: str, mart_dir: str) -> DataFrame:
+    """Bring the stored monthly mart up to date, recomputing and rewriting only touched months.
+
+    Reads the previous cut-off and finds the months touched by rows stamped
+    after it.  Sums are recomputed for those months only: order lines are
+    limited to those with a version in a touched month before their
+    versions are merged, and the other facts are filtered on their month.
+    Closing cash of every later month moves by the cumulative change in
+    touched months' net cash flow.  Months whose values differ from the
+    stored mart are overwritten (dynamic partition overwrite); the others
+    are not written.  The new cut-off is stored last, so a run stopped
+    midway is simply repeated.  The result equals a full rebuild, as long
+    as the dimension tables are unchanged since the stored run.
     """
-    full = Model(spark, data_dir)
-    new = kpis.mart_monthly_kpi(full)
-    stored = spark.read.parquet(os.path.join(mart_dir, "data"))
-    cols = [c for c in new.columns if c != "date_key"]
-    cmp = new.join(stored.select("date_key", *[F.col(c).alias(f"_old_{c}") for c in cols]), "date_key", "left")
+    base = Model(spark, data_dir)
+    cutoff = json.loads(_read_text(os.path.join(mart_dir, "_cutoff.json")))["cutoff"]
+    months, cash_months = touched_months(base, cutoff)
+    stored = materialize(spark.read.parquet(os.path.join(mart_dir, "data")).select(*kpis.MART_MONTHLY_COLUMNS))
+
+    part = Model(spark, data_dir)
+    raw_sales = part.raw("sales_order_line").drop("order_note")
+    ids = raw_sales.filter(month_key_of("order_date").isin(months)).select("order_id").distinct()
+    part.current_sales_core = latest_by_key(raw_sales.join(ids, "order_id", "left_semi"), ["order_id"], "extracted_at")
+    part.current_production = latest_by_key(
+        part.raw("production_report").filter(F.col("month_key").isin(months)), ["month_key", "product_key"], "reported_at"
+    )
+    part.current_inventory = latest_by_key(
+        part.raw("inventory_report").filter(F.col("month_key").isin(months)), ["month_key", "product_key"], "reported_at"
+    )
+    part.distinct_postings = latest_by_key(
+        part.raw("cash_posting").drop("memo").filter(month_key_of("transaction_date").isin(months)), ["cashflow_id"], "posted_at"
+    )
+    fresh = kpis.mart_monthly_from_sums(kpis.monthly_sums(part).filter(F.col("date_key").isin(months))).drop("closing_cash")
+
+    cols = [c for c in kpis.MART_MONTHLY_COLUMNS if c != "date_key"]
+    old = stored.select("date_key", *[F.col(c).alias(f"_old_{c}") for c in cols])
+    x = old.join(fresh, "date_key", "left")
+    delta = F.when(F.col("date_key").isin(cash_months), F.col("net_cashflow") - F.col("_old_net_cashflow")).otherwise(F.lit(0))
+    # One row per calendar month, so the running window is the span length.
+    w = Window.orderBy("date_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = x.withColumn("_shift", F.sum(delta.cast(MONEY)).over(w))
+    new_vals = {
+        c: (F.col("_old_closing_cash") + F.col("_shift")).cast(MONEY) if c == "closing_cash"
+        else F.when(F.col("date_key").isin(months), F.col(c)).otherwise(F.col(f"_old_{c}"))
+        for c in cols
+    }
+    x = x.select("date_key", *[v.alias(c) for c, v in new_vals.items()], *[f"_old_{c}" for c in cols])
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in cols])
     # Materialized before the stored mart is overwritten, since both read it.
-    cmp = materialize(cmp.withColumn("rewritten", F.when(same, F.lit(0)).otherwise(F.lit(1)).cast("int")))
-    result = cmp.select("date_key", *INCREMENTAL_COLUMNS, "rewritten")
-    fresh = cmp.filter(F.col("rewritten") == 1).select(*new.columns)
-    if not fresh.isEmpty():
+    x = materialize(x.withColumn("rewritten", F.when(same, F.lit(0)).otherwise(F.lit(1)).cast("int")))
+    changed = x.filter(F.col("rewritten") == 1).select(*kpis.MART_MONTHLY_COLUMNS)
+    if not changed.isEmpty():
         (
-            fresh.write.mode("overwrite")
+            changed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date_key")
             .parquet(os.path.join(mart_dir, "data"))
         )
-    stamps = [
-        full.raw("sales_order_line").agg(F.max("extracted_at")),
-        full.raw("production_report").agg(F.max("reported_at")),
-        full.raw("inventory_report").agg(F.max("reported_at")),
-        full.raw("cash_posting").agg(F.max("posted_at")),
-    ]
-    latest = max(str(s.first()[0]) for s in stamps)
-    _write_text(os.path.join(mart_dir, "_cutoff.json"), json.dumps({"cutoff": latest}))
-    return result
+    stamps = base.raw("sales_order_line").agg(F.max("extracted_at").alias("t")).unionByName(
+        base.raw("production_report").agg(F.max("reported_at").alias("t"))
+    ).unionByName(base.raw("inventory_report").agg(F.max("reported_at").alias("t"))).unionByName(
+        base.raw("cash_posting").agg(F.max("posted_at").alias("t"))
+    )
+    latest = stamps.agg(F.max("t")).first()[0]
+    _write_text(os.path.join(mart_dir, "_cutoff.json"), json.dumps({"cutoff": str(max(latest, _as_ts(cutoff)))}))
+    return x.select("date_key", *INCREMENTAL_COLUMNS, "rewritten")
+
+
+def _as_ts(text: str):
+    import datetime
+
+    return datetime.datetime.fromisoformat(text)
