@@ -255,15 +255,11 @@ def run_checks(m: Model) -> DataFrame:
         ("rule_violations", "rule_violations", None),
         ("inventory_balance_breaks", "inventory_balance_breaks", None),
     ]
-    rows = [
-        one.select(
-            F.lit(name).alias("check_name"),
-            F.col(a).cast(MONEY).alias("actual_value"),
-            (F.col(e) if e else F.lit(0)).cast(MONEY).alias("expected_value"),
-        )
-        for name, a, e in specs
-    ]
-    x = _union(rows)
+    # One reshaping expression over the one-row frame: the combined plan is analysed once.
+    pairs = ", ".join(
+        f"'{name}', CAST(`{a}` AS DECIMAL(18,2)), CAST({f'`{e}`' if e else '0'} AS DECIMAL(18,2))" for name, a, e in specs
+    )
+    x = one.selectExpr(f"stack({len(specs)}, {pairs}) AS (check_name, actual_value, expected_value)")
     return x.withColumn("status", check_status("actual_value", "expected_value"))
 
 
