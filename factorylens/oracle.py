@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from factorylens.plans import cash, kpis, measures, model, planning, quality, reports
+from factorylens.plans import cash, kpis, measures, model, planning, quality, reports, scenarios
 
 # Key columns of each query's result (rows are matched on them; empty for one-row results).
 RESULT_KEYS = {
@@ -59,6 +59,10 @@ RESULT_KEYS = {
     "product_channel_cards": (),
     "supply_cash_cards": (),
     "filtered_model_counts": ('fact_name',),
+    "disaggregate_sales_controls": ('order_id',),
+    "headline_kpis": (),
+    "findings_summary": (),
+    "scenario_baseline": ('product_family',),
 }
 
 
@@ -118,4 +122,8 @@ def reference_sql() -> dict[str, str]:
         "product_channel_cards": measures.PRODUCT_CHANNEL_CARDS_SQL,
         "supply_cash_cards": measures.SUPPLY_CASH_CARDS_SQL,
         "filtered_model_counts": measures.FILTERED_MODEL_COUNTS_SQL,
+        "disaggregate_sales_controls": planning.DISAGGREGATE_SALES_CONTROLS_SQL,
+        "headline_kpis": reports.HEADLINE_KPIS_SQL,
+        "findings_summary": reports.FINDINGS_SUMMARY_SQL,
+        "scenario_baseline": scenarios.SCENARIO_BASELINE_SQL,
     }

@@ -15,7 +15,7 @@ from factorylens.functions.periods import add_months_to_key, month_index_of_key,
 from factorylens.operators.allocation import allocate_largest_remainder, allocate_oldest_first
 from factorylens.operators.stock import rollforward_lost_sales
 from factorylens.plans.model import INVENTORY_FACT_SQL, SALES_FACT_SQL, Model
-from factorylens.session import scratch_path
+from factorylens.session import materialize, scratch_path
 
 
 def _span_months(m: Model) -> F.Column:
@@ -92,9 +92,12 @@ def allocate_plant_capacity(m: Model) -> DataFrame:
 
 def disaggregate_sales_controls(m: Model) -> DataFrame:
     """Spread quarter-family sales controls to months, then to order lines, exactly in cents."""
-    lines = m.sales.join(m.products.select("product_key", "product_family"), "product_key").select(
-        "order_id", "quarter_seq", "product_family", F.col("order_date_key").alias("date_key"),
-        (F.col("net_sales") * 100).cast("bigint").alias("_cents"),
+    # Lines feed both the monthly weights and the split to lines, so they are built once.
+    lines = materialize(
+        m.sales.join(m.products.select("product_key", "product_family"), "product_key").select(
+            "order_id", "quarter_seq", "product_family", F.col("order_date_key").alias("date_key"),
+            (F.col("net_sales") * 100).cast("bigint").alias("_cents"),
+        )
     )
     monthly = lines.groupBy("quarter_seq", "product_family", "date_key").agg(F.sum("_cents").alias("_month_cents"))
     ctl = m.raw("sales_control").select(
@@ -392,3 +395,30 @@ SELECT plant_code, date_key, product_key,
        CAST(sign(t) * (fl + CASE WHEN rk <= spare THEN 1 ELSE 0 END) AS BIGINT) AS allocated_units
 FROM r
 """
+
+DISAGGREGATE_SALES_CONTROLS_SQL = f"""
+WITH s AS ({SALES_FACT_SQL}),
+l AS (SELECT s.order_id, s.quarter_seq, p.product_family, s.order_date_key AS date_key,
+             CAST(s.net_sales * 100 AS HUGEINT) AS c
+      FROM s JOIN dim_product p ON s.product_key = p.product_key),
+mo AS (SELECT quarter_seq, product_family, date_key, sum(c) AS w FROM l GROUP BY 1, 2, 3),
+x AS (SELECT k.quarter_seq, k.product_family, mo.date_key, CAST(k.amount * 100 AS HUGEINT) AS t, mo.w
+      FROM sales_control k JOIN mo ON k.quarter_seq = mo.quarter_seq AND k.product_family = mo.product_family),
+y AS (SELECT *, abs(t) * w // sum(w) OVER (PARTITION BY quarter_seq, product_family) AS fl,
+             abs(t) * w % sum(w) OVER (PARTITION BY quarter_seq, product_family) AS rem FROM x),
+r AS (SELECT *, abs(t) - sum(fl) OVER (PARTITION BY quarter_seq, product_family) AS spare,
+             row_number() OVER (PARTITION BY quarter_seq, product_family ORDER BY rem DESC, date_key) AS rk FROM y),
+mp AS (SELECT quarter_seq, product_family, date_key,
+              sign(t) * (fl + CASE WHEN rk <= spare THEN 1 ELSE 0 END) AS part FROM r),
+lx AS (SELECT l.*, mp.part FROM l JOIN mp ON l.quarter_seq = mp.quarter_seq AND l.product_family = mp.product_family
+                                       AND l.date_key = mp.date_key),
+ly AS (SELECT *, abs(part) * c // sum(c) OVER (PARTITION BY quarter_seq, product_family, date_key) AS fl,
+              abs(part) * c % sum(c) OVER (PARTITION BY quarter_seq, product_family, date_key) AS rem FROM lx),
+lr AS (SELECT *, abs(part) - sum(fl) OVER (PARTITION BY quarter_seq, product_family, date_key) AS spare,
+              row_number() OVER (PARTITION BY quarter_seq, product_family, date_key ORDER BY rem DESC, order_id) AS rk
+       FROM ly)
+SELECT order_id, quarter_seq, product_family,
+       CAST(CAST(CASE WHEN part < 0 THEN -1 ELSE 1 END * (fl + CASE WHEN rk <= spare THEN 1 ELSE 0 END) AS DECIMAL(20,0))
+            * 0.01 AS DECIMAL(18,2)) AS allocated_sales
+FROM lr
+"""

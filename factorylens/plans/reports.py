@@ -9,7 +9,14 @@ from factorylens.functions.labels import pressure_class, stock_action
 from factorylens.functions.numeric import MONEY, ratio, ratio_or_zero, sum_long, sum_money, zero_money
 from factorylens.functions.periods import month_keys_of_quarter
 from factorylens.operators.ranking import dense_rank_desc
-from factorylens.plans.kpis import mart_monthly_kpi, mart_quarterly_kpi, quarterly_cash_flows
+from factorylens.plans.kpis import (
+    MART_MONTHLY_KPI_SQL,
+    MART_QUARTERLY_KPI_SQL,
+    QUARTERLY_CASH_STATEMENT_SQL,
+    mart_monthly_kpi,
+    mart_quarterly_kpi,
+    quarterly_cash_flows,
+)
 from factorylens.plans.model import (
     INVENTORY_FACT_SQL,
     PRODUCTION_FACT_SQL,
@@ -472,3 +479,41 @@ FROM b CROSS JOIN t
 LEFT JOIN dim_channel ch ON b.dimension = 'channel' AND b.member_key = ch.channel_key
 LEFT JOIN dim_region rg ON b.dimension = 'region' AND b.member_key = rg.region_key
 """
+
+HEADLINE_KPIS_SQL = f"""
+WITH s AS ({SALES_FACT_SQL}), mm AS ({MART_MONTHLY_KPI_SQL}), q AS ({QUARTERLY_CASH_STATEMENT_SQL})
+SELECT (SELECT CAST(sum(net_sales) AS DECIMAL(18,2)) FROM s) AS net_sales,
+       (SELECT CAST(sum(gross_profit) AS DOUBLE) / nullif(CAST(sum(net_sales) AS DOUBLE), 0) FROM s) AS gross_margin,
+       (SELECT CAST(sum(shipped_qty) AS DOUBLE) / nullif(CAST(sum(ordered_qty) AS DOUBLE), 0) FROM s) AS fill_rate,
+       (SELECT CAST(sum(on_time_flag) AS DOUBLE) / nullif(CAST(count(*) AS DOUBLE), 0) FROM s) AS on_time_rate,
+       (SELECT avg(capacity_utilization) FROM mm WHERE quarter_seq = 20) AS focus_utilization,
+       (SELECT min(closing_cash) FROM q) AS lowest_closing_cash,
+       (SELECT closing_cash FROM q WHERE quarter_seq = 20) AS final_closing_cash
+"""
+
+FINDINGS_SUMMARY_SQL = f"""
+WITH s AS (SELECT s.*, p.product_family FROM ({SALES_FACT_SQL}) s LEFT JOIN dim_product p ON s.product_key = p.product_key),
+t AS (SELECT sum(net_sales) AS total FROM s),
+tc AS (SELECT channel_key, sum(net_sales) AS net FROM s GROUP BY 1 ORDER BY net DESC, channel_key LIMIT 1),
+tr AS (SELECT region_key, sum(net_sales) AS net FROM s GROUP BY 1 ORDER BY net DESC, region_key LIMIT 1),
+mq AS ({MART_QUARTERLY_KPI_SQL}), q AS ({QUARTERLY_CASH_STATEMENT_SQL}),
+low AS (SELECT closing_cash, quarter_seq FROM q ORDER BY closing_cash, quarter_seq LIMIT 1)
+SELECT CAST((SELECT total FROM t) AS DECIMAL(18,2)) AS total_sales,
+       (SELECT CAST(sum(gross_profit) AS DOUBLE) / nullif(CAST(sum(net_sales) AS DOUBLE), 0) FROM s) AS gross_margin,
+       (SELECT CAST(sum(shipped_qty) AS DOUBLE) / nullif(CAST(sum(ordered_qty) AS DOUBLE), 0) FROM s) AS fill_rate,
+       (SELECT CAST(sum(on_time_flag) AS DOUBLE) / nullif(CAST(count(*) AS DOUBLE), 0) FROM s) AS on_time_rate,
+       (SELECT c.channel_name FROM tc JOIN dim_channel c ON tc.channel_key = c.channel_key) AS top_channel,
+       (SELECT CAST(net AS DOUBLE) / CAST((SELECT total FROM t) AS DOUBLE) FROM tc) AS top_channel_share,
+       (SELECT r.region_name FROM tr JOIN dim_region r ON tr.region_key = r.region_key) AS top_region,
+       (SELECT CAST(net AS DOUBLE) / CAST((SELECT total FROM t) AS DOUBLE) FROM tr) AS top_region_share,
+       (SELECT CAST(sum(net_sales) AS DOUBLE) FROM s WHERE product_family = 'H')
+         / nullif(CAST((SELECT total FROM t) AS DOUBLE), 0) AS family_share,
+       (SELECT CAST(sum(shipped_qty) AS DOUBLE) / nullif(CAST(sum(ordered_qty) AS DOUBLE), 0) FROM s WHERE quarter_seq = 19)
+         AS fill_rate_q19,
+       (SELECT CAST(sum(shipped_qty) AS DOUBLE) / nullif(CAST(sum(ordered_qty) AS DOUBLE), 0) FROM s WHERE quarter_seq = 20)
+         AS fill_rate_q20,
+       (SELECT capacity_utilization FROM mq WHERE quarter_seq = 19) AS utilization_q19,
+       (SELECT capacity_utilization FROM mq WHERE quarter_seq = 20) AS utilization_q20,
+       (SELECT closing_cash FROM low) AS lowest_cash, (SELECT quarter_seq FROM low) AS lowest_cash_quarter,
+       (SELECT sales_qoq_growth FROM mq WHERE quarter_seq = 20) AS latest_growth
+"""

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorylens.functions.numeric import MONEY, ratio_half_up, sum_long, sum_money
-from factorylens.plans.kpis import quarterly_cash_flows
-from factorylens.plans.model import Model
+from factorylens.plans.kpis import QUARTERLY_CASH_STATEMENT_SQL, quarterly_cash_flows
+from factorylens.plans.model import PRODUCTION_FACT_SQL, SALES_FACT_SQL, Model, sql_half_up
 from factorylens.operators.scalars import with_totals
 
 # Preset scenarios: (name, volume growth g, price change p, unit-cost change c).
@@ -132,3 +132,31 @@ def project_baseline(
         verdict(F.col("closing_cash") >= F.lit(float(cash_floor)), "above_floor", "below_floor").alias("cash_verdict"),
         verdict(F.col("headroom") >= 0, "safe", "warning").alias("headroom_verdict"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables as views.
+
+SCENARIO_BASELINE_SQL = f"""
+WITH s AS (SELECT s.*, p.product_family FROM ({SALES_FACT_SQL}) s JOIN dim_product p ON s.product_key = p.product_key
+           WHERE s.quarter_seq = 20),
+pr AS (SELECT x.*, p.product_family FROM ({PRODUCTION_FACT_SQL}) x JOIN dim_product p ON x.product_key = p.product_key
+       WHERE x.quarter_seq = 20),
+fam AS (SELECT DISTINCT product_family FROM dim_product),
+sf AS (SELECT product_family, sum(net_sales) AS net, sum(ordered_qty) AS ord, sum(gross_profit) AS profit FROM s GROUP BY 1),
+pf AS (SELECT product_family, sum(capacity_allocated_units) AS cap FROM pr GROUP BY 1),
+rows AS (
+  SELECT fam.product_family, net, ord, profit, cap, false AS company
+  FROM fam LEFT JOIN sf ON fam.product_family = sf.product_family LEFT JOIN pf ON fam.product_family = pf.product_family
+  UNION ALL
+  SELECT NULL, (SELECT sum(net_sales) FROM s), (SELECT sum(ordered_qty) FROM s), (SELECT sum(gross_profit) FROM s),
+         (SELECT sum(capacity_allocated_units) FROM pr), true
+),
+q AS ({QUARTERLY_CASH_STATEMENT_SQL})
+SELECT product_family, CAST(coalesce(net, 0) AS DECIMAL(18,2)) AS net_sales, CAST(coalesce(ord, 0) AS BIGINT) AS ordered_qty,
+       coalesce(CAST({sql_half_up("CAST(profit * 100 AS HUGEINT)", "CAST(net * 100 AS HUGEINT)", 4)} AS DOUBLE), 0) AS gross_margin,
+       CAST(coalesce(profit, 0) AS DECIMAL(18,2)) AS gross_profit,
+       CAST(coalesce(ord, 0) AS DOUBLE) / 3 AS monthly_demand, CAST(coalesce(cap, 0) AS DOUBLE) / 3 AS monthly_capacity,
+       CASE WHEN company THEN (SELECT closing_cash FROM q WHERE quarter_seq = 20) END AS closing_cash,
+       CAST(CASE WHEN company THEN (SELECT closing_cash FROM q WHERE quarter_seq = 20) - 300000 END AS DECIMAL(18,2)) AS headroom
+FROM rows
+"""
