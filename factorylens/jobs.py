@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from factorylens.plans import cash, cashplan, kpis, lines, measures, planning, publish, quality, reports, scenarios
+from factorylens.plans import model
 from factorylens.plans.model import Model
 from factorylens.session import materialize, scratch_path
 from factorylens.sources import extracts, files
@@ -408,3 +409,11 @@ def check_inventory_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock rows breaking the stock identity."""
     return quality.check_inventory_balance(_model(spark, data_dir))
 
+
+
+# Reference SQL (DuckDB) over the raw tables as views: the cash fact as its CSV export reads back.
+WRITE_TABLE_CSV_SQL = f"""
+SELECT cashflow_id, CAST(date_key AS VARCHAR) AS date_key, flow_direction, flow_category_label,
+       CAST(amount AS VARCHAR) AS amount
+FROM ({model.CASH_FACT_SQL})
+"""

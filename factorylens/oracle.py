@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from factorylens.plans import cash, kpis, measures, model, planning, quality, reports, scenarios
+from factorylens import jobs
+from factorylens.plans import cash, kpis, measures, model, planning, publish, quality, reports, scenarios
+from factorylens.sources import extracts
 
 # Key columns of each query's result (rows are matched on them; empty for one-row results).
 RESULT_KEYS = {
@@ -63,6 +65,12 @@ RESULT_KEYS = {
     "headline_kpis": (),
     "findings_summary": (),
     "scenario_baseline": ('product_family',),
+    "load_typed_extracts": ('table_name',),
+    "kpi_mart_refresh": ('mart_name',),
+    "write_json_report": ('check_name',),
+    "quality_gate_run": (),
+    "list_orphan_rows": ('fact_name', 'row_key'),
+    "write_table_csv": ('cashflow_id',),
 }
 
 
@@ -126,4 +134,10 @@ def reference_sql() -> dict[str, str]:
         "headline_kpis": reports.HEADLINE_KPIS_SQL,
         "findings_summary": reports.FINDINGS_SUMMARY_SQL,
         "scenario_baseline": scenarios.SCENARIO_BASELINE_SQL,
+        "load_typed_extracts": extracts.LOAD_TYPED_EXTRACTS_SQL,
+        "kpi_mart_refresh": publish.KPI_MART_REFRESH_SQL,
+        "write_json_report": publish.WRITE_JSON_REPORT_SQL,
+        "quality_gate_run": publish.QUALITY_GATE_RUN_SQL,
+        "list_orphan_rows": quality.LIST_ORPHAN_ROWS_SQL,
+        "write_table_csv": jobs.WRITE_TABLE_CSV_SQL,
     }

@@ -345,3 +345,24 @@ def _as_ts(text: str):
     import datetime
 
     return datetime.datetime.fromisoformat(text)
+
+
+# Reference SQL (DuckDB) over the raw tables as views.
+
+KPI_MART_REFRESH_SQL = f"""
+SELECT 'mart_monthly_kpi' AS mart_name, (SELECT count(*) FROM ({kpis.MART_MONTHLY_KPI_SQL})) AS row_count, 15 AS column_count
+UNION ALL
+SELECT 'mart_quarterly_kpi', (SELECT count(*) FROM ({kpis.MART_QUARTERLY_KPI_SQL})), 18
+"""
+
+WRITE_JSON_REPORT_SQL = f"""
+SELECT check_name, status, actual_value, expected_value FROM ({quality.RUN_CHECKS_SQL})
+"""
+
+QUALITY_GATE_RUN_SQL = f"""
+WITH c AS ({quality.RUN_CHECKS_SQL})
+SELECT 202101 AS first_month_key, 202512 AS last_month_key, 60 AS month_count, 20 AS quarter_count,
+       CAST(count(*) AS INTEGER) AS checks_total, CAST(count(*) FILTER (WHERE status = 'FAIL') AS INTEGER) AS checks_failed,
+       CASE WHEN count(*) FILTER (WHERE status = 'FAIL') = 0 THEN 'PASS' ELSE 'FAIL' END AS overall_status
+FROM c
+"""

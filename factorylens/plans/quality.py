@@ -408,3 +408,15 @@ SELECT check_name, CAST(a AS DECIMAL(18,2)) AS actual_value, CAST(e AS DECIMAL(1
        CASE WHEN coalesce(abs(a - e) < 0.01, false) THEN 'PASS' ELSE 'FAIL' END AS status
 FROM v
 """
+
+LIST_ORPHAN_ROWS_SQL = f"""
+WITH s AS ({CURRENT_SALES_LINES_SQL}), p AS ({CURRENT_PRODUCTION_SQL}), i AS ({CURRENT_INVENTORY_SQL}),
+c AS (SELECT DISTINCT ON (cashflow_id) * FROM cash_posting)
+SELECT 'sales' AS fact_name, order_id AS row_key FROM s
+WHERE product_key IS NULL OR product_key NOT IN (SELECT product_key FROM dim_product)
+   OR channel_key IS NULL OR channel_key NOT IN (SELECT channel_key FROM dim_channel)
+   OR region_key IS NULL OR region_key NOT IN (SELECT region_key FROM dim_region)
+UNION ALL SELECT 'production', printf('%d/%d', month_key, product_key) FROM p WHERE product_key NOT IN (SELECT product_key FROM dim_product)
+UNION ALL SELECT 'inventory', printf('%d/%d', month_key, product_key) FROM i WHERE product_key NOT IN (SELECT product_key FROM dim_product)
+UNION ALL SELECT 'cash', cashflow_id FROM c WHERE flow_category NOT IN (SELECT flow_category FROM cash_category)
+"""

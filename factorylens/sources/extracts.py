@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from factorylens.schemas import RAW_TABLES, raw_schema
+from factorylens.schemas import RAW_SCHEMAS, RAW_TABLES, raw_schema
 
 
 class SchemaMismatchError(ValueError):
@@ -147,3 +147,10 @@ def stage_extracts(spark: SparkSession, data_dir: str, staging_dir: str, tables=
     for r in rows[1:]:
         result = result.unionByName(r)
     return result
+
+
+# Reference SQL (DuckDB) over the raw tables as views: what staging reports for each table.
+LOAD_TYPED_EXTRACTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, {len(RAW_SCHEMAS[t].split(', '))} AS column_count FROM {t}"
+    for t in RAW_TABLES
+)

@@ -36,7 +36,7 @@ def same_value(a, b, rel=1e-9) -> bool:
 
 def assert_same_rows(spark_rows, duck_rows, columns: list[str], keys: tuple[str, ...]):
     """Rows match as sets, paired by their key columns."""
-    idx = [columns.index(k) for k in keys]
+    idx = [columns.index(k) for k in keys] if keys else list(range(len(columns)))
     a = sorted([tuple(r) for r in spark_rows], key=lambda r: _key([r[i] for i in idx]))
     b = sorted([tuple(r) for r in duck_rows], key=lambda r: _key([r[i] for i in idx]))
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
