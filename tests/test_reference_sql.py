@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 
 
 
-DATA_SETS = ["sf0.001"] + (["odd"] if os.path.isdir(os.path.join(os.environ.get("TEST_DATA_DIR", ""), "odd")) else [])
+DATA_SETS = ["sf0.001"] + (["odd"] if os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")) else [])
 
 
 @pytest.fixture(scope="module", params=DATA_SETS)
