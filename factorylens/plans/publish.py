@@ -91,23 +91,20 @@ def upsert_current(
     return spark.read.parquet(path)
 
 
-def build_fact_tables(m: Model, base: str) -> dict[str, str]:
-    """Write the four facts (partitioned by month) and the sales quarantine; return their paths."""
-    return {
-        "fact_sales_order": write_version(m.sales, base, "fact_sales_order", ["order_date_key"]),
-        "sales_quarantine": write_version(m.sales_quarantine, base, "sales_quarantine"),
-        "fact_production": write_version(m.production, base, "fact_production", ["month_key"]),
-        "fact_inventory": write_version(m.inventory, base, "fact_inventory", ["month_key"]),
-        "fact_cashflow": write_version(m.cash, base, "fact_cashflow", ["date_key"]),
-    }
+# Month column each stored fact is partitioned by.
+FACT_PARTITIONS = {
+    "fact_sales_order": ["order_date_key"],
+    "fact_production": ["month_key"],
+    "fact_inventory": ["month_key"],
+    "fact_cashflow": ["date_key"],
+}
 
 
 def stored_fact(m: Model, base: str, name: str, builder) -> DataFrame:
-    """Write one built fact as a stored table and return the stored copy."""
-    parts = {"fact_sales_order": ["order_date_key"], "fact_production": ["month_key"], "fact_inventory": ["month_key"], "fact_cashflow": ["date_key"]}
-    path = write_version(builder(m), base, name, parts.get(name, []))
-    df = m.spark.read.parquet(path)
-    return df.select(*builder(m).columns)
+    """Write one built fact as a stored table (partitioned by month) and return the stored copy."""
+    built = builder(m)
+    path = write_version(built, base, name, FACT_PARTITIONS.get(name, []))
+    return m.spark.read.parquet(path).select(*built.columns)
 
 
 REPORT_VIEWS = {
@@ -194,7 +191,7 @@ _CHECK_SCHEMA = "check_name string, status string, actual_value decimal(18,2), e
 
 def write_json_report(m: Model, path: str) -> DataFrame:
     """Write the quality report as one JSON document and return its checks as read back."""
-    write_json_document(quality_report_document(m), path)
+    write_json_document(quality_report_document(m, materialize(quality.run_checks(m))), path)
     back = m.spark.read.schema(
         f"overall_status string, checks array<struct<{_CHECK_SCHEMA.replace(' string', ':string').replace(' decimal', ':decimal')}>>"
     ).json(path)
