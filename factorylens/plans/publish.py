@@ -59,9 +59,16 @@ def latest_version_path(base: str, name: str) -> str | None:
 
 
 def write_version(df: DataFrame, base: str, name: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as the next version of a stored table and return its path."""
+    """Write ``df`` as the next version of a stored table and return its path.
+
+    A partitioned table is first rebalanced on its partition columns, so
+    each month lands in few files, while adaptive execution still splits a
+    month that holds a large share of the rows.
+    """
     v = _versions(base, name)
     path = os.path.join(base, name, f"v={(v[-1] + 1) if v else 1:06d}")
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
