@@ -2,7 +2,6 @@
 
 from decimal import Decimal
 
-
 from factorylens.plans import cashplan, kpis
 from factorylens.plans.model import Model
 
