@@ -20,11 +20,21 @@ BASE_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "factorylens", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings above."""
-    b = SparkSession.builder.master(master).appName(app).config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+def build_session(
+    master: str | None = "local[*]", shuffle_partitions: int | None = 8, app: str = "factorylens", extra: dict | None = None
+) -> SparkSession:
+    """Create (or reuse) a session with the settings above.
+
+    With ``master=None`` the master comes from the launcher (``spark-submit``
+    on a cluster); with ``shuffle_partitions=None`` the cluster's setting stays.
+    """
+    b = SparkSession.builder.appName(app)
+    if master:
+        b = b.master(master)
+    if shuffle_partitions:
+        b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     conf = dict(BASE_CONF)
-    if master.startswith("local"):
+    if master and master.startswith("local"):
         # In local mode every task runs inside the driver's JVM.
         conf["spark.driver.memory"] = "12g"
     for k, v in {**conf, **(extra or {})}.items():
