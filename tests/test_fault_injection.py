@@ -6,7 +6,6 @@ import tempfile
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from factorylens.plans import cash, quality
 from factorylens.plans.model import Model
