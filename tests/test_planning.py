@@ -83,3 +83,13 @@ def test_base_scenario_worked_example(spark):
     assert (row["sales_verdict"], row["margin_verdict"], row["demand_verdict"], row["cash_verdict"]) == (
         "growth", "improved", "covered", "above_floor",
     )
+
+
+def test_replenishment_paths_agree_on_tables(spark, small_dir):
+    m = Model(spark, small_dir, months=6)
+    grouped = sorted(tuple(r) for r in planning.replenishment_plan(m, method="grouped").collect())
+    monthly = sorted(tuple(r) for r in planning.replenishment_plan(m, method="monthly").collect())
+    assert grouped == monthly
+    assert len(grouped) == m.products.count() * 6
+    for r in grouped:
+        assert 0 <= r[5] <= r[3] and r[7] >= 0
