@@ -27,3 +27,16 @@ def test_report_plan_has_no_python(spark, small_dir, name):
     plan = out.getvalue()
     assert "Scan" in plan
     assert not [n for n in PYTHON_NODES if n in plan]
+
+
+@pytest.mark.parametrize("name", ["sales_mix", "allocate_shipments_fifo", "disaggregate_sales_controls", "product_ranking"])
+def test_results_do_not_depend_on_shuffle_partitions(spark, small_dir, name):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = sorted(tuple(r) for r in getattr(jobs, name)(spark, small_dir).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(tuple(r) for r in getattr(jobs, name)(spark, small_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
