@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC session time, adaptive execution with
 # partition coalescing and skew-join splitting, no web UI.
@@ -47,35 +49,51 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a folder every executor can reach; it is
-    read from the session.  Only when the setting is absent (local runs and
-    tests) a fresh local folder is created and registered.
+    Executors and the driver must all reach this folder, so on a cluster the
+    setting is required.  Only a session whose tasks run inside the driver
+    (``local[...]``) gets a fresh local folder when the setting is absent.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         d = tempfile.mkdtemp(prefix="factorylens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", d)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return spark.sparkContext.getCheckpointDir() or d
+    return d
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the shared checkpoint folder for intermediate tables."""
-    import uuid
+    """A fresh folder below the shared checkpoint folder for a table this run writes."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
 
-    return os.path.join(checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex}")
 
+# Intermediate tables this process has written, for release_scratch.
+_written: list[str] = []
 
-def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and return the read-back frame.
 
-    Used where one intermediate result feeds several branches of a plan
-    (sampling for range partitioning, group totals joined back, ranks), so
-    the upstream work runs once and the lineage is cut there.
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and return the stored table.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    the upstream work runs once, lost executors cost only a re-read, and the
+    lineage is cut there.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    _written.append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Delete the intermediate tables that ``materialize`` wrote in this process.
+
+    Call it when a job has stored or shown its result; frames that still read
+    those tables stop working.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    while _written:
+        path = jvm.org.apache.hadoop.fs.Path(_written.pop())
+        path.getFileSystem(conf).delete(path, True)
 
 
 def filesystem_of(location: str):
