@@ -17,7 +17,7 @@ def normalized(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), SPACES, " ")
 
 
-def group_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.md5) -> DataFrame:
+def group_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.md5, row: str | None = None) -> DataFrame:
     """Mark which row of each group of equal texts stays.
 
     Returns one row per row of ``docs``: ``doc_id``, ``keep_id`` (the smallest
@@ -25,6 +25,7 @@ def group_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.md5) ->
     normalized text.  Null and empty texts are equal; null ids come last, so
     such a row stays only in a group without ids.  Of rows that repeat both id
     and text one stays.  Other columns are ignored; an empty table gives no rows.
+    ``row`` may name a column that numbers the rows; the result then has it as ``row``.
 
     Only hashes are grouped.  Texts move just for hashes that several rows share:
     each is compared with the text of the row that stays, and where a hash turns
@@ -32,7 +33,7 @@ def group_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.md5) ->
     """
     text = normalized(F.col("text"))
     keys = materialize(docs.select(
-        F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), digest(text).alias("hash"),
+        F.col("doc_id").cast("long"), (F.col(row) if row else F.monotonically_increasing_id()).alias("row"), digest(text).alias("hash"),
         F.sha2(text, 256).alias("text_sha256")), "text-hashes")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")).alias("first")
     groups = materialize(keys.groupBy("hash").agg(first, F.count("*").alias("group_size")), "copy-groups")
@@ -48,7 +49,7 @@ def group_copies(docs: DataFrame, digest: Callable[[Column], Column] = F.md5) ->
         texts.join(staying, "hash").filter(F.col("norm") != F.col("keep_norm")).select("hash").distinct(), "clashes")
 
     result = ["doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
-              (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256"]
+              (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256", *["row"] * bool(row)]
     clean = grouped.join(clashing, "hash", "left_anti").select(*result)
     # Rows whose hash stands for several texts: a second, longer hash tells the texts apart.
     apart = keys.join(clashing, "hash", "left_semi")

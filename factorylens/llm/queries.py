@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorylens.llm import copies, mixing, packing, tokenfile
+from factorylens.llm import copies, mixing, neighbours, packing, repeats, secrets, shards, similar, tokenfile, toxicity
 from factorylens.session import scratch_path
 
 
@@ -42,3 +42,37 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = mixing.mix(_documents(spark, data_dir))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents into 40 shards of near-equal bytes, equal texts together."""
+    dealt = shards.shard_by_bytes(_documents(spark, data_dir))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the documents hold secrets, and how many of them look live."""
+    found = secrets.scan(_documents(spark, data_dir))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans",
+                        "n_owned", "n_shared")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their five-word shingles."""
+    return similar.similar_groups(_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic."""
+    return toxicity.score(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that stand earlier in the corpus."""
+    return repeats.remove_repeats(_documents(spark, data_dir)).drop("kept")
