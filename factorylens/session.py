@@ -68,7 +68,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 # Intermediate tables this process has written, for release_scratch.
-_written: list[str] = []
+_written: dict[str, DataFrame] = {}
 
 
 def materialize(df: DataFrame, name: str = "step") -> DataFrame:
@@ -80,20 +80,21 @@ def materialize(df: DataFrame, name: str = "step") -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    _written.append(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[path] = df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written[path]
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Delete the intermediate tables that ``materialize`` wrote in this process.
+def release_scratch(spark: SparkSession, *tables: DataFrame) -> None:
+    """Delete ``tables``, or else all intermediate tables, that ``materialize`` wrote in this process.
 
-    Call it when a job has stored or shown its result; frames that still read
-    those tables stop working.
+    Call it when nothing reads them any more: a job has stored or shown its
+    result, or a later step no longer needs the tables of an earlier one.
     """
     jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
-    while _written:
-        path = jvm.org.apache.hadoop.fs.Path(_written.pop())
+    for name in [p for p, df in _written.items() if not tables or any(df is t for t in tables)]:
+        path = jvm.org.apache.hadoop.fs.Path(name)
         path.getFileSystem(conf).delete(path, True)
+        del _written[name]
 
 
 def filesystem_of(location: str):
