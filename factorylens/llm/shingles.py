@@ -32,6 +32,20 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[at[keep]], starts
 
 
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each ``length`` words in a row, whatever text they belong to."""
+    run = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    for k in range(length):
+        run = run * _FACTOR + words[k:k + len(run)]
+    return mixed(run)
+
+
+def shingle_runs(texts: pa.Array, length: int = 5) -> Iterator[np.ndarray]:
+    """All shingles of a text column in reading order, with some across the border of two texts."""
+    for _, part in text_slices(texts):
+        yield _runs(word_hashes(part)[0], length)
+
+
 def shingle_sets(texts: pa.Array, length: int = 5) -> Iterator[np.ndarray]:
     """Each text's distinct shingles in ascending order.
 
@@ -39,15 +53,12 @@ def shingle_sets(texts: pa.Array, length: int = 5) -> Iterator[np.ndarray]:
     """
     for _, part in text_slices(texts):
         words, starts = word_hashes(part)
-        run = np.zeros(max(0, len(words) - length + 1), np.uint64)
-        for k in range(length):
-            run = run * _FACTOR + words[k:k + len(run)]
-        run = mixed(run)
+        run = _runs(words, length)
         for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
             if b - a >= length:
                 yield np.unique(run[a:b - length + 1])
             else:
-                whole = np.uint64(b - a)
+                whole = np.full(int(b > a), b - a, np.uint64)
                 for w in words[a:b]:
                     whole = (whole * _FACTOR) ^ w
-                yield mixed(np.array([whole] * (b > a), np.uint64))
+                yield mixed(whole)

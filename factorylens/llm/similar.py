@@ -22,14 +22,14 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorylens.llm.components import connected
-from factorylens.llm.shingles import shingle_sets
-from factorylens.session import materialize
+from factorylens.llm.shingles import shingle_runs, shingle_sets
+from factorylens.session import materialize, release_scratch
 
-GROUPS = 32
+GROUPS = 256
 # Counters of the histogram, and how they are cut for summing.
 _COUNTERS, _BLOCK = 1 << 20, 1 << 12
 # Documents of one block that a tree task holds.
@@ -38,7 +38,7 @@ _NODE = 16
 
 
 def shingle_frequencies(docs: DataFrame) -> np.ndarray:
-    """How many documents hold a shingle, by the first 20 bits of its hash.
+    """How often shingles occur, by the first 20 bits of their hash.
 
     Tasks add up what their documents hold; the sums are joined in two steps, so
     no task meets the counters of all partitions.
@@ -47,8 +47,8 @@ def shingle_frequencies(docs: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_COUNTERS, np.int64)
         for batch in batches:
-            for held in shingle_sets(batch.column(0)):
-                np.add.at(counts, (held >> np.uint64(44)).astype(np.int64), 1)
+            for found in shingle_runs(batch.column(0)):
+                counts += np.bincount((found >> np.uint64(44)).astype(np.int64), minlength=_COUNTERS)
         blocks = counts.reshape(-1, _BLOCK)
         filled = np.flatnonzero(blocks.any(axis=1)).tolist()
         part = TaskContext.get().partitionId() // 64
@@ -86,8 +86,8 @@ class CountTree:
         for depth in range(len(self.levels) - 1, -1, -1):
             upper, least = self.levels[depth]
             keep = []
-            for s in range(0, len(query), 1 << 16):
-                q, m = query[s:s + (1 << 16)], node[s:s + (1 << 16)]
+            for s in range(0, len(query), 1 << 13):
+                q, m = query[s:s + (1 << 13)], node[s:s + (1 << 13)]
                 shared = np.minimum(points[q], upper[m]).sum(axis=1)
                 keep.append((100 + percent) * shared >= percent * (sizes[q] + least[m]))
             keep = np.concatenate(keep) if keep else np.zeros(0, bool)
@@ -100,45 +100,66 @@ class CountTree:
         return query, self.order[node]
 
 
-def _sets(docs: DataFrame, frequencies: np.ndarray | None, percent: int) -> DataFrame:
-    """Size and hash of each document's set; with frequencies, also its rarest shingles and its point."""
-    known = None if frequencies is None else docs.sparkSession.sparkContext.broadcast(frequencies.astype(np.uint32))
-    names = ["doc_id", "n", "digest", "shingles", "counts"]
+def _sets(docs: DataFrame, frequencies: np.ndarray | None, percent: int, only: np.ndarray | None = None) -> DataFrame:
+    """Size and shingles of each document's set, and ``node``, a hash of the set.
+
+    With frequencies, only the rarest shingles, and the point of group counts.
+    ``only`` marks the hashed ids of the documents to read.
+    """
+    context = docs.sparkSession.sparkContext
+    known = None if frequencies is None else context.broadcast(frequencies.astype(np.uint32))
+    wanted = None if only is None else context.broadcast(only)
+    names = ["doc_id", "n", "node", "shingles", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if wanted is not None:
+                batch = batch.filter(pa.array(wanted.value[batch.column(2).to_numpy()]))
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                n, digests, held, counts = [], [], [], []
+                n, nodes, held, counts = [], [], [], []
                 for found in shingle_sets(part.column(1)):
                     n.append(len(found))
-                    digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-                    counts.append(np.bincount((found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
-                                  .astype("<u4").tobytes())
-                    if known is not None and len(found):
+                    nodes.append(xxhash.xxh3_64_intdigest(found.tobytes()))
+                    if known is not None:
+                        point = np.bincount((found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+                        counts.append(point.astype("u1" if point.max() < 1 << 8 else "<u4").tobytes())
                         rare = np.lexsort((found, known.value[(found >> np.uint64(44)).astype(np.int64)]))
                         found = found[rare[: len(found) + percent * -len(found) // 100 + 1]]
                     held.append(found.view(np.int64))
                 offsets = np.concatenate(([0], np.cumsum([len(h) for h in held]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(n, pa.int64()), pa.array(digests, pa.binary()),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(held))), pa.array(counts, pa.binary())], names)
+                    [part.column(0), pa.array(n, pa.int64()), pa.array(np.array(nodes, np.uint64).view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(held))),
+                     pa.array(counts or [None] * len(n), pa.binary())], names)
+
+    kinds = "doc_id long, n long, node long, shingles array<long>, counts binary"
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _mark(F.col("doc_id"))).mapInArrow(run, kinds)
 
-    kinds = "doc_id long, n long, digest binary, shingles array<long>, counts binary"
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, kinds)
+
+def _mark(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id.cast("long")), F.lit(_COUNTERS))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar by ``percent`` or more."""
+    """The pairs (``a``, ``b``) whose sets are similar by ``percent`` or more.
+
+    The sets are made again from the texts.  A bitmap of fixed size tells most
+    texts apart that no pair asks for, so few of them are read as sets and moved.
+    """
     pairs = materialize(pairs, "pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = asked.join(nodes.select("node", "doc_id", "digest"), "node")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted.select("doc_id").distinct(), "doc_id")
-    sets = _sets(texts, None, percent).select("doc_id", "digest", "n", "shingles")
-    sets = materialize(sets.join(wanted, ["doc_id", "digest"]).dropDuplicates(["node"]).select("node", "n", "shingles"), "sets")
+    marks = np.zeros(_COUNTERS, bool)
+    for row in asked.join(nodes.select("node", "doc_id"), "node").select(_mark(F.col("doc_id")).alias("mark")).distinct().toLocalIterator():
+        marks[row.mark] = True
+    sets = _sets(docs, None, percent, marks).select("node", "n", "shingles").join(asked, "node", "left_semi")
+    sets = materialize(sets.dropDuplicates(["node"]), "sets")
     one, other = (sets.toDF(x, f"n_{x}", f"set_{x}") for x in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(one, "a").join(other, "b").filter((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    met = pairs.join(one, "a").join(other, "b").filter((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b")))
+    links = materialize(met.select("a", "b"), "links")
+    release_scratch(docs.sparkSession, sets, pairs)
+    return links
 
 
 def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -154,17 +175,22 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     # One node for each distinct set: copies meet before anything is compared.
     some = lambda c: F.first(c).alias(c)
     nodes = materialize(
-        every.filter("n > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *map(some, ["n", "shingles", "counts"]))
-        .withColumn("node", F.monotonically_increasing_id()), "nodes")
+        every.filter("n > 0 AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *map(some, ["n", "shingles", "counts"])), "nodes")
+    sizes = materialize(every.select("doc_id", "n", "node"), "set-sizes")
+    release_scratch(docs.sparkSession, every)
     meet = Window.partitionBy("shingle")
     shared = materialize(
         nodes.select("node", F.explode("shingles").alias("shingle")).withColumn("members", F.count("*").over(meet))
-        .withColumn("first", F.min("node").over(meet)).filter("members > 1"), "shared-shingles")
+        .filter("members > 1"), "shared-shingles")
 
-    # First each document meets the one it shares most with among the first of each shingle: this links most copies.
-    stars = shared.filter("node != first").groupBy("node", "first").count()
-    best = stars.groupBy("node").agg(F.max(F.struct("count", -F.col("first"))).alias("best"))
-    links = materialize(_verified(best.select(F.col("node").alias("a"), (-F.col("best.col2")).alias("b")), docs, nodes, percent), "links")
+    # First each document meets the most central one around it: edited copies are often similar to the text they
+    # come from but not to each other.  That text shares the most, so this links whole families at once.
+    central = shared.groupBy("node").agg(F.sum("members").alias("central"))
+    around = F.max(F.struct("central", "node")).over(meet)["node"]
+    stars = shared.join(central, "node").withColumn("first", around).filter("node != first").groupBy("node", "first").agg(
+        F.count("*").alias("count"))
+    best = stars.groupBy("node").agg(F.max(F.struct("count", "first")).alias("best"))
+    links = _verified(best.select(F.col("node").alias("a"), F.col("best.first").alias("b")), docs, nodes, percent)
 
     # Then trees find all other pairs that may be similar and are not in one group yet.
     rooted = shared.join(connected(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -180,7 +206,7 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     members = members.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
 
     def search(pdf: pd.DataFrame) -> pd.DataFrame:
-        points = np.stack([np.frombuffer(c, "<u4") for c in pdf["counts"]]).astype(np.int64)
+        points = np.stack([np.frombuffer(c, f"<u{len(c) // GROUPS}") for c in pdf["counts"]]).astype(np.int32)
         n, node, root, side = (pdf[c].to_numpy() for c in ("n", "node", "root", "block"))
         across = pdf["low"].iloc[0] != pdf["high"].iloc[0]
         left = side == pdf["low"].iloc[0]
@@ -195,10 +221,9 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     found = members.groupBy("shingle", "low", "high").applyInPandas(search, "a long, b long").distinct()
     links = links.unionByName(_verified(found, docs, nodes, percent))
 
-    grouped = nodes.select("digest", "node", "doc_id").join(connected(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = nodes.select("node", "doc_id").join(connected(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     grouped = materialize(grouped, "grouped")
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    grouped = materialize(grouped.join(smallest, "root").select("digest", "component_id"), "grouped")
-    known = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return every.select("doc_id", "n", "digest").join(grouped, "digest", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), known.alias("component_id"))
+    grouped = materialize(grouped.join(smallest, "root").select("node", "component_id"), "grouped")
+    known = F.when(F.col("doc_id").isNotNull(), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
+    return sizes.join(grouped, "node", "left").select("doc_id", F.col("n").alias("n_shingles"), known.alias("component_id"))
