@@ -4,15 +4,16 @@
     spark-submit --py-files factorylens.zip factorylens/__main__.py mart_monthly_kpi <extracts folder> --out <result folder>
 
 Under ``spark-submit`` leave ``--master`` out so the launcher's master and
-settings apply.
+settings apply.  A run whose checks fail stores its report and exits non-zero.
 """
 
 from __future__ import annotations
 
 import argparse
+import sys
 
 from factorylens import jobs
-from factorylens.session import build_session
+from factorylens.session import build_session, materialize, release_scratch
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -26,13 +27,17 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", default=None, help="write the result as Parquet to this folder (overwrite)")
     args = parser.parse_args(argv)
     spark = build_session(args.master, args.shuffle_partitions, f"factorylens-{args.job}")
-    df = getattr(jobs, args.job)(spark, args.data_dir)
+    df = materialize(getattr(jobs, args.job)(spark, args.data_dir), "result")
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     if args.show:
         df.show(args.show, truncate=False)
     if not args.out and not args.show:
         df.write.format("noop").mode("overwrite").save()
+    failed = "overall_status" in df.columns and not df.filter("overall_status = 'FAIL'").isEmpty()
+    release_scratch(spark)
+    if failed:
+        sys.exit("the run's checks failed")
 
 
 if __name__ == "__main__":

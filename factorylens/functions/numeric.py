@@ -40,7 +40,7 @@ def ratio_half_up(num: str | Column, den: str | Column, places: int, scale: int
     a = (_col(num).cast("decimal(38,6)") * F.lit(unit)).cast("decimal(38,0)")
     b = (_col(den).cast("decimal(38,6)") * F.lit(unit)).cast("decimal(38,0)")
     abs_a, abs_b = F.abs(a), F.abs(b)
-    q = F.floor((abs_a * F.lit(2 * 10**places) + abs_b) / (abs_b * F.lit(2)))
+    q = F.call_function("div", abs_a * F.lit(2 * 10**places) + abs_b, F.nullif(abs_b * F.lit(2), F.lit(0)))
     sign = F.when((a < 0) != (b < 0), F.lit(-1)).otherwise(F.lit(1))
     out = (sign * q).cast("double") / F.lit(float(10**places))
     return F.when(b == 0, F.lit(None).cast("double")).otherwise(out)

@@ -2,12 +2,11 @@
 
 A plain ``Window.partitionBy(group).orderBy(...)`` sends each group to one
 task, so a group holding a large share of the rows is sorted and scanned
-by a single core.  The largest group is therefore measured first: groups
-under a row bound use the plain window, and beyond it the rows are
-range-partitioned on ``(group, order)`` so a large group is cut into
-contiguous slices, each slice is summed locally, and a small table of
-per-slice totals gives every slice its starting offset.  Both ways give
-the plain window sum for any data distribution.
+by a single core.  Here the rows are range-partitioned on
+``(group, order)``, so a large group is cut into contiguous slices, each
+slice is summed locally, and a small table of per-slice totals gives every
+slice its starting offset.  The result is the plain window sum for any data
+distribution.
 
 The ordering must be total within a group (end it with a unique key), so
 the running sum is well defined.
@@ -28,10 +27,6 @@ def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Largest group (rows) one task orders with a plain window; larger groups are range-sliced.
-WINDOW_GROUP_ROW_LIMIT = 2_000_000
-
-
 def ordered_prefix_sum(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -41,22 +36,17 @@ def ordered_prefix_sum(
     inclusive: bool = False,
     slices: int | None = None,
     materialize_input: bool = True,
-    window_group_limit: int = WINDOW_GROUP_ROW_LIMIT,
 ) -> DataFrame:
     """Add ``out_col``: the sum of ``value`` over rows of the same group ordered before this row.
 
     With ``inclusive`` the row's own value is included.  Null values count
     as 0; null group keys form their own group.
 
-    The size of the largest group is measured first.  Up to
-    ``window_group_limit`` rows, a plain window partitioned by the group is
-    used (one shuffle; each task holds at most that many rows of a group).
-    Beyond it the rows are range-partitioned into ``slices`` (default:
+    The rows are range-partitioned into ``slices`` (default:
     ``spark.sql.shuffle.partitions``) contiguous slices, summed locally and
-    offset by the totals of earlier slices, so no group is held by one
-    task.  With ``materialize_input`` the input is written once to the
-    shared checkpoint folder, so the size check and the sums do not repeat
-    upstream work.
+    offset by the totals of earlier slices, so no group is held by one task.
+    With ``materialize_input`` the input is written once to the shared
+    checkpoint folder, so sampling the range bounds does not repeat upstream work.
     """
     group_cols = list(group_cols)
     order_exprs = [_as_col(c) for c in order_by]
@@ -65,11 +55,6 @@ def ordered_prefix_sum(
     if materialize_input:
         src = materialize(src)
     end = Window.currentRow if inclusive else -1
-    largest = src.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-    if largest <= window_group_limit:
-        w = Window.partitionBy(*group_cols).orderBy(*order_exprs).rowsBetween(Window.unboundedPreceding, end)
-        return src.withColumn(out_col, F.coalesce(F.sum("_pv").over(w), F.lit(0))).drop("_pv")
-
     # Range bounds come from sampling, so slices are fixed once by writing them out:
     # every later branch then sees the same slice of every row.
     ranged = materialize(
@@ -104,10 +89,9 @@ def ordered_row_number(
     out_col: str,
     slices: int | None = None,
     materialize_input: bool = True,
-    window_group_limit: int = WINDOW_GROUP_ROW_LIMIT,
 ) -> DataFrame:
     """Add a 1-based position of each row within its group under a total order."""
     return ordered_prefix_sum(
         df, group_cols, order_by, F.lit(1).cast("bigint"), out_col, inclusive=True, slices=slices,
-        materialize_input=materialize_input, window_group_limit=window_group_limit,
+        materialize_input=materialize_input,
     )

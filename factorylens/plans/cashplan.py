@@ -16,6 +16,8 @@ POSTING_DAY = 18
 # Category of actual sales receipts; category taking the rest of the treasury inflow.
 RECEIPTS_CATEGORY = "customer_receipts"
 OTHER_INFLOW_CATEGORY = "equity_injection"
+# Receipts beyond what the treasury statement shows as inflow; posted as a deduction.
+SHORTFALL_CATEGORY = "receipts_above_control"
 
 
 def build_cash_postings(m: Model, outflow_group: str = "operating") -> DataFrame:
@@ -24,7 +26,9 @@ def build_cash_postings(m: Model, outflow_group: str = "operating") -> DataFrame
     * Receipts: one posting per month equal to that month's actual net sales.
     * The rest of the quarter's treasury inflow (control inflow less the
       quarter's receipts) is spread over the quarter's months exactly (in
-      cents, largest remainder, equal weights) as ``equity_injection``.
+      cents, largest remainder, equal weights) as ``equity_injection``.  Where
+      receipts exceed that inflow, the difference is deducted as
+      ``receipts_above_control``, so it stays visible for reconciliation.
     * The quarter's treasury outflow is spread exactly over the categories
       of ``outflow_group`` (equal weights, ties to the smaller code) and
       then over the quarter's months, as negative postings.
@@ -44,7 +48,7 @@ def build_cash_postings(m: Model, outflow_group: str = "operating") -> DataFrame
         "_total", (F.col("inflow") * 100).cast("bigint") - F.coalesce(F.col("_q_receipts"), F.lit(0))
     )
     other = allocate_largest_remainder(other, ["quarter_seq"], "_total", F.lit(1), ["date_key"], "_cents").select(
-        "date_key", "quarter_seq", F.lit(OTHER_INFLOW_CATEGORY).alias("flow_category"), "_cents",
+        "date_key", "quarter_seq", F.when(F.col("_total") < 0, F.lit(SHORTFALL_CATEGORY)).otherwise(F.lit(OTHER_INFLOW_CATEGORY)).alias("flow_category"), "_cents",
         F.lit("treasury_control").alias("control_source"),
     )
     cats = m.categories.filter(

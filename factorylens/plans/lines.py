@@ -57,10 +57,10 @@ def approx_delivery_days_quantiles(m: Model, rank_error: float = QUANTILE_RANK_E
 def approx_distinct_skus_by_month(m: Model, relative_error: float = DISTINCT_RELATIVE_ERROR) -> DataFrame:
     """Per order month: exact line count and a HyperLogLog++ estimate of distinct products.
 
-    The sketch's relative standard deviation is set to a third of the
-    allowed error, so the estimate stays inside it with high probability.
+    The sketch's relative standard deviation is a fifth of the allowed
+    error, so even among many months an estimate outside it is unlikely.
     """
     return m.sales.groupBy("order_date_key").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.approx_count_distinct("product_key", rsd=relative_error / 3).cast("double").alias("distinct_skus_estimate"),
+        F.approx_count_distinct("product_key", rsd=relative_error / 5).cast("double").alias("distinct_skus_estimate"),
     )

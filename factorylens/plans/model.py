@@ -57,6 +57,10 @@ OVERTIME_HOURS = 160
 DAYS_OF_SUPPLY_NO_DEMAND = 90
 
 
+# Tasks that share the lines of one product while its attributes are joined.
+PRODUCT_SPREAD = 16
+
+
 def sales_reject_reasons(
     lines: DataFrame,
     products: DataFrame,
@@ -73,7 +77,10 @@ def sales_reject_reasons(
         channels.select("channel_key", "price_factor", "payment_term_days", F.lit(True).alias("_c_found"))
     )
     r = F.broadcast(regions.select("region_key", F.lit(True).alias("_r_found")))
-    x = lines.join(p, "product_key", "left").join(c, "channel_key", "left").join(r, "region_key", "left")
+    # A product sold in a large share of all lines would meet its attributes in one task: spread its lines.
+    p = p.withColumn("_spread", F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_SPREAD - 1))))
+    spread = lines.withColumn("_spread", F.pmod(F.hash("order_id"), F.lit(PRODUCT_SPREAD)))
+    x = spread.join(p, ["product_key", "_spread"], "left").drop("_spread").join(c, "channel_key", "left").join(r, "region_key", "left")
     p_found = F.coalesce(F.col("_p_found"), F.lit(False))
     checks: list[tuple[str, Column]] = [
         ("bad_ordered_qty", ~F.coalesce(F.col("ordered_qty") > 0, F.lit(False))),

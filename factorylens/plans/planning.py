@@ -11,11 +11,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorylens.functions.periods import add_months_to_key, month_index_of_key, span_month_keys
+from factorylens.functions.periods import add_months_to_key, month_index_of_key
 from factorylens.operators.allocation import allocate_largest_remainder, allocate_oldest_first
 from factorylens.operators.stock import rollforward_lost_sales
 from factorylens.plans.model import INVENTORY_FACT_SQL, SALES_FACT_SQL, Model
-from factorylens.session import materialize, scratch_path
+from factorylens.session import materialize
 
 
 def _span_months(m: Model) -> F.Column:
@@ -159,37 +159,6 @@ def allocate_shipments_fifo(m: Model) -> DataFrame:
     return out.select("order_id", "product_key", "order_date_key", "allocated_qty")
 
 
-def _plan_one_month(state: DataFrame, month: DataFrame) -> DataFrame:
-    """One planning month for every plant at once.
-
-    ``state``: product_key, opening.  ``month``: product_key, plant_code,
-    date_key, demand, capacity, target.  Returns the month's plan rows.
-    """
-    x = month.join(state, "product_key")
-    need = F.greatest(F.lit(0).cast("bigint"), F.col("demand") + F.col("target") - F.col("opening"))
-    x = x.withColumn("need_qty", need)
-    plant = x.groupBy("plant_code").agg(
-        F.max("need_qty").alias("_max_need"), F.count(F.lit(1)).alias("_n"), F.max("product_key").alias("_last")
-    )
-    x = x.join(plant, "plant_code")
-    x = allocate_largest_remainder(x, ["plant_code"], "capacity", F.col("need_qty") + 1, ["product_key"], "_lr")
-    even = F.expr("capacity div _n") + F.when(F.col("product_key") == F.col("_last"), F.expr("capacity % _n")).otherwise(F.lit(0))
-    alloc = F.when(F.col("_max_need") > 0, F.col("_lr")).otherwise(even).cast("bigint")
-    output = F.least(F.col("need_qty"), F.col("allocated_capacity"))
-    shipped = F.least(F.col("demand"), F.col("opening") + F.col("output_qty"))
-    return (
-        x.withColumn("allocated_capacity", alloc)
-        .withColumn("output_qty", output)
-        .withColumn("shipped_qty", shipped)
-        .withColumn("ending_qty", F.col("opening") + F.col("output_qty") - F.col("shipped_qty"))
-        .select("plant_code", "product_key", "date_key", "need_qty", "allocated_capacity", "output_qty", "shipped_qty", "ending_qty")
-    )
-
-
-# Largest plant (products x months) planned in one pandas group; larger plants
-# use the month-by-month distributed plan.
-PLANT_GROUP_ROW_LIMIT = 2_000_000
-
 _PLAN_SCHEMA = (
     "plant_code string, product_key bigint, date_key int, need_qty bigint, allocated_capacity bigint, "
     "output_qty bigint, shipped_qty bigint, ending_qty bigint"
@@ -199,7 +168,7 @@ _PLAN_SCHEMA = (
 def plan_plant_months(pdf: pd.DataFrame) -> pd.DataFrame:
     """Plan every month of one plant in memory (numpy across the plant's products).
 
-    Same rules as the distributed month step: need, largest-remainder split
+    The rules: need, largest-remainder split
     of capacity on ``need + 1`` (ties to the smaller product key) or an even
     split with the remainder to the last product, output, shipments, stock.
     """
@@ -271,49 +240,15 @@ def replenishment_inputs(m: Model) -> DataFrame:
     )
 
 
-def replenishment_plan(m: Model, method: str = "auto", group_row_limit: int = PLANT_GROUP_ROW_LIMIT) -> DataFrame:
+def replenishment_plan(m: Model) -> DataFrame:
     """Month by month per plant: plan output to meet demand plus target stock under shared capacity.
 
     A plant's products are coupled through shared capacity and each month
-    depends on the previous month's stock, so months run in order.  With
-    ``method="auto"`` the size of the largest plant (products x months) is
-    measured first: plants under ``group_row_limit`` are planned whole in
-    one grouped pandas function per plant (one Spark job); beyond it the
-    distributed month-by-month plan runs, where each month is one Spark
-    step over all plants.  ``method`` may force ``"grouped"`` or ``"monthly"``.
+    depends on the previous month's stock, so a plant is planned whole, one
+    grouped function for each plant.  A group holds one row per product and
+    month of the plant, however many order lines there are.
     """
-    if method == "auto":
-        largest = m.products.groupBy("plant_code").count().agg(F.max("count")).first()[0] or 0
-        method = "grouped" if largest * m.months <= group_row_limit else "monthly"
-    inputs = replenishment_inputs(m)
-    if method == "grouped":
-        return inputs.groupBy("plant_code").applyInPandas(plan_plant_months, _PLAN_SCHEMA)
-    return replenishment_plan_monthly(m, inputs)
-
-
-def replenishment_plan_monthly(m: Model, inputs: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Distributed month-by-month plan; each month's plan is written and read back as the next opening.
-
-    Writing every month to a table in the shared checkpoint folder (or
-    ``out_dir``) keeps each step's lineage one month long.
-    """
-    base = out_dir or scratch_path(m.spark, "replenishment_plan")
-    staged = f"{base}/inputs"
-    inputs.write.mode("overwrite").partitionBy("date_key").parquet(staged)
-    inputs = m.spark.read.parquet(staged)
-    state = m.products.select("product_key", F.lit(0).cast("bigint").alias("opening"))
-    plan_dir = f"{base}/plan"
-    for mk in span_month_keys(m.first_month_key, m.months):
-        month = inputs.filter(F.col("date_key") == mk)
-        step = _plan_one_month(state, month)
-        step.drop("date_key").write.mode("overwrite").parquet(f"{plan_dir}/date_key={mk}")
-        state = m.spark.read.parquet(f"{plan_dir}/date_key={mk}").select(
-            "product_key", F.col("ending_qty").alias("opening")
-        )
-    return m.spark.read.parquet(plan_dir).select(
-        "plant_code", "product_key", F.col("date_key").cast("int").alias("date_key"), "need_qty",
-        "allocated_capacity", "output_qty", "shipped_qty", "ending_qty",
-    )
+    return replenishment_inputs(m).groupBy("plant_code").applyInPandas(plan_plant_months, _PLAN_SCHEMA)
 
 
 # Reference SQL (DuckDB) over the raw tables as views.

@@ -217,7 +217,7 @@ def quality_gate_run(m: Model, out_dir: str, raise_on_fail: bool = False) -> Dat
     report_dir = os.path.join(out_dir, "quality_report")
     write_json_document(quality_report_document(m, checks), report_dir)
     manifest = file_manifest(m.spark, report_dir)
-    manifest.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "manifest"))
+    manifest.repartition(1).write.mode("overwrite").json(os.path.join(out_dir, "manifest"))
     summary = quality.quality_summary(m, checks).select(
         "first_month_key", "last_month_key", "month_count", "quarter_count", "checks_total", "checks_failed", "overall_status"
     )
@@ -255,11 +255,10 @@ def _read_text(path: str) -> str:
         return f.read().decode("utf-8")
 
 
-def touched_months(m: Model, cutoff: str) -> tuple[list[int], list[int]]:
+def touched_months(m: Model, cutoff: str) -> list[int]:
     """Calendar months whose mart values may change because of rows stamped after ``cutoff``.
 
-    Returns (all touched months, months touched by cash postings).  A
-    restated order line touches the months of all its versions, since a
+    A restated order line touches the months of all its versions, since a
     restatement can move a line to another month.  Only month keys reach
     the driver: at most one per calendar month.
     """
@@ -267,14 +266,14 @@ def touched_months(m: Model, cutoff: str) -> tuple[list[int], list[int]]:
     sales = m.raw("sales_order_line").select("order_id", "order_date", "extracted_at")
     new_ids = sales.filter(F.col("extracted_at") > after).select("order_id").distinct()
     parts = [
-        sales.join(new_ids, "order_id", "left_semi").select(month_key_of("order_date").alias("mk"), F.lit(False).alias("cash")),
-        m.raw("production_report").filter(F.col("reported_at") > after).select(F.col("month_key").alias("mk"), F.lit(False).alias("cash")),
-        m.raw("inventory_report").filter(F.col("reported_at") > after).select(F.col("month_key").alias("mk"), F.lit(False).alias("cash")),
-        m.raw("cash_posting").filter(F.col("posted_at") > after).select(month_key_of("transaction_date").alias("mk"), F.lit(True).alias("cash")),
+        sales.join(new_ids, "order_id", "left_semi").select(month_key_of("order_date").alias("mk")),
+        m.raw("production_report").filter(F.col("reported_at") > after).select(F.col("month_key").alias("mk")),
+        m.raw("inventory_report").filter(F.col("reported_at") > after).select(F.col("month_key").alias("mk")),
+        m.raw("cash_posting").filter(F.col("posted_at") > after).select(month_key_of("transaction_date").alias("mk")),
     ]
     span = m.calendar.select(F.col("date_key").alias("mk"))
     rows = reduce(lambda a, b: a.unionByName(b), parts).distinct().join(F.broadcast(span), "mk").collect()
-    return sorted({r["mk"] for r in rows}), sorted({r["mk"] for r in rows if r["cash"]})
+    return sorted(r["mk"] for r in rows)
 
 
 def incremental_kpi_refresh(spark: SparkSession, data_dir: str, mart_dir: str) -> DataFrame:
@@ -284,8 +283,9 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str, mart_dir: str) -
     after it.  Sums are recomputed for those months only: order lines are
     limited to those with a version in a touched month before their
     versions are merged, and the other facts are filtered on their month.
-    Closing cash of every later month moves by the cumulative change in
-    touched months' net cash flow.  Months whose values differ from the
+    Closing cash is the running sum of all months' net cash flow, and months
+    missing from the stored mart are recomputed, so what a stopped run left
+    behind does not matter.  Months whose values differ from the
     stored mart are overwritten (dynamic partition overwrite); the others
     are not written.  The new cut-off is stored last, so a run stopped
     midway is simply repeated.  The result equals a full rebuild, as long
@@ -293,8 +293,10 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str, mart_dir: str) -
     """
     base = Model(spark, data_dir)
     cutoff = json.loads(_read_text(os.path.join(mart_dir, "_cutoff.json")))["cutoff"]
-    months, cash_months = touched_months(base, cutoff)
     stored = materialize(spark.read.parquet(os.path.join(mart_dir, "data")).select(*kpis.MART_MONTHLY_COLUMNS))
+    calendar = base.calendar.select("date_key")
+    lost = [r["date_key"] for r in calendar.join(stored, "date_key", "left_anti").collect()]
+    months = sorted({*touched_months(base, cutoff), *lost})
 
     part = Model(spark, data_dir)
     raw_sales = part.raw("sales_order_line").drop("order_note")
@@ -313,13 +315,13 @@ def incremental_kpi_refresh(spark: SparkSession, data_dir: str, mart_dir: str) -
 
     cols = [c for c in kpis.MART_MONTHLY_COLUMNS if c != "date_key"]
     old = stored.select("date_key", *[F.col(c).alias(f"_old_{c}") for c in cols])
-    x = old.join(fresh, "date_key", "left")
-    delta = F.when(F.col("date_key").isin(cash_months), F.col("net_cashflow") - F.col("_old_net_cashflow")).otherwise(F.lit(0))
+    x = calendar.join(old, "date_key", "left").join(fresh, "date_key", "left")
+    flow = F.when(F.col("date_key").isin(months), F.col("net_cashflow")).otherwise(F.col("_old_net_cashflow"))
     # One row per calendar month, so the running window is the span length.
     w = Window.orderBy("date_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = x.withColumn("_shift", F.sum(delta.cast(MONEY)).over(w))
+    x = x.withColumn("_closing", F.sum(flow.cast(MONEY)).over(w))
     new_vals = {
-        c: (F.col("_old_closing_cash") + F.col("_shift")).cast(MONEY) if c == "closing_cash"
+        c: F.col("_closing").cast(MONEY) if c == "closing_cash"
         else F.when(F.col("date_key").isin(months), F.col(c)).otherwise(F.col(f"_old_{c}"))
         for c in cols
     }

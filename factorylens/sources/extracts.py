@@ -7,8 +7,10 @@ data is read; any missing, extra, renamed or retyped column fails the read.
 
 from __future__ import annotations
 
+import json
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,49 +79,64 @@ def _arrow_to_spark(t) -> str:
     return str(t)
 
 
-def footer_schema(path: str) -> list[tuple[str, str]]:
-    """(column, Spark type) pairs stored in the Parquet footer of a table (first data file of a folder).
+def footer_schemas(spark: SparkSession, path: str) -> list[list[tuple[str, str]]]:
+    """The distinct schemas, as (column, Spark type) pairs, stored in the footers of a table's Parquet files.
 
-    Reads file metadata only, on the caller's side, without a Spark job.
+    Reads file metadata only.  A single file is read here; the footers of
+    several are read by tasks, and only distinct schemas come back.
     """
-    import pyarrow.parquet as pq
     from pyarrow import fs as pafs
 
     from factorylens.session import filesystem_of
 
     filesystem, root = filesystem_of(path)
-    info = filesystem.get_file_info(root)
-    target = root
-    if info.type == pafs.FileType.Directory:
-        files = [
-            i.path for i in filesystem.get_file_info(pafs.FileSelector(root, recursive=True))
-            if i.type == pafs.FileType.File and i.path.endswith(".parquet")
-            and not os.path.basename(i.path).startswith(("_", "."))
-        ]
-        if not files:
-            raise SchemaMismatchError(f"{path}: no data files")
-        target = sorted(files)[0]
-    arrow = pq.read_schema(target, filesystem=filesystem)
-    return [(f.name, _arrow_to_spark(f.type)) for f in arrow]
+    if filesystem.get_file_info(root).type != pafs.FileType.Directory:
+        return [_footer(path)]
+    scheme = path.split("://")[0] + "://" if "://" in path and not path.startswith("file:") else ""
+    files = [
+        scheme + i.path for i in filesystem.get_file_info(pafs.FileSelector(root, recursive=True))
+        if i.type == pafs.FileType.File and i.path.endswith(".parquet")
+        and not os.path.basename(i.path).startswith(("_", "."))
+    ]
+    if not files:
+        raise SchemaMismatchError(f"{path}: no data files")
+
+    def read(batches):
+        for pdf in batches:
+            yield pd.DataFrame({"found": [json.dumps(_footer(f)) for f in pdf["file"]]})
+
+    names = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
+    return [[tuple(c) for c in json.loads(r["found"])] for r in names.mapInPandas(read, "found string").distinct().collect()]
+
+
+def _footer(path: str) -> list[tuple[str, str]]:
+    import pyarrow.parquet as pq
+
+    from factorylens.session import filesystem_of
+
+    filesystem, file = filesystem_of(path)
+    return [(f.name, _arrow_to_spark(f.type)) for f in pq.read_schema(file, filesystem=filesystem)]
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str, validate: bool = True) -> DataFrame:
     """Read one raw table with its declared schema, columns in declared order.
 
-    With ``validate`` the stored schema is checked first from the Parquet
-    footer (metadata only, no Spark job).
+    With ``validate`` the schema of every stored file is checked first from
+    the Parquet footers.
     """
     declared = raw_schema(table)
     path = table_path(data_dir, table)
     if validate:
-        check_schema(footer_schema(path), declared, table)
+        for found in footer_schemas(spark, path):
+            check_schema(found, declared, table)
     return spark.read.schema(declared).parquet(path).select(*declared.fieldNames())
 
 
 def read_all_raw(spark: SparkSession, data_dir: str, tables=RAW_TABLES) -> dict[str, DataFrame]:
     """Validate every table first, then return them; nothing is read if one fails."""
     for t in tables:
-        check_schema(footer_schema(table_path(data_dir, t)), raw_schema(t), t)
+        for found in footer_schemas(spark, table_path(data_dir, t)):
+            check_schema(found, raw_schema(t), t)
     return {t: read_raw(spark, data_dir, t, validate=False) for t in tables}
 
 

@@ -27,6 +27,8 @@ def write_table_csv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
         .option("lineSep", "\n")
         .csv(path)

@@ -14,13 +14,15 @@ def test_postings_add_up_to_controls_and_sales(spark, small_dir):
     for p in posts:
         assert p["transaction_date"].day == 18
         q = p["quarter_seq"]
-        if p["signed_amount"] > 0:
+        if p["flow_category"] == "receipts_above_control":
+            assert p["signed_amount"] < 0
+        elif p["signed_amount"] > 0:
             inflow[q] = inflow.get(q, Decimal(0)) + p["signed_amount"]
         else:
             outflow[q] = outflow.get(q, Decimal(0)) - p["signed_amount"]
     for q, r in ctl.items():
         other_in = sum(
-            (p["signed_amount"] for p in posts if p["quarter_seq"] == q and p["flow_category"] == "equity_injection"), Decimal(0)
+            (p["signed_amount"] for p in posts if p["quarter_seq"] == q and p["flow_category"] in ("equity_injection", "receipts_above_control")), Decimal(0)
         )
         receipts = sum(
             (p["signed_amount"] for p in posts if p["quarter_seq"] == q and p["flow_category"] == "customer_receipts"), Decimal(0)

@@ -65,7 +65,7 @@ def test_prefix_sum_sliced_path_matches_loop_on_skewed_group(spark):
     # One group holds most rows, as a hot key would.
     rows = [("hot" if rng.random() < 0.8 else rng.choice(["a", "b", None]), i, rng.randint(-5, 50)) for i in range(400)]
     df = spark.createDataFrame(rows, "g string, o long, v long")
-    out = ordered_prefix_sum(df, ["g"], ["o"], "v", "p", slices=5, window_group_limit=0).collect()
+    out = ordered_prefix_sum(df, ["g"], ["o"], "v", "p", slices=5).collect()
     running, expected = {}, {}
     for g, o, v in sorted(rows, key=lambda r: r[1]):
         expected[o] = running.get(g, 0)
@@ -133,14 +133,15 @@ def test_order_report_positions(spark):
     assert out == {"c": 1, "a": 2, "b": 3, "d": 4}
 
 
-def test_largest_remainder_sliced_path_matches_window_path(spark, monkeypatch):
-    import factorylens.operators.prefix as prefix
-
+def test_largest_remainder_gives_spare_units_to_the_largest_remainders(spark):
     rows = [("g", 997, 1 + (i * 37) % 23, i) for i in range(40)] + [("h", -55, 3, 0), ("h", -55, 3, 1)]
     df = spark.createDataFrame(rows, "g string, t long, w long, k long")
-    plain = sorted(tuple(r) for r in allocate_largest_remainder(df, ["g"], "t", "w", ["k"], "a").collect())
-    monkeypatch.setattr(prefix, "WINDOW_GROUP_ROW_LIMIT", 0)
-    monkeypatch.setattr(prefix.ordered_prefix_sum, "__defaults__", prefix.ordered_prefix_sum.__defaults__[:-1] + (0,))
-    monkeypatch.setattr(prefix.ordered_row_number, "__defaults__", prefix.ordered_row_number.__defaults__[:-1] + (0,))
-    sliced = sorted(tuple(r) for r in allocate_largest_remainder(df, ["g"], "t", "w", ["k"], "a").collect())
-    assert plain == sliced
+    want = []
+    for g, total in (("g", 997), ("h", -55)):
+        part = [(w, k) for x, _, w, k in rows if x == g]
+        weight = sum(w for w, _ in part)
+        spare = abs(total) - sum(abs(total) * w // weight for w, _ in part)
+        first = sorted(part, key=lambda x: (-(abs(total) * x[0] % weight), x[1]))[:spare]
+        want += [(g, k, (1 if total > 0 else -1) * (abs(total) * w // weight + ((w, k) in first))) for w, k in part]
+    got = allocate_largest_remainder(df, ["g"], "t", "w", ["k"], "a").select("g", "k", "a").collect()
+    assert sorted(map(tuple, got)) == sorted(want)

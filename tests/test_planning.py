@@ -24,23 +24,39 @@ def test_replenishment_worked_examples_in_memory():
     assert out["output_qty"].tolist() == [65, 65, 0, 0]
 
 
-def test_replenishment_month_step_matches_in_memory_plan(spark):
+def _plan_by_hand(rows):
+    """The same plan with plain integers, one product after the other."""
+    stock, out = {}, []
+    for plant in sorted({r[1] for r in rows}):
+        for mk in sorted({r[2] for r in rows}):
+            part = sorted(r for r in rows if r[1] == plant and r[2] == mk)
+            need = {r[0]: max(0, r[3] + r[5] - stock.get(r[0], 0)) for r in part}
+            cap, n = part[0][4], len(part)
+            if max(need.values()) > 0:
+                total = sum(v + 1 for v in need.values())
+                alloc = {k: cap * (v + 1) // total for k, v in need.items()}
+                spare = cap - sum(alloc.values())
+                for k in sorted(need, key=lambda k: (-(cap * (need[k] + 1) % total), k))[:spare]:
+                    alloc[k] += 1
+            else:
+                alloc = {r[0]: cap // n + (cap % n if r is part[-1] else 0) for r in part}
+            for k, _, _, demand, _, _ in part:
+                made = min(need[k], alloc[k])
+                shipped = min(demand, stock.get(k, 0) + made)
+                stock[k] = stock.get(k, 0) + made - shipped
+                out.append((plant, k, mk, need[k], alloc[k], made, shipped, stock[k]))
+    return sorted(out)
+
+
+def test_replenishment_plan_matches_plan_by_hand():
     rows = []
     for i, mk in enumerate([202101, 202102, 202103, 202104]):
         for k in (1, 2, 3):
             rows.append((k, "P", mk, (k * 7 + i * 5) % 40, 60 if i != 2 else 0, 10 * k))
         rows.append((9, "Q", mk, 5 + i, 8, 3))
-    pdf = _plant(rows)
-    want = pd.concat([planning.plan_plant_months(g) for _, g in pdf.groupby("plant_code")])
-    inputs = spark.createDataFrame(pdf)
-    state = spark.createDataFrame([(k, 0) for k in (1, 2, 3, 9)], "product_key long, opening long")
-    got = []
-    for mk in [202101, 202102, 202103, 202104]:
-        step = planning._plan_one_month(state, inputs.filter(F.col("date_key") == mk)).collect()
-        got += [tuple(r) for r in step]
-        state = spark.createDataFrame([(r["product_key"], r["ending_qty"]) for r in step], "product_key long, opening long")
+    got = pd.concat([planning.plan_plant_months(g) for _, g in _plant(rows).groupby("plant_code")])
     cols = ["plant_code", "product_key", "date_key", "need_qty", "allocated_capacity", "output_qty", "shipped_qty", "ending_qty"]
-    assert sorted(got) == sorted(tuple(int(v) if not isinstance(v, str) else v for v in r) for r in want[cols].itertuples(index=False))
+    assert sorted(got[cols].itertuples(index=False, name=None)) == _plan_by_hand(rows)
 
 
 def test_quantiles_within_rank_error(spark, small_dir):
@@ -85,11 +101,8 @@ def test_base_scenario_worked_example(spark):
     )
 
 
-def test_replenishment_paths_agree_on_tables(spark, small_dir):
+def test_replenishment_plan_on_tables(spark, small_dir):
     m = Model(spark, small_dir, months=6)
-    grouped = sorted(tuple(r) for r in planning.replenishment_plan(m, method="grouped").collect())
-    monthly = sorted(tuple(r) for r in planning.replenishment_plan(m, method="monthly").collect())
-    assert grouped == monthly
-    assert len(grouped) == m.products.count() * 6
-    for r in grouped:
-        assert 0 <= r[5] <= r[3] and r[7] >= 0
+    inputs = [(r.product_key, r.plant_code, r.date_key, r.demand, r.capacity, r.target) for r in planning.replenishment_inputs(m).collect()]
+    plan = sorted(tuple(r) for r in planning.replenishment_plan(m).collect())
+    assert plan == _plan_by_hand(inputs) and len(plan) == m.products.count() * 6

@@ -37,13 +37,12 @@ def test_allocation_adds_up_and_stays_within_one_unit(spark, total, weights):
         st.tuples(st.sampled_from(["a", "b", None]), st.integers(min_value=-50, max_value=50)), min_size=1, max_size=60
     ),
     slices=st.integers(min_value=1, max_value=9),
-    limit=st.sampled_from([0, 1_000]),
 )
-def test_prefix_sums_do_not_depend_on_slicing(spark, rows, slices, limit):
+def test_prefix_sums_do_not_depend_on_slicing(spark, rows, slices):
     df = spark.createDataFrame([(g, i, v) for i, (g, v) in enumerate(rows)], "g string, o long, v long")
     got = {
         r["o"]: r["p"]
-        for r in ordered_prefix_sum(df, ["g"], ["o"], "v", "p", slices=slices, window_group_limit=limit).collect()
+        for r in ordered_prefix_sum(df, ["g"], ["o"], "v", "p", slices=slices).collect()
     }
     running, want = {}, {}
     for i, (g, v) in enumerate(rows):
