@@ -6,8 +6,8 @@ equal runs are marked at the same place.  Anchors are grouped over the corpus
 with a hash of all bytes that a run around them can reach:
 
 * where those bytes are equal too, every occurrence but the first is covered whole;
-* where they differ, a passage begins or ends nearby, and the bytes around the
-  anchors of one group are compared run by run.
+* where they differ, a passage begins or ends nearby.  The bytes around such
+  anchors are put together, and a suffix array of them brings equal runs side by side.
 
 About one position in 32 leaves the task that reads it, and texts move only to
 meet their results.
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorylens.llm.shingles import mixed
+from factorylens.llm.suffixes import suffix_array
 from factorylens.llm.tokens import text_slices
 from factorylens.session import materialize
 
@@ -34,6 +35,8 @@ _FACTOR = 0x9E3779B97F4A7C15
 _PAD = 255
 # Occurrences of one anchor that a task compares at once.
 _MEMBERS = 4096
+# Bytes in a symbol of the suffix array.
+_WORD = 8
 _MARK = "anchor long, around long, doc_id long, tag int, pos int, until int"
 
 
@@ -157,6 +160,42 @@ def _met(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return docs.join(x, docs["doc_id"].eqNullSafe(x["_id"]) & (docs["tag"] == x["_tag"]), how).drop("_id", "_tag")
 
 
+def equal_runs(raw: np.ndarray, length: int) -> np.ndarray:
+    """A number for the run of ``length`` bytes at each place of each row of ``raw``, the same for equal runs.
+
+    Rows have their anchor at one place, so equal runs begin at one place too and
+    are cut into the same words of 8 bytes.  The suffix array over these words
+    gives the order of all whole words in a run; the few bytes before and after
+    them are compared directly.
+    """
+    rows, width = raw.shape
+    raw = np.pad(raw, ((0, 0), (0, -width % _WORD)))
+    words = np.ascontiguousarray(raw).view(">u8").astype(np.uint64)
+    text = np.zeros((rows, words.shape[1] + 1), np.int64)  # a zero ends each row
+    text[:, :-1] = np.unique(words, return_inverse=True)[1].reshape(words.shape) + 1
+    text, whole = text.ravel(), (length - _WORD + 1) // _WORD
+    order = suffix_array(text)
+    order = order[order <= len(text) - whole]
+    windows = np.lib.stride_tricks.sliding_window_view(text, whole)[order]
+    kind = np.zeros(len(text), np.uint64)
+    kind[order] = np.cumsum(np.concatenate(([True], (windows[1:] != windows[:-1]).any(axis=1)))[: len(order)])
+    kind = kind.reshape(rows, -1)
+
+    starts = range(width - length + 1)
+    ends, middle = np.zeros((rows, len(starts), 2 * _WORD), np.uint8), np.zeros((rows, len(starts)), np.uint64)
+    for at in starts:
+        first = -(-at // _WORD)
+        before, after = first * _WORD, (first + whole) * _WORD
+        ends[:, at, : before - at] = raw[:, at:before]
+        ends[:, at, before - at:length - whole * _WORD] = raw[:, after:at + length]
+        middle[:, at] = kind[:, first] * np.uint64(_WORD) + np.uint64(at % _WORD)
+    keys = np.column_stack((middle.ravel(), ends.view(np.uint64).reshape(-1, 2)))
+    order = np.lexsort(keys.T)
+    code = np.zeros(len(keys), np.int64)
+    code[order[1:]] = np.cumsum((keys[order[1:]] != keys[order[:-1]]).any(axis=1))
+    return code.reshape(rows, -1)
+
+
 def _compare(length: int):
     """A grouped function: which runs around the anchors of a group stand in an earlier member."""
 
@@ -164,15 +203,14 @@ def _compare(length: int):
         pdf = pdf.sort_values(["anchor", "doc_id", "tag", "pos"], na_position="last", kind="stable")
         raw = np.frombuffer(b"".join(pdf["bytes"]), np.uint8).reshape(len(pdf), -1)
         starts = np.arange(length - GRAM + 1)
-        hashes = joined(gram_hashes(raw), starts, length) ^ mixed(pdf["anchor"].to_numpy().view(np.uint64))[:, None]
         pads = np.cumsum(np.pad(raw == _PAD, ((0, 0), (1, 0))), axis=1)
         real = pads[:, length:] == pads[:, : len(starts)]
         member, at = np.nonzero(real)
         doc = pdf.groupby(["doc_id", "tag"], dropna=False, sort=True).ngroup().to_numpy()[member]
         start = pdf["pos"].to_numpy()[member] - (length - GRAM) + at
         order = np.lexsort((start, doc))
-        member, doc, start, hashes = member[order], doc[order], start[order], hashes[real][order]
-        _, first, code = np.unique(hashes, return_index=True, return_inverse=True)
+        member, at, doc, start = member[order], at[order], doc[order], start[order]
+        _, first, code = np.unique(equal_runs(raw, length)[member, at], return_index=True, return_inverse=True)
         again = (doc != doc[first][code]) | (start != start[first][code])
         wide = int(start.max(initial=0)) + 2 * length
         a, b = _merged((doc * wide + start)[again], (doc * wide + start)[again] + length)
@@ -181,8 +219,9 @@ def _compare(length: int):
         found = pdf[["doc_id", "tag"]].iloc[of[a // wide]].assign(start=a % wide, until=b % wide, run=pd.NA)
         # Of a group spread over several tasks, the other runs must still meet.
         rest = ~again & (pdf["parts"].to_numpy()[member] > 1)
+        hashes = joined(gram_hashes(raw), starts, length)[member[rest], at[rest]] if rest.any() else np.zeros(0, np.uint64)
         more = pdf[["doc_id", "tag"]].iloc[member[rest]].assign(
-            start=start[rest], until=start[rest] + length, run=hashes[rest].view(np.int64))
+            start=start[rest], until=start[rest] + length, run=hashes.view(np.int64))
         return pd.concat([found.astype({"run": "Int64"}), more.astype({"run": "Int64"})])
 
     return run

@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from factorylens.llm import repeats
@@ -52,5 +53,19 @@ def test_every_repeated_string_goes(spark, monkeypatch, members):
     assert sorted((str(r[0]), *r[1:]) for r in got) == brute([(i, t, tags[t]) for i, t in rows], 100)
 
 
+def test_numbers_of_equal_runs():
+    rng = np.random.default_rng(4)
+    raw = np.repeat(rng.integers(97, 99, (8, 168), dtype=np.uint8), 6, axis=0)
+    raw[np.arange(48), rng.integers(0, 168, 48)] = 120  # one edit in each row
+    for length in (100, 93, 64):
+        code = repeats.equal_runs(raw, length)
+        known = {}
+        for row, numbers in enumerate(code):
+            for at, number in enumerate(numbers):
+                run = (at, raw[row, at:at + length].tobytes())
+                assert known.setdefault(run, number) == number
+        assert len(set(known.values())) == len(known)
+
+
 def test_no_documents(spark, odd_docs):
     assert remove_repeats(odd_docs.limit(0)).count() == 0
