@@ -58,7 +58,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, ro
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     sized = materialize(docs.select(
         "doc_id", F.col("source").cast("string").alias("source"), F.regexp_count(text, F.lit(_WORD)).cast("long").alias("size"),
-        F.xxhash64(F.col("doc_id").cast("string"), text).alias("hash"), *[F.col(row).alias("row")] * bool(row)), "sizes")
+        F.xxhash64(F.col("doc_id").cast("string"), text).alias("hash"), *([F.col(row).alias("row")] if row else [])), "sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, most).withColumn(
         "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int"))
@@ -90,7 +90,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, ro
     extra = F.when((F.col("size") > 0) & (F.col("_whole") < most) & below, 1).otherwise(0)
     return sized.join(_named(budget), F.col("source").eqNullSafe(F.col("_source"))).select(
         "doc_id", "source", "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
-        (F.col("_whole") + extra).alias("copies"), *["row"] * bool(row))
+        (F.col("_whole") + extra).alias("copies"), *(["row"] if row else []))
 
 
 def _named(budget: DataFrame) -> DataFrame:
