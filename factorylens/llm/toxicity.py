@@ -124,47 +124,77 @@ def _features(words: pa.Array) -> Iterator[pa.Array]:
     yield pc.if_else(pc.greater(length, 1), pc.binary_join_element_wise(words, " ", ""), pa.scalar(None, pa.string()))
 
 
+def by_family(labelled: DataFrame) -> DataFrame:
+    """Distinct labelled texts with their family and how many texts of the same label it has (``members``).
+
+    Copies of one text prove nothing new, so all that is learned counts families.
+    A family shares its smallest hash of three neighbouring words, as near copies mostly do.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            family = np.full(batch.num_rows, np.iinfo(np.int64).max)
+            for start, texts in text_slices(batch.column(0)):
+                words = pc.ascii_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
+                coded = words.flatten().dictionary_encode()
+                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+                # Two blanks before each text, so that short ones have neighbours too.
+                first = words.offsets.to_numpy() - words.offsets[0].as_py()
+                at = np.insert(hashes[coded.indices.to_numpy()], np.repeat(first[:-1], 2), 0)
+                doc = np.repeat(np.arange(start, start + len(texts)), np.diff(first) + 2)
+                mixed = (at[:-2] * np.uint64(0x9E3779B97F4A7C15) + at[1:-1]) * np.uint64(0xC2B2AE3D27D4EB4F) + at[2:]
+                mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+                inside = doc[2:] == doc[:-2]
+                np.minimum.at(family, doc[2:][inside], mixed.view(np.int64)[inside])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(family)], ["text", "toxic", "family"])
+
+    texts = labelled.select(F.col("text").cast("string"), F.col("toxic").cast("int")).distinct()
+    texts = materialize(texts.mapInArrow(run, "text string, toxic int, family long"), "families")
+    return texts.join(F.broadcast(texts.groupBy("toxic", "family").agg(F.count("*").alias("members"))), ["toxic", "family"]).select(
+        "text", "toxic", "family", "members")
+
+
 def learn(labelled: DataFrame, model: np.ndarray, most: int = 50_000) -> dict[str, float]:
     """Word beginnings that tell toxic texts, with the logarithm of how much likelier they are there.
 
-    ``labelled`` holds ``text`` and ``toxic``.  Copies of one text prove nothing
-    new, so toxic texts count once for each smallest hash of two neighbouring
-    words, which near copies mostly share.  Beginnings stay whose evidence could not arise by chance among all
-    those tried; the ``most`` telling are kept.
+    ``labelled`` comes from ``by_family``; a family holds a beginning if any of
+    its texts does.  Beginnings stay whose evidence could not arise by chance
+    among all those tried; the ``most`` telling are kept.
     """
-    totals = labelled.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    if not totals[1] or totals[0] == totals[1]:
+    totals = dict(labelled.select((F.col("toxic") == 1).alias("bad"), "family").distinct().groupBy("bad").count().collect())
+    if len(totals) < 2:
         return {}
-    share = totals[1] / totals[0]
+    share = totals[True] / (totals[True] + totals[False])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic = batch.column(1).to_numpy(zero_copy_only=False) == 1
+            toxic, family, members = (c.to_numpy() for c in batch.columns[1:])
             for start, texts in text_slices(batch.column(0)):
                 words, code, doc = _words(texts, model)
-                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words)).view(np.int64)
-                family = np.full(len(texts), np.iinfo(np.int64).max)
-                beside = doc[1:] == doc[:-1]
-                np.minimum.at(family, doc[1:][beside], (hashes[code[:-1]] * 31 + hashes[code[1:]])[beside])
-                bad = toxic[start:start + len(texts)]
+                part = slice(start, start + len(texts))
+                bad, group, alone = toxic[part] == 1, family[part], members[part] == 1
                 for found in _features(words):
                     coded = found.dictionary_encode()
                     at = coded.indices.fill_null(-1).to_numpy()[code]
                     pairs = np.unique(doc[at >= 0] * len(words) + at[at >= 0])
                     d, f = pairs // len(words), pairs % len(words)
-                    fine = np.bincount(f[~bad[d]], minlength=len(coded.dictionary))
-                    some = np.flatnonzero(fine)
-                    d, f = d[bad[d]], f[bad[d]]
-                    yield pa.RecordBatch.from_arrays(
-                        [coded.dictionary.take(pa.array(np.concatenate((f, some)))),
-                         pa.array(np.concatenate((family[d], np.zeros(len(some), np.int64))), mask=np.arange(len(f) + len(some)) >= len(f)),
-                         pa.array(np.concatenate((np.zeros(len(f), np.int64), fine[some])))], ["feature", "family", "fine"])
-
-    rows = labelled.select(F.col("text").cast("string"), F.col("toxic").cast("int")).mapInArrow(run, "feature string, family long, fine long")
-    sums = rows.groupBy("feature").agg(F.count_distinct("family").alias("bad"), F.sum("fine").alias("fine"))
+                    # Families of one text are counted here, the others by Spark.
+                    for label in (True, False):
+                        mine = bad[d] == label
+                        counts = np.bincount(f[mine & alone[d]], minlength=len(coded.dictionary))
+                        some, rest = np.flatnonzero(counts), mine & ~alone[d]
+                        n = len(some) + rest.sum()
+                        yield pa.RecordBatch.from_arrays(
+                            [coded.dictionary.take(pa.array(np.concatenate((some, f[rest])))), pa.array(np.full(n, label)),
+                             pa.array(np.concatenate((np.zeros(len(some), np.int64), group[d[rest]])), mask=np.arange(n) < len(some)),
+                             pa.array(np.concatenate((counts[some], np.ones(rest.sum(), np.int64))))], ["feature", "toxic", "family", "n"])
+
+    rows = labelled.mapInArrow(run, "feature string, toxic boolean, family long, n long")
+    families = rows.groupBy("feature", "toxic", "family").agg(F.when(F.col("family").isNull(), F.sum("n")).otherwise(1).alias("n"))
+    sums = families.groupBy("feature").agg(*[F.sum(F.when(kind, F.col("n")).otherwise(0)).alias(name)
+                                             for kind, name in ((F.col("toxic"), "bad"), (~F.col("toxic"), "fine"))])
     rate = F.col("bad") / (F.col("bad") + F.col("fine"))
     strength = F.col("bad") * F.log(rate / share) + F.when(F.col("fine") > 0, F.col("fine") * F.log((1 - rate) / (1 - share))).otherwise(0)
-    weight = F.log((F.col("bad") + 0.5) / totals[1]) - F.log((F.col("fine") + 0.5) / (totals[0] - totals[1]))
+    weight = F.log((F.col("bad") + 0.5) / totals[True]) - F.log((F.col("fine") + 0.5) / totals[False])
     told = sums.filter("bad > 1").withColumn("weight", weight).withColumn("evidence", strength).filter(
         (rate > share) & (F.col("evidence") >= _MIN_EVIDENCE)).orderBy(F.desc("evidence"), "feature").limit(most)
     return {r.feature: r.weight for r in told.select("feature", "weight").collect()}
@@ -185,13 +215,16 @@ def evidence(texts: pa.Array, model: np.ndarray, weights: dict[str, float]) -> n
     return total
 
 
-def calibrated(total: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that turn summed evidence into a probability: logistic regression with a slight pull to 0."""
+def calibrated(total: np.ndarray, toxic: np.ndarray, share: np.ndarray) -> tuple[float, float]:
+    """Slope and offset that turn summed evidence into a probability: logistic regression with a slight pull to 0.
+
+    Each text counts by its ``share`` of a family.
+    """
     x = np.stack((total, np.ones(len(total))), axis=1)
     at = np.zeros(2)
     for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ at, -30, 30)))
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(2), x.T @ (toxic - p) - 0.1 * at)
+        step = np.linalg.solve((x.T * (share * p * (1 - p))) @ x + 0.1 * np.eye(2), x.T @ (share * (toxic - p)) - 0.1 * at)
         at += np.clip(step, -1, 1)
         if np.abs(step).max() < 1e-6:
             break
@@ -212,15 +245,15 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000):
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(keep * (1 << 20)))
     model = letter_model(docs)
     # At most about ``fit_rows`` small rows.
-    texts = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled-texts")
+    texts = materialize(by_family(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")), "labelled-texts")
     weights = learn(texts, model)
 
     @F.arrow_udf("double")
     def total(column: pa.Array) -> pa.Array:
         return pa.array(evidence(column, model, weights))
 
-    seen = texts.select(total(F.col("text").cast("string")).alias("total"), F.col("toxic").cast("double")).toPandas()
-    slope, offset = calibrated(seen["total"].to_numpy(), seen["toxic"].to_numpy())
+    seen = texts.select(total(F.col("text").cast("string")).alias("total"), F.col("toxic").cast("double"), (1 / F.col("members")).alias("share")).toPandas()
+    slope, offset = calibrated(*(seen[c].to_numpy() for c in ("total", "toxic", "share")))
     return lambda text: 1 / (1 + F.exp(-(total(text.cast("string")) * slope + offset)))
 
 

@@ -47,6 +47,16 @@ def test_held_out_documents(made):
     assert sum(r.predicted == (r.doc_id % 5 == 0) for r in test) > 0.95 * len(test)
 
 
+def test_copies_of_one_toxic_text_hide_no_other(spark, made):
+    docs, labels = made
+    copies = spark.range(10_000, 12_500).select(F.col("id").alias("doc_id"), F.lit("you smell of old cheese").alias("text"), F.lit(0.5).alias("score"))
+    more = labels.unionByName(copies.select("doc_id", F.lit(1).alias("toxic")))
+    rows = score(docs.unionByName(copies), more).filter("held_out and doc_id < 1500").collect()
+    toxic = [r for r in rows if r.doc_id % 5 == 0]
+    assert sum(r.predicted for r in toxic) > 0.95 * len(toxic)
+    assert sum(r.predicted for r in rows) <= len(toxic) + 2
+
+
 def test_without_labels_or_documents(made):
     docs, labels = made
     assert score(docs.limit(20), labels.limit(0)).select("score").distinct().count() == 1
