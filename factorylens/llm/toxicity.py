@@ -2,14 +2,16 @@
 
 A disguised word is read through a noisy channel: each sign may stand for the
 letters it looks like, letters may be repeated, and single letters may be spaced
-out.  A letter model of the whole corpus picks the likeliest reading (Viterbi).
-Restored words are then scored by word beginnings that labelled texts show to be
-signs of toxicity.
+out.  A letter model of the whole corpus finds the few likeliest readings (Viterbi
+with a beam).  A disguised word is then scored by its most telling reading, by
+word beginnings that labelled texts show to be signs of toxicity.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import nlargest
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,74 +34,122 @@ _DISGUISED = r"[\pL].*[0-9@$!|+(*]|[0-9@$!|+(*].*[\pL]|\pL[._*-]\pL[._*-]\pL|" +
 # Beginnings of words that may carry meaning; the whole word counts as well.
 _PREFIXES = range(3, 9)
 _MIN_EVIDENCE = 12.0
+# Letters that the model looks back, and readings it follows while it reads a word.
+_BEFORE = 4
+_FOLLOWED = 12
+# Readings kept of one word, and how much less likely (as a logarithm) than the best they may be.
+_READINGS = 5
+_WITHIN = 5.0
 
 
 def _class_of(c: str) -> int:
     return _LETTERS.find(c) + 1 or (_OTHER if c.isalpha() else 0)
 
 
-def letter_model(docs: DataFrame) -> np.ndarray:
-    """Log probability of each letter after each other, from all texts."""
+class LetterModel(NamedTuple):
+    """Log probability of each letter after those before it in its word."""
+
+    row: np.ndarray  # the row of ``table`` for each run of letters before
+    table: np.ndarray
+
+
+def letter_model(docs: DataFrame) -> LetterModel:
+    """Count every run of letters in all texts; runs never seen count as their last letters do."""
     table = np.array([_OTHER if b > 127 else _class_of(chr(b).lower()) for b in range(256)])
     size = _OTHER + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size * size, np.int64)
+        counts = np.zeros(size ** (_BEFORE + 1), np.int64)
         for batch in batches:
             for _, texts in text_slices(batch.column(0)):
-                raw = table[np.frombuffer(" ".join(texts.drop_null().to_pylist()).encode(), np.uint8)]
-                counts += np.bincount(raw[:-1] * size + raw[1:], minlength=size * size)
+                found = pc.ascii_split_whitespace(pc.utf8_lower(pc.fill_null(texts, ""))).flatten().value_counts()
+                words, times = found.field(0), found.field(1).to_numpy()
+                raw = np.frombuffer("".join(w + " " for w in words.to_pylist()).encode(), np.uint8)
+                times = np.repeat(times, pc.binary_length(words).to_numpy() + 1)
+                first = raw & 0xC0 != 0x80  # one byte of each character
+                raw, times = table[raw[first]], times[first]
+                runs, inside = raw.copy(), np.ones(len(raw), bool)
+                for k in range(1, _BEFORE + 1):
+                    before = np.concatenate((np.zeros(k, np.int64), raw))[:len(raw)]
+                    inside &= before > 0
+                    runs += np.where(inside, before, 0) * size ** k
+                np.add.at(counts, runs, times)
         filled = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], ["pair", "n"])
-
-    found = docs.select(F.col("text").cast("string")).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n"))
-    counts = np.ones(size * size)
-    for pair, n in found.collect():  # one row for each pair of letter classes
-        counts[pair] += n
-    counts = counts.reshape(size, size)
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], ["run", "n"])
+
+    found = docs.select(F.col("text").cast("string")).mapInArrow(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(size ** (_BEFORE + 1), np.float32)
+    counts[found["run"].to_numpy()] = found["n"].to_numpy()
+    likely = np.full((1, size), 1 / size, np.float32)
+    for k in range(_BEFORE + 1):  # each length leans on the next shorter one, the more so the more letters may follow
+        shorter, seen = likely, counts.reshape(-1, size ** k, size).sum(axis=0)
+        kinds = np.maximum((seen > 0).sum(axis=1, keepdims=True), 1).astype(np.float32)
+        likely = (seen + kinds * np.tile(shorter, (len(seen) // len(shorter), 1))) / (seen.sum(axis=1, keepdims=True) + kinds)
+    known = seen.any(axis=1)
+    row = np.where(known, np.cumsum(known) - 1, known.sum() + np.arange(len(known)) % len(shorter))
+    return LetterModel(row.astype(np.int32), np.log(np.concatenate((likely[known], shorter))))
+
+
+def readings(word: str, model: LetterModel) -> list[str]:
+    """The likeliest plain readings of a lower-case word, best first."""
+    if len(word) > 4 and all(c in "._*-" for c in word[1::2]):
+        spaced = _readings(word[::2], model)
+        # Stars may part the letters or hide some.
+        return [t for _, t in nlargest(_READINGS, spaced + _readings(word, model))] if "*" in word[1::2] else [t for _, t in spaced]
+    return [t for _, t in _readings(word, model)]
+
+
+def _readings(word: str, model: LetterModel) -> list[tuple[float, str]]:
+    size, row, table = _OTHER + 1, model.row, model.table
+    best = {"": (0.0, 0)}
+    for i, c in enumerate(word):
+        options = [(x, _class_of(x), x != c) for x in (c if c.isalpha() else LOOKALIKES.get(c, ""))]
+        # No letter at all, or one drawn out.
+        skip = not options or i > 0 and c == word[i - 1] and c * 3 in word[max(0, i - 2):i + 3]
+        reached = {text: (score - 1, before) for text, (score, before) in best.items()} if skip else {}
+        for text, (score, before) in best.items():
+            after = table[row[before]]
+            for letter, to, changed in options:
+                longer, value = text + letter, score + float(after[to]) - changed
+                if longer not in reached or value > reached[longer][0]:
+                    reached[longer] = value, (before * size + to) % len(row)
+        if len(reached) > _FOLLOWED:
+            reached = dict(nlargest(_FOLLOWED, reached.items(), key=lambda r: r[1][0]))
+        best = reached
+    ends = nlargest(_READINGS, ((score + float(table[row[before], 0]), text) for text, (score, before) in best.items()))
+    return [e for e in ends if e[0] > ends[0][0] - _WITHIN]
 
 
-def restored(word: str, model: np.ndarray) -> str:
+def restored(word: str, model: LetterModel) -> str:
     """The likeliest plain reading of a lower-case word."""
-    if all(c in "._*-" for c in word[1::2]) and len(word) > 4:
-        word = word[::2]
-    best = {0: (0.0, "")}
-    for i, c in enumerate(word):
-        options = LOOKALIKES.get(c, "") if not c.isalpha() else c
-        reached: dict[int, tuple[float, str]] = {}
-
-        def offer(state: int, score: float, text: str) -> None:
-            if state not in reached or score > reached[state][0]:
-                reached[state] = score, text
-
-        for state, (score, text) in best.items():
-            for letter in options:
-                to = _class_of(letter)
-                offer(to, score + model[state, to] - (letter != c), text + letter)
-            if not options or c * 3 in word[max(0, i - 2):i + 3] and c == word[i - 1]:  # no letter at all, or one drawn out
-                offer(state, score - 1, text)
-        best = reached
-    return max((score + model[state, 0], text) for state, (score, text) in best.items())[1]
+    return readings(word, model)[0]
 
 
-def _words(texts: pa.Array, model: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct restored words, the word at each place, and the text each place belongs to."""
+def _words(texts: pa.Array, model: LetterModel) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Readings, the written word each belongs to, and the distinct pairs of written word and text."""
     words = pc.ascii_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
     coded = words.flatten().dictionary_encode()
     clean = pc.utf8_trim(coded.dictionary, _SIGNS)
-    odd = pc.match_substring_regex(coded.dictionary, _DISGUISED).to_numpy(zero_copy_only=False)
+    odd = pc.match_substring_regex(coded.dictionary, _DISGUISED)
     code, doc = coded.indices.to_numpy(), np.repeat(np.arange(len(texts)), np.diff(words.offsets.to_numpy()))
     spaced, runs = _spaced(coded.dictionary, code, doc)
-    read = [restored(w.strip(".,;:?\"'"), model) for w in coded.dictionary.filter(pa.array(odd)).to_pylist()]
-    read += [restored(w, model) for w in spaced]
-    all_words = pa.concat_arrays([clean, pa.array(read, pa.string())])
+    read = [readings(w.strip(".,;:?\"'"), model) for w in coded.dictionary.filter(odd).to_pylist()]
+    read += [readings(w, model) for w in spaced]
     # A disguised word counts both as it stands and as it reads.
-    second = np.full(len(clean), -1)
-    second[odd] = len(clean) + np.arange(odd.sum())
-    also = second[code] >= 0
-    code = np.concatenate((code, second[code[also]], len(all_words) - len(spaced) + np.arange(len(spaced))))
-    return all_words, code, np.concatenate((doc, doc[also], runs))
+    written = np.concatenate((np.flatnonzero(odd.to_numpy(zero_copy_only=False)), len(clean) + np.arange(len(spaced))))
+    of = np.concatenate((np.arange(len(clean)), np.repeat(written, [len(r) for r in read]))).astype(np.int64)
+    order = np.argsort(of, kind="stable")
+    all_words = pa.concat_arrays([clean, pa.array([w for r in read for w in r], pa.string())]).take(pa.array(order))
+    count = max(len(clean) + len(spaced), 1)
+    pairs = np.unique(np.concatenate((doc * count + code, runs * count + len(clean) + np.arange(len(spaced)))))
+    return all_words, of[order], pairs % count, pairs // count
+
+
+def _each_reading(of: np.ndarray, code: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of reading and text from pairs of written word and text."""
+    first, last = np.searchsorted(of, code), np.searchsorted(of, code, side="right")
+    n = last - first
+    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()), np.repeat(doc, n)
 
 
 def _spaced(words: pa.Array, code: np.ndarray, doc: np.ndarray) -> tuple[list[str], np.ndarray]:
@@ -108,7 +158,8 @@ def _spaced(words: pa.Array, code: np.ndarray, doc: np.ndarray) -> tuple[list[st
     edge = np.flatnonzero(np.diff(np.concatenate(([False], single, [False])).astype(np.int8)))
     letters = words.to_pylist() if len(edge) else []
     out, at = [], []
-    for a, b in zip(edge[::2].tolist(), edge[1::2].tolist()):
+    long = np.flatnonzero(edge[1::2] - edge[::2] > 2)
+    for a, b in zip(edge[::2][long].tolist(), edge[1::2][long].tolist()):
         for part in np.split(np.arange(a, b), np.flatnonzero(np.diff(doc[a:b])) + 1):
             if len(part) > 2:
                 out.append("".join(letters[c] for c in code[part]))
@@ -153,7 +204,7 @@ def by_family(labelled: DataFrame) -> DataFrame:
         "text", "toxic", "family", "members")
 
 
-def learn(labelled: DataFrame, model: np.ndarray, most: int = 50_000) -> dict[str, float]:
+def learn(labelled: DataFrame, model: LetterModel, most: int = 50_000) -> dict[str, float]:
     """Word beginnings that tell toxic texts, with the logarithm of how much likelier they are there.
 
     ``labelled`` comes from ``by_family``; a family holds a beginning if any of
@@ -169,7 +220,8 @@ def learn(labelled: DataFrame, model: np.ndarray, most: int = 50_000) -> dict[st
         for batch in batches:
             toxic, family, members = (c.to_numpy() for c in batch.columns[1:])
             for start, texts in text_slices(batch.column(0)):
-                words, code, doc = _words(texts, model)
+                words, of, code, doc = _words(texts, model)
+                code, doc = _each_reading(of, code, doc)
                 part = slice(start, start + len(texts))
                 bad, group, alone = toxic[part] == 1, family[part], members[part] == 1
                 for found in _features(words):
@@ -200,18 +252,18 @@ def learn(labelled: DataFrame, model: np.ndarray, most: int = 50_000) -> dict[st
     return {r.feature: r.weight for r in told.select("feature", "weight").collect()}
 
 
-def evidence(texts: pa.Array, model: np.ndarray, weights: dict[str, float]) -> np.ndarray:
-    """The weights of each text's distinct words, summed; a word counts by its most telling beginning."""
+def evidence(texts: pa.Array, model: LetterModel, weights: dict[str, float]) -> np.ndarray:
+    """The weights of each text's distinct words, summed; a word counts by the most telling beginning of its readings."""
     total = np.zeros(len(texts))
     features, value = pa.array(list(weights), pa.string()), np.array([*weights.values(), 0.0])
     for start, part in text_slices(texts) if weights else ():
-        words, code, doc = _words(part, model)
+        words, of, code, doc = _words(part, model)
         if not len(words):
             continue
         weight = np.maximum.reduce([value[pc.index_in(f, features).fill_null(len(weights)).to_numpy()] for f in _features(words)])
-        told = weight[code] > 0
-        pairs = np.unique(doc[told] * len(words) + code[told])
-        np.add.at(total, start + pairs // len(words), weight[pairs % len(words)])
+        most = np.zeros(of[-1] + 1)
+        np.maximum.at(most, of, weight)
+        np.add.at(total, start + doc, most[code])
     return total
 
 

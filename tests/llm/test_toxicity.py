@@ -38,6 +38,15 @@ def test_disguises_are_read(spark, made):
     assert found.tolist() == [2.0, 2.0, 0, 0, 0]
 
 
+def test_hidden_letters_are_told_by_the_whole_word(spark):
+    words = "clown cider cinema loser iodine moron merit melon person scum scissors worthless thimbles bottles dimples saddles pit pot"
+    model = letter_model(spark.createDataFrame([(words,)] * 3, "text string"))
+    for word, plain in [("c1own", "clown"), ("1oser", "loser"), ("m*ron", "moron"), ("sc*m", "scum"), ("worthlessss", "worthless")]:
+        assert restored(word, model) == plain
+    # Either reading may be the telling one, and a word counts once.
+    assert [evidence(pa.array(["a p*t"]), model, w).tolist() for w in ({"pit ": 2.0}, {"pot ": 2.0}, {"pit ": 1.0, "pot ": 2.0})] == [[2.0]] * 3
+
+
 def test_held_out_documents(made):
     docs, labels = made
     rows = score(docs, labels).collect()
