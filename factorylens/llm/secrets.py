@@ -1,8 +1,8 @@
 """Secret scans: find candidates by pattern, then tell copied examples from live ones by who holds them.
 
-A credential printed in a manual turns up in many sources; a live one stays with
-its owner.  Candidates are hashed and counted by distinct owners over the whole
-corpus.  Everything here is DataFrame functions; values leave the texts as
+A credential printed in a manual turns up in many sources, or in many texts of
+one source; a live one stays with few.  Candidates are hashed and counted by
+distinct owners and distinct texts over the whole corpus.  Everything here is DataFrame functions; values leave the texts as
 hashes only.
 """
 
@@ -19,7 +19,7 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-# Long mixed strings: candidates only where a single owner holds them.
+# Long mixed strings: secrets only while few hold them.
 OWNED = (r"[A-Za-z0-9+/_-]{20,}", 0, 20)
 
 
@@ -59,9 +59,9 @@ def scan(docs: DataFrame, owner: str = "source", shared_by: int = 3) -> DataFram
 
     Returns one row per row of ``docs``: ``doc_id``; the number of spans of
     each kind in ``KINDS``; ``base_spans`` and ``spans`` as kind:start:end in
-    order of start, the latter with long mixed strings that only one owner
-    holds; ``n_owned`` and ``n_shared``, candidates held by one owner and by
-    ``shared_by`` or more.  Null texts count as empty, a null owner is one owner,
+    order of start, the latter with long mixed strings that are not widely
+    copied; ``n_owned`` and ``n_shared``, candidates that are not and that are.
+    Widely copied is what ``shared_by`` owners or different texts hold, or more.  Null texts count as empty, a null owner is one owner,
     other columns are ignored, and an empty table gives no rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -69,14 +69,16 @@ def scan(docs: DataFrame, owner: str = "source", shared_by: int = 3) -> DataFram
     long = F.filter(spans(text, "owned", len(KINDS), *OWNED), lambda s: s["mixed"])
     found = materialize(docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(F.col(owner).cast("string"), F.lit("\0")).alias("owner"),
-        base.alias("base"), long.alias("long")), "candidates")
+        F.xxhash64(text).alias("content"), base.alias("base"), long.alias("long")), "candidates")
     apart = F.filter("long", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    each = found.select("row", "owner", F.explode(F.concat("base", apart)).alias("span"))
+    each = found.select("row", "owner", "content", F.explode(F.concat("base", apart)).alias("span"))
     # Partial distinct counts come first, so a string that everyone copies reaches no task whole.
-    owners = materialize(each.groupBy(F.col("span.hash").alias("hash")).agg(F.countDistinct("owner").alias("owners")), "owners")
-    judged = each.join(owners, F.col("span.hash") == F.col("hash")).groupBy("row").agg(
-        F.array_sort(F.collect_list(F.when((F.col("span.rank") < len(KINDS)) | (F.col("owners") == 1), F.col("span")))).alias("all"),
-        F.count_if(F.col("owners") == 1).alias("n_owned"), F.count_if(F.col("owners") >= shared_by).alias("n_shared"))
+    holders = materialize(each.groupBy(F.col("span.hash").alias("hash")).agg(
+        F.greatest(F.countDistinct("owner"), F.countDistinct("content")).alias("holders")), "holders")
+    few = F.col("holders") < shared_by
+    judged = each.join(holders, F.col("span.hash") == F.col("hash")).groupBy("row").agg(
+        F.array_sort(F.collect_list(F.when((F.col("span.rank") < len(KINDS)) | few, F.col("span")))).alias("all"),
+        F.count_if(few).alias("n_owned"), F.count_if(~few).alias("n_shared"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.join(judged, "row", "left").select(
         "doc_id", *map(count, KINDS), _written(F.col("base")).alias("base_spans"),

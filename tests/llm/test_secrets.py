@@ -33,3 +33,13 @@ def test_spans(spark):
     assert scan(df.limit(0)).count() == 0
     plan = scan(df)._jdf.queryExecution().toString()
     assert not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_few_and_many_holders(spark):
+    two, hot, own = "Qw1" + "eR5" * 8, "Zx2" + "cV6" * 8, "Pl3" + "oK7" * 8
+    rows = [(1, f"key {two}", "a"), (2, f"key {two}", "b"), (3, f"mine {own}", "a"), (4, f"mine {own}", "a"), (5, f"mine {own}", "a"),
+            *((i, f"example {hot} number {i}", "a") for i in range(10, 40))]
+    found = {r.doc_id: (r.spans, r.n_owned, r.n_shared) for r in scan(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found[1] == found[2] == ("owned:4:31", 1, 0)  # a copy in a second source
+    assert found[3] == found[4] == found[5] == ("owned:5:32", 1, 0)  # copies of one text
+    assert all(found[i] == ("", 0, 1) for i in range(10, 40))  # pasted into many texts of one source
