@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorylens.llm import copies, mixing, neighbours, packing, repeats, secrets, shards, similar, tokenfile, toxicity
+from factorylens.llm import (
+    copies, middle, mixing, neighbours, packing, repeats, secrets, shards, similar, simhash, tokenfile, toxicity, turntree,
+)
 from factorylens.session import scratch_path
 
 
@@ -76,3 +78,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that stand earlier in the corpus."""
     return repeats.remove_repeats(_documents(spark, data_dir)).drop("kept")
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange all documents for fill-in-the-middle training, and rebuild them: lengths, form and digests."""
+    back = middle.restore(middle.fill_in_middle(_documents(spark, data_dir)))
+    return back.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+                       F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints lie within three bits of each other."""
+    return simhash.fingerprint_groups(_documents(spark, data_dir))
+
+
+def conversation_tree(conversations: DataFrame, cells: int = turntree.BLOCK_CELLS) -> DataFrame:
+    """The tree of all beginnings of conversations, and which conversations end at each node."""
+    ends = turntree.end_digests(conversations)
+    nobody = F.sha2(F.lit("").cast("binary"), 256)
+    return turntree.turn_tree(conversations, cells).join(ends, "path", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", nobody).alias("ends_sha256"))
