@@ -17,7 +17,7 @@ from factorylens.session import build_session, materialize, release_scratch
 
 
 def main(argv: list[str] | None = None) -> None:
-    names = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n)) and n not in {"Model"})
+    names = sorted(n for n, f in vars(jobs).items() if not n.startswith("_") and getattr(f, "__module__", "") == jobs.__name__)
     parser = argparse.ArgumentParser(prog="factorylens", description="Run one factorylens job over a folder of raw extracts.")
     parser.add_argument("job", choices=names)
     parser.add_argument("data_dir")
@@ -25,8 +25,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--shuffle-partitions", type=int, default=None)
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--out", default=None, help="write the result as Parquet to this folder (overwrite)")
+    parser.add_argument("--store", default=None, help="folder that keeps stored tables from run to run")
     args = parser.parse_args(argv)
-    spark = build_session(args.master, args.shuffle_partitions, f"factorylens-{args.job}")
+    kept = {"spark.factorylens.store.dir": args.store} if args.store else {}
+    spark = build_session(args.master, args.shuffle_partitions, f"factorylens-{args.job}", kept)
     df = materialize(getattr(jobs, args.job)(spark, args.data_dir), "result")
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -1,9 +1,9 @@
 """Runnable jobs: each takes a Spark session and the folder holding the raw extracts.
 
 Every job reads the whole raw tables below ``data_dir`` and returns a
-DataFrame.  Jobs that store tables write them below the shared checkpoint
-folder (``spark.checkpoint.dir``) unless a target is given to the library
-function they call.
+DataFrame.  Jobs that store tables keep them below the folder that
+``spark.factorylens.store.dir`` names, where the next run updates them;
+without it each run writes its own below ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorylens.plans import cash, cashplan, kpis, lines, measures, planning, publish, quality, reports, scenarios
-from factorylens.plans import model
+from factorylens.plans import (
+    cash, cashplan, current, kpis, lines, measures, model, planning, publish, quality, reports, scenarios, store,
+)
 from factorylens.plans.model import Model
-from factorylens.session import materialize, scratch_path
+from factorylens.session import materialize, scratch_path, store_path
 from factorylens.sources import extracts, files
 
 
@@ -32,66 +33,60 @@ def load_typed_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the order-line extracts into the stored current table (latest extract per order line)."""
-    m = _model(spark, data_dir)
-    return publish.upsert_current(
-        spark, scratch_path(spark, "current"), "sales_order_line", m.raw("sales_order_line"), ["order_id"], "extracted_at"
-    )
+    lines = _model(spark, data_dir).raw("sales_order_line")
+    return current.upsert(lines, store_path(spark, "current/sales_order_line"), ["order_id"], "extracted_at")
 
 
 def current_production_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert production reports into the stored current table (latest report per month and product)."""
-    m = _model(spark, data_dir)
-    return publish.upsert_current(
-        spark, scratch_path(spark, "current"), "production_report", m.raw("production_report"),
-        ["month_key", "product_key"], "reported_at",
-    )
+    reported = _model(spark, data_dir).raw("production_report")
+    return current.upsert(reported, store_path(spark, "current/production_report"), ["month_key", "product_key"], "reported_at")
 
 
 def current_inventory_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert stock reports into the stored current table (latest report per month and product)."""
-    m = _model(spark, data_dir)
-    return publish.upsert_current(
-        spark, scratch_path(spark, "current"), "inventory_report", m.raw("inventory_report"),
-        ["month_key", "product_key"], "reported_at",
-    )
+    reported = _model(spark, data_dir).raw("inventory_report")
+    return current.upsert(reported, store_path(spark, "current/inventory_report"), ["month_key", "product_key"], "reported_at")
 
 
 def sales_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the sales fact (partitioned by order month) and its quarantine."""
     m = _model(spark, data_dir)
-    base = scratch_path(spark, "model")
+    base = store_path(spark, "model")
     # Classified lines feed both the fact and the quarantine; they are merged and checked once.
     m.classified_sales_lines = materialize(m.classified_sales_lines)
-    publish.stored_fact(m, base, "sales_quarantine", lambda x: x.sales_quarantine)
-    return publish.stored_fact(m, base, "fact_sales_order", lambda x: x.sales)
+    publish.stored_table(m.sales_quarantine, base, "sales_quarantine")
+    return publish.stored_table(m.sales, base, "fact_sales_order")
 
 
 def sales_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current order lines rejected from the sales fact, one row per reason."""
-    return _model(spark, data_dir).sales_quarantine
+    """Store the current order lines rejected from the sales fact, one row per reason."""
+    return publish.stored_table(_model(spark, data_dir).sales_quarantine, store_path(spark, "model"), "sales_quarantine")
 
 
 def production_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the production fact, partitioned by month."""
-    m = _model(spark, data_dir)
-    return publish.stored_fact(m, scratch_path(spark, "model"), "fact_production", lambda x: x.production)
+    return publish.stored_table(_model(spark, data_dir).production, store_path(spark, "model"), "fact_production")
 
 
 def inventory_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the month-end stock fact, partitioned by month."""
-    m = _model(spark, data_dir)
-    return publish.stored_fact(m, scratch_path(spark, "model"), "fact_inventory", lambda x: x.inventory)
+    return publish.stored_table(_model(spark, data_dir).inventory, store_path(spark, "model"), "fact_inventory")
 
 
 def cash_ledger_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the cash fact, partitioned by month."""
-    m = _model(spark, data_dir)
-    return publish.stored_fact(m, scratch_path(spark, "model"), "fact_cashflow", lambda x: x.cash)
+    return publish.stored_table(_model(spark, data_dir).cash, store_path(spark, "model"), "fact_cashflow")
 
 
 def model_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the model and its report views, only when every check passes."""
-    return publish.model_publish(_model(spark, data_dir), scratch_path(spark, "published"))
+    """Publish the model and its report views together, if it meets the requirements."""
+    return store.publish_model(_model(spark, data_dir), store_path(spark, "published"))
+
+
+def stored_model_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the model once, then run the report views on the stored tables alone: rows and amounts by quarter."""
+    return store.view_totals(store.store_model(_model(spark, data_dir), store_path(spark, "stored_model")))
 
 
 def quality_gate_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +96,7 @@ def quality_gate_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute and store both KPI marts."""
-    return publish.kpi_mart_refresh(_model(spark, data_dir), scratch_path(spark, "marts"))
+    return publish.kpi_mart_refresh(_model(spark, data_dir), store_path(spark, "marts"))
 
 
 def write_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,13 +120,13 @@ def management_kpi_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_monthly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15-column monthly KPI mart."""
-    return kpis.mart_monthly_kpi(_model(spark, data_dir))
+    """Store the 15-column monthly KPI mart."""
+    return publish.stored_table(kpis.mart_monthly_kpi(_model(spark, data_dir)), store_path(spark, "kpis"), "mart_monthly_kpi")
 
 
 def mart_quarterly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 18-column quarterly KPI mart."""
-    return kpis.mart_quarterly_kpi(_model(spark, data_dir))
+    """Store the 18-column quarterly KPI mart."""
+    return publish.stored_table(kpis.mart_quarterly_kpi(_model(spark, data_dir)), store_path(spark, "kpis"), "mart_quarterly_kpi")
 
 
 def quarterly_cash_statement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stored outputs: staged extracts, current tables, built facts, KPI marts, quality report and the published model.
+"""Stored outputs: current tables, built facts, KPI marts and the quality report.
 
 Stored tables are written as numbered versions ``<base>/<name>/v=000001``;
 a version is complete once Spark's ``_SUCCESS`` marker exists, and readers
@@ -21,18 +21,14 @@ from pyspark.sql import functions as F
 from factorylens.functions.numeric import MONEY
 from factorylens.functions.periods import month_key_of
 from factorylens.operators.latest import latest_by_key
-from factorylens.plans import cash as cash_reports
-from factorylens.plans import kpis, quality, reports
+from factorylens.plans.store import FACT_MONTHS
+from factorylens.plans import kpis, quality
 from factorylens.plans.model import Model
 from factorylens.operators.scalars import with_totals
 from factorylens.session import filesystem_of, materialize
 from factorylens.sources.files import file_manifest, write_json_document
 
 
-class PublishRefusedError(RuntimeError):
-    """The check run failed, so nothing was published."""
-
-
 class QualityGateError(RuntimeError):
     """At least one check failed; the report and manifest were written first."""
 
@@ -76,90 +72,10 @@ def write_version(df: DataFrame, base: str, name: str, partition_by: Sequence[st
     return path
 
 
-def read_latest(spark: SparkSession, base: str, name: str) -> DataFrame | None:
-    """The highest complete version of a stored table."""
-    path = latest_version_path(base, name)
-    return spark.read.parquet(path) if path else None
-
-
-def upsert_current(
-    spark: SparkSession, base: str, name: str, batch: DataFrame, keys: Sequence[str], version_col: str
-) -> DataFrame:
-    """Merge a batch of versioned rows into a stored current table, latest version per key winning.
-
-    The merged table is written as a new version; the merge is idempotent
-    and order-free, so re-applying a batch or resuming after a stop gives
-    the same table.
-    """
-    current = read_latest(spark, base, name)
-    rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-    merged = latest_by_key(rows, keys, version_col)
-    path = write_version(merged, base, name)
-    return spark.read.parquet(path)
-
-
-# Month column each stored fact is partitioned by.
-FACT_PARTITIONS = {
-    "fact_sales_order": ["order_date_key"],
-    "fact_production": ["month_key"],
-    "fact_inventory": ["month_key"],
-    "fact_cashflow": ["date_key"],
-}
-
-
-def stored_fact(m: Model, base: str, name: str, builder) -> DataFrame:
-    """Write one built fact as a stored table (partitioned by month) and return the stored copy."""
-    built = builder(m)
-    path = write_version(built, base, name, FACT_PARTITIONS.get(name, []))
-    return m.spark.read.parquet(path).select(*built.columns)
-
-
-REPORT_VIEWS = {
-    "v_management_kpi_monthly": kpis.management_kpi_monthly,
-    "v_sales_mix": reports.sales_mix,
-    "v_inventory_health": reports.inventory_health,
-    "v_fulfillment_efficiency": reports.fulfillment_efficiency,
-    "v_cashflow_analysis": cash_reports.cashflow_analysis,
-}
-
-
-def model_publish(m: Model, target: str, require_passing_checks: bool = True) -> DataFrame:
-    """Full refresh of the published model, only after the check run passes.
-
-    Writes a new version of the calendar, the four dimensions and the four
-    facts, then defines the five report views over the published tables as
-    session views.  With a failing check run nothing is written and
-    ``PublishRefusedError`` is raised; the previous publication stays.
-    Returns one row per published object with its row count.
-    """
-    if require_passing_checks:
-        failed = quality.run_checks(m).filter(F.col("status") == "FAIL").select("check_name").collect()
-        if failed:
-            raise PublishRefusedError("checks failed: " + ", ".join(r["check_name"] for r in failed))
-    tables = {
-        "calendar": m.calendar,
-        "dim_product": m.products,
-        "dim_channel": m.channels,
-        "dim_region": m.regions,
-        "cash_category": m.categories,
-        "fact_sales_order": m.sales,
-        "fact_production": m.production,
-        "fact_inventory": m.inventory,
-        "fact_cashflow": m.cash,
-    }
-    rows = []
-    published = Model(m.spark, m.data_dir, m.first_month_key, m.months)
-    for name, df in tables.items():
-        path = write_version(df, target, name)
-        stored = m.spark.read.parquet(path)
-        stored.createOrReplaceTempView(name)
-        rows.append((name, "table", stored))
-    for name, fn in REPORT_VIEWS.items():
-        view = fn(published)
-        view.createOrReplaceTempView(name)
-        rows.append((name, "view", view))
-    frames = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("object_name"), F.lit(k).alias("object_kind"), "row_count") for n, k, df in rows]
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def stored_table(df: DataFrame, base: str, name: str) -> DataFrame:
+    """Write a table as its next version (facts partitioned by month) and return the stored copy."""
+    path = write_version(df, base, name, [FACT_MONTHS[name]] if name in FACT_MONTHS else [])
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def kpi_mart_refresh(m: Model, target: str) -> DataFrame:

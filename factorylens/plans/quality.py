@@ -165,20 +165,25 @@ def list_orphan_rows(m: Model) -> DataFrame:
     )
 
 
-def _violations(rule: Column) -> Column:
+def violations(rule: Column) -> Column:
     """Counts rows where the rule is false or unknown."""
     return F.count_if(~F.coalesce(rule, F.lit(False)))
 
 
-def check_row_rules(m: Model) -> DataFrame:
-    """Rows breaking each declared row rule, on current raw facts and the product dimension."""
+def sales_rules() -> dict[str, Column]:
+    """What must hold for every sales line."""
     c = F.col
-    sales_rules = {
+    return {
         "sales_ordered_positive": c("ordered_qty") > 0,
         "sales_shipped_range": (c("shipped_qty") >= 0) & (c("shipped_qty") <= c("ordered_qty")),
         "sales_amount_positive": c("net_sales") > 0,
         "sales_ship_after_order": c("shipped_date").isNull() | (c("shipped_date") >= c("order_date")),
     }
+
+
+def check_row_rules(m: Model) -> DataFrame:
+    """Rows breaking each declared row rule, on current raw facts and the product dimension."""
+    c = F.col
     prod_rules = {"production_nonnegative": (c("planned_units") >= 0) & (c("actual_good_units") >= 0) & (c("defect_units") >= 0)}
     inv_cols = [
         "beginning_inventory_qty", "production_receipts_qty", "demand_qty", "shipped_qty", "ending_inventory_qty",
@@ -192,14 +197,14 @@ def check_row_rules(m: Model) -> DataFrame:
     }
     frames = []
     for df, rules in [
-        (m.current_sales_core, sales_rules),
+        (m.current_sales_core, sales_rules()),
         (m.current_production, prod_rules),
         (m.current_inventory, inv_rules),
         (m.distinct_postings, cash_rules),
         (m.products, dim_rules),
     ]:
         names = list(rules)
-        one = df.agg(F.count(F.lit(1)).alias("rows_checked"), *[_violations(rules[n]).alias(n) for n in names])
+        one = df.agg(F.count(F.lit(1)).alias("rows_checked"), *[violations(rules[n]).alias(n) for n in names])
         stack = ", ".join(f"'{n}', `{n}`" for n in names)
         frames.append(one.selectExpr("rows_checked", f"stack({len(names)}, {stack}) as (rule_name, violations)"))
     return _union(frames).select("rule_name", F.col("rows_checked").cast("bigint"), F.col("violations").cast("bigint"))

@@ -67,6 +67,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
 
 
+def store_path(spark: SparkSession, name: str) -> str:
+    """Where a job keeps a table from one run to the next: below the folder that ``spark.factorylens.store.dir`` names.
+
+    Without that setting the job writes a table of its own, as ``scratch_path`` places it.
+    """
+    folder = spark.conf.get("spark.factorylens.store.dir", None)
+    return f"{folder.rstrip('/')}/{name}" if folder else scratch_path(spark, name)
+
+
 # Intermediate tables this process has written, for release_scratch.
 _written: dict[str, DataFrame] = {}
 

@@ -143,32 +143,3 @@ def file_manifest(spark: SparkSession, folder: str, partitions: int | None = Non
     n = partitions or max(1, min(len(listing), int(spark.conf.get("spark.sql.shuffle.partitions"))))
     paths = spark.createDataFrame(listing or [], "file_path string, _full_path string").repartition(n)
     return paths.mapInPandas(_hash_files, "file_path string, size_bytes bigint, sha256 string")
-
-
-class CsvSchemaError(ValueError):
-    """A CSV export's header does not name the declared columns."""
-
-
-def load_typed_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Load UTF-8 CSV with one header line into a declared schema; any malformed record fails the read.
-
-    The header must name exactly the declared columns (checked before
-    reading); values are parsed with the declared types in fail-fast mode,
-    and LF and CRLF line ends are both accepted.
-    """
-    from pyspark.sql import types as T
-
-    declared = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
-    header = read_csv_text(spark, path).columns
-    if [h.strip() for h in header] != declared.fieldNames():
-        raise CsvSchemaError(f"{path}: header {header} does not match {declared.fieldNames()}")
-    return (
-        spark.read.schema(declared)
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", False)
-        .csv(path)
-    )

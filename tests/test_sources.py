@@ -62,23 +62,3 @@ def test_manifest_matches_hashlib_including_hidden_files(spark):
             f.write(data)
     got = {r["file_path"]: (r["size_bytes"], r["sha256"]) for r in files.file_manifest(spark, folder).collect()}
     assert got == {k: (len(v), hashlib.sha256(v).hexdigest()) for k, v in blobs.items()}
-
-
-def test_typed_csv_round_trip_and_failures(spark, small_dir):
-    from factorylens.schemas import raw_schema
-
-    raw = extracts.read_raw(spark, small_dir, "cash_posting")
-    out = os.path.join(tempfile.mkdtemp(prefix="run-typed-"), "cash")
-    files.write_table_csv(raw, out, raw.columns)
-    back = files.load_typed_csv(spark, out, raw_schema("cash_posting"))
-    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
-    reordered = os.path.join(tempfile.mkdtemp(prefix="run-typed-"), "cash")
-    files.write_table_csv(raw, reordered, list(reversed(raw.columns)))
-    with pytest.raises(files.CsvSchemaError):
-        files.load_typed_csv(spark, reordered, raw_schema("cash_posting"))
-    folder = tempfile.mkdtemp(prefix="run-typed-")
-    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as f:
-        # A made-up malformed amount.
-        f.write("region_key,region_name,region_tier\r\nx1,Nord,Core\r\n")
-    with pytest.raises(Exception):
-        files.load_typed_csv(spark, folder, raw_schema("dim_region")).collect()
