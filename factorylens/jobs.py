@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from factorylens.plans import (
-    cash, cashplan, current, kpis, lines, measures, model, planning, publish, quality, reports, scenarios, store,
+    cash, cashplan, current, kpis, lines, measures, model, pages, planning, publish, quality, reports, reviews,
+    scenarios, store,
 )
 from factorylens.plans.model import Model
 from factorylens.session import materialize, scratch_path, store_path
@@ -296,6 +297,33 @@ def quarterly_cash_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return cashplan.quarterly_cash_forecast(_model(spark, data_dir))
 
 
+# Management reviews.
+
+def sales_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order month's sales as known at every later month end."""
+    return reviews.sales_as_reported(_model(spark, data_dir))
+
+
+def capacity_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants overloaded for two or more months in a row."""
+    return reviews.capacity_overload_alerts(_model(spark, data_dir))
+
+
+def receivables_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers owe by due month, against what they paid."""
+    return reviews.receivables_schedule(_model(spark, data_dir))
+
+
+def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly changes of each channel's profit by volume, price, discount and cost."""
+    return reviews.profit_bridge(_model(spark, data_dir))
+
+
+def sales_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected order lines per reason and order month."""
+    return reviews.sales_quarantine_summary(_model(spark, data_dir))
+
+
 # Measures and report pages.
 
 def evaluate_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,6 +331,16 @@ def evaluate_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.measure_overview(_model(spark, data_dir))
 
 
+def measure_overview_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered measure by calendar month."""
+    return measures.measure_overview(_model(spark, data_dir), "date_key")
+
+
+def report_pages_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All report pages for the last four quarters, family L, the first three channels and two regions."""
+    return pages.report_pages(_model(spark, data_dir), (17, 18, 19, 20), "L", (1, 2, 3), (1, 2))
+
+
 def overview_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overview cards under the channel slicer."""
     return measures.overview_cards(_model(spark, data_dir))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from factorylens import jobs
-from factorylens.plans import cash, kpis, measures, model, planning, publish, quality, reports, scenarios
+from factorylens.plans import cash, kpis, measures, model, planning, publish, quality, reports, reviews, scenarios
 from factorylens.sources import extracts
 
 # Key columns of each query's result (rows are matched on them; empty for one-row results).
@@ -71,6 +71,10 @@ RESULT_KEYS = {
     "quality_gate_run": (),
     "list_orphan_rows": ('fact_name', 'row_key'),
     "write_table_csv": ('cashflow_id',),
+    "sales_as_reported": ('order_month', 'as_of_month'),
+    "capacity_overload_alerts": ('plant_code', 'first_month'),
+    "receivables_schedule": ('date_key',),
+    "sales_quarantine_summary": ('date_key', 'reason'),
 }
 
 
@@ -140,4 +144,8 @@ def reference_sql() -> dict[str, str]:
         "quality_gate_run": publish.QUALITY_GATE_RUN_SQL,
         "list_orphan_rows": quality.LIST_ORPHAN_ROWS_SQL,
         "write_table_csv": jobs.WRITE_TABLE_CSV_SQL,
+        "sales_as_reported": reviews.SALES_AS_REPORTED_SQL,
+        "capacity_overload_alerts": reviews.CAPACITY_OVERLOAD_ALERTS_SQL,
+        "receivables_schedule": reviews.RECEIVABLES_SCHEDULE_SQL,
+        "sales_quarantine_summary": reviews.SALES_QUARANTINE_SUMMARY_SQL,
     }
