@@ -333,7 +333,7 @@ def evaluate_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_overview_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered measure by calendar month."""
-    return measures.measure_overview(_model(spark, data_dir), "date_key")
+    return measures.measure_overview_by_month(_model(spark, data_dir))
 
 
 def report_pages_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ def allocate_largest_remainder(
     weight: str | Column,
     tie_order: Sequence[str | Column],
     out_col: str,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Split each group's integer ``total`` over its rows in proportion to ``weight``.
 
@@ -46,12 +47,14 @@ def allocate_largest_remainder(
     integral ``div``), so ties never depend on floating point.  Group sums
     come from an aggregate joined back, and the remainder ranking uses the
     skew-safe ordered prefix sum, so a very large group is never handled by
-    a single task.
+    a single task.  ``few_groups`` says that the number of groups is fixed, as with
+    calendar periods: their sums are then broadcast and the rows stay where they are.
     """
     group_cols = list(group_cols)
+    reach = F.broadcast if few_groups else (lambda sums: sums)
     base = df.withColumn("_T", _as_col(total).cast("bigint")).withColumn("_w", _as_col(weight).cast(_WIDE))
     sums = base.groupBy(*group_cols).agg(F.sum("_w").cast(_WIDE).alias("_wsum"))
-    x = _null_safe_join(base, sums, group_cols)
+    x = _null_safe_join(base, reach(sums), group_cols)
     scaled = F.abs(F.col("_T")).cast(_WIDE) * F.col("_w")
     x = (
         x.withColumn("_num", scaled.cast(_WIDE))
@@ -60,7 +63,7 @@ def allocate_largest_remainder(
     )
     x = materialize(x)
     floors = x.groupBy(*group_cols).agg(F.sum("_floor").alias("_floor_sum"))
-    x = _null_safe_join(x, floors, group_cols)
+    x = _null_safe_join(x, reach(floors), group_cols)
     x = ordered_row_number(
         x, group_cols, [F.col("_rem").desc(), *[_as_col(c) for c in tie_order]], "_rank", materialize_input=False
     )

@@ -107,9 +107,10 @@ def disaggregate_sales_controls(m: Model) -> DataFrame:
         ctl.join(monthly, ["quarter_seq", "product_family"]),
         ["quarter_seq", "product_family"], "_control_cents", "_month_cents", ["date_key"], "_month_part",
     ).select("quarter_seq", "product_family", "date_key", "_month_part")
-    x = lines.join(months, ["quarter_seq", "product_family", "date_key"])
+    # Three months for each control at most.
+    x = lines.join(F.broadcast(months), ["quarter_seq", "product_family", "date_key"])
     out = allocate_largest_remainder(
-        x, ["quarter_seq", "product_family", "date_key"], "_month_part", "_cents", ["order_id"], "_alloc_cents"
+        x, ["quarter_seq", "product_family", "date_key"], "_month_part", "_cents", ["order_id"], "_alloc_cents", few_groups=True
     )
     return out.select(
         "order_id", "quarter_seq", "product_family",

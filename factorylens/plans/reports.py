@@ -132,9 +132,19 @@ def inventory_alerts(m: Model, quarter_seq: int = 20) -> DataFrame:
     )
 
 
-def _cents(c: F.Column) -> F.Column:
-    """Whole cents of a 2-place decimal as an exactly representable double."""
-    return (c * 100).cast("bigint").cast("double")
+def exact_ratio_key(num: str, den: str) -> F.Column:
+    """A sortable key of ``num / den`` for money, ``den`` above 0: equal exactly when the fractions are.
+
+    It holds 27 decimals of the quotient, nine at a time.  Fractions of amounts below ten
+    billion differ before that.
+    """
+    rest, whole = (F.col(c).cast("decimal(18,2)") * 100 for c in (num, den))
+    rest, whole, digits = rest.cast("decimal(19,0)"), whole.cast("decimal(19,0)"), []
+    for _ in range(3):
+        scaled = (rest * F.lit(10**9)).cast("decimal(38,0)")
+        digits.append(F.call_function("div", scaled, whole))
+        rest = (scaled % whole).cast("decimal(19,0)")
+    return F.array(*digits)
 
 
 def _line_sums(m: Model, key: str) -> DataFrame:
@@ -290,8 +300,9 @@ def sales_mix(m: Model) -> DataFrame:
         sum_long("ordered_qty").alias("ordered_qty"),
         sum_money("gross_profit").alias("gross_profit"),
     )
-    qt = m.sales.groupBy("quarter_seq").agg(sum_money("net_sales").alias("_q_total"))
-    x = g.join(qt, "quarter_seq")
+    # One total per quarter of the calendar, taken from the grouped rows.
+    qt = g.groupBy("quarter_seq").agg(sum_money("net_sales").alias("_q_total"))
+    x = g.join(F.broadcast(qt), "quarter_seq")
     return x.select(
         "quarter_seq", "product_key", "channel_key", "region_key", "net_sales", "ordered_qty", "gross_profit",
         ratio("gross_profit", "net_sales").alias("gross_margin"),
@@ -302,9 +313,8 @@ def sales_mix(m: Model) -> DataFrame:
 def product_ranking(m: Model) -> DataFrame:
     """Per sold product: sales, profit, margin, share and dense ranks by sales and by margin.
 
-    Margins are ranked on the quotient of whole cents, which is the
-    correctly rounded value of the exact fraction, so equal fractions
-    always share a rank.  Both ranks are computed without gathering the
+    Margins are ranked as exact fractions, so only equal ones share a rank.
+    Both ranks are computed without gathering the
     catalogue into one task (see ``dense_rank_desc``).
     """
     g = m.sales.groupBy("product_key").agg(
@@ -313,7 +323,7 @@ def product_ranking(m: Model) -> DataFrame:
     total = m.sales.agg(sum_money("net_sales").alias("_total"))
     x = with_totals(g, total).join(m.products.select("product_key", "sku"), "product_key", "left")
     # One row per sold product; it feeds both ranks and the final join, so it is written once.
-    x = materialize(x.withColumn("_margin_key", _cents(F.col("gross_profit")) / _cents(F.col("net_sales"))))
+    x = materialize(x.withColumn("_margin_key", exact_ratio_key("gross_profit", "net_sales")))
     x = dense_rank_desc(x, "net_sales", "sales_rank")
     x = dense_rank_desc(x, "_margin_key", "margin_rank")
     return x.select(

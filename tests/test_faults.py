@@ -77,3 +77,21 @@ def test_failed_checks_give_a_failing_exit(spark, small_dir, monkeypatch):
     with pytest.raises(SystemExit) as stop:
         cli.main(["quality_gate_run", small_dir, "--master", "local[*]"])
     assert stop.value.code
+
+
+def test_near_equal_margins_rank_apart(spark):
+    """Made-up amounts whose margins agree to 17 digits, which doubles cannot tell apart."""
+    rows = [(1, "999999999.98", "333333333.33"), (2, "999999999.95", "333333333.32"), (3, "3.00", "-1.00"), (4, "300.00", "-100.00"), (5, "3.00", "-1.01")]
+    rows += [(6, "9999999999.99", "3333333333.33"), (7, "3.00", "1.00"), (8, "9999999999.98", "3333333333.33")]
+    df = spark.createDataFrame([(k, Decimal(n), Decimal(p)) for k, n, p in rows], "k int, net decimal(18,2), profit decimal(18,2)")
+    key = {r["k"]: r["key"] for r in df.withColumn("key", reports.exact_ratio_key("profit", "net")).collect()}
+    from fractions import Fraction
+
+    exact = {k: Fraction(p) / Fraction(n) for k, n, p in rows}
+    assert all((key[a] < key[b]) == (exact[a] < exact[b]) and (key[a] == key[b]) == (exact[a] == exact[b]) for a in key for b in key)
+
+
+def test_unrelated_groupings_are_refused(spark, small_dir):
+    with pytest.raises(ValueError, match="unrelated"):
+        measures.evaluate(Model(spark, small_dir), ["produced_units", "cash_outflow"], ["product_key", "flow_category"])
+    assert measures.evaluate(Model(spark, small_dir), ["total_sales", "cash_outflow"], ["channel_key"]).count() == 6
