@@ -171,25 +171,27 @@ REFERENCES = [
 ]
 
 
+def _count(df: DataFrame) -> int:
+    return df.agg(F.count("*")).first()[0]
+
+
 def publication_faults(m: Model, draft: Draft) -> dict[str, int]:
-    """What bars a drafted model from being published: each failed requirement with its number of breaches."""
+    """What bars a drafted model from being published: each failed requirement with its number of breaches.
+
+    Every requirement is a query of its own, so the driver plans one at a time.
+    """
     def table(name: str) -> DataFrame:
         return published_table(m.spark, draft.content, name)
 
-    found = [quality.check_row_counts(m).select(
-        F.concat(F.lit("row count of "), "table_name").alias("fault"), (F.col("status") == "FAIL").cast("long").alias("breaches"))]
+    faults = {f"row count of {r['table_name']}": abs(r["expected_rows"] - r["actual_rows"]) for r in quality.check_row_counts(m).collect()}
     for name, keys in UNIQUE_KEYS.items():
-        repeated = table(name).groupBy(*keys).count().agg(F.count_if(F.col("count") > 1).alias("breaches"))
-        found.append(repeated.select(F.lit(f"repeated {', '.join(keys)} in {name}").alias("fault"), "breaches"))
+        faults[f"repeated {', '.join(keys)} in {name}"] = _count(table(name).groupBy(*keys).count().filter("count > 1"))
     for name, key, dimension in REFERENCES:
         # Few distinct keys are left of a fact before they meet the dimension.
-        unknown = table(name).select(key).distinct().join(table(dimension), key, "left_anti").agg(F.count("*").alias("breaches"))
-        found.append(unknown.select(F.lit(f"unknown {key} in {name}").alias("fault"), "breaches"))
-    rules = quality.sales_rules()
-    broken = table("fact_sales_order").agg(*[quality.violations(rule).alias(name) for name, rule in rules.items()])
-    found += [broken.select(F.lit(name).alias("fault"), F.col(name).alias("breaches")) for name in rules]
-    faults = reduce(DataFrame.unionByName, found).filter("breaches > 0")
-    return {r["fault"]: r["breaches"] for r in faults.collect()}
+        faults[f"unknown {key} in {name}"] = _count(table(name).select(key).distinct().join(table(dimension), key, "left_anti"))
+    broken = [quality.violations(rule).alias(name) for name, rule in quality.sales_rules().items()]
+    faults.update(table("fact_sales_order").agg(*broken).first().asDict())
+    return {fault: n for fault, n in faults.items() if n}
 
 
 class PublishRefusedError(RuntimeError):
@@ -216,7 +218,6 @@ def publish_model(m: Model, target: str) -> DataFrame:
     draft.write("qa_checks", quality.run_checks(m))
     draft.publish()
     stored = StoredModel(m.spark, target)
-    objects = [(name, "table", stored.table(name)) for name in stored.publication["tables"]]
-    objects += [(name, "view", view) for name, view in define_views(stored).items()]
-    return reduce(DataFrame.unionByName, [df.agg(F.count("*").alias("row_count")).select(
-        F.lit(name).alias("object_name"), F.lit(kind).alias("object_kind"), "row_count") for name, kind, df in objects])
+    objects = [(name, "table", _count(stored.table(name))) for name in stored.publication["tables"]]
+    objects += [(name, "view", _count(view)) for name, view in define_views(stored).items()]
+    return m.spark.createDataFrame(objects, "object_name string, object_kind string, row_count long")
