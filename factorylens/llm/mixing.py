@@ -34,7 +34,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(earlier), F.lit(0.0))
     others = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(earlier), F.lit(0.0))
     x = x.withColumn("level", left / others).withColumn("free", F.col("limit") > F.col("weight") * F.col("level"))
-    level = F.min(F.when(F.col("free"), F.struct(F.col("limit") / F.col("weight"), "level"))).over(everything)["level"]
+    # The first free source counts, in the order of the running sums: sources may tie.
+    place = [F.col("limit") / F.col("weight"), F.col("source").isNull(), F.col("source")]
+    level = F.min(F.when(F.col("free"), F.struct(*place, "level"))).over(everything)["level"]
     return x.select("source", "source_size", F.when(F.col("free"), F.col("weight") * level)
                     .otherwise(F.col("limit")).alias("target"))
 

@@ -19,30 +19,53 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
+_SPANS = "array<struct<start: int, rank: int, end: int, kind: string, hash: long, length: int, mixed: boolean>>"
+# Matches whose places are gathered at once.
+_PIECE = 256
 # Long mixed strings: secrets only while few hold them.
 OWNED = (r"[A-Za-z0-9+/_-]{20,}", 0, 20)
 
 
+def _starts(matches: Column) -> Column:
+    """Where each match starts, from ``gap`` (characters before it) and ``size``, by one running sum.
+
+    Places are gathered in pieces, as every step copies the array it adds to.
+    """
+    def place(so_far: Column, m: Column) -> Column:
+        start = so_far["at"] + m["gap"]
+        return F.struct((start + m["size"]).alias("at"), F.array_append(so_far["found"], start).alias("found"))
+
+    def piece(so_far: Column, part: Column) -> Column:
+        here = F.aggregate(part, F.struct(so_far["at"].alias("at"), F.array().cast("array<int>").alias("found")), place)
+        return F.struct(here["at"].alias("at"), F.array_append(so_far["found"], here["found"]).alias("found"))
+
+    parts = F.transform(F.sequence(F.lit(0), F.floor(F.size(matches) / _PIECE).cast("int")), lambda k: F.slice(matches, k * _PIECE + 1, _PIECE))
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<int>>").alias("found"))
+    return F.flatten(F.aggregate(parts, nothing, piece)["found"])
+
+
 def spans(text: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
     """Array of (start, rank, end, kind, hash) for the matches of ``pattern``, in code points.
 
     The texts between matches and the matches themselves alternate, so their
     lengths give the places.
     """
-    gaps = F.transform(F.split(text, pattern, -1), F.char_length)
-    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    total = lambda lengths, n: F.aggregate(F.slice(lengths, 1, n), F.lit(0), lambda a, x: a + x)
-
-    def span(found: Column, i: Column) -> Column:
-        start = total(gaps, i + 1) + total(F.transform(whole, F.char_length), i)
-        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.char_length(found["whole"])).alias("end"),
+    def span(found: Column) -> Column:
+        return F.struct(found["start"].alias("start"), F.lit(rank).alias("rank"), (found["start"] + found["size"]).alias("end"),
                         F.lit(kind).alias("kind"), F.xxhash64(found["value"]).alias("hash"),
                         F.char_length(found["value"]).alias("length"), _mixed(found["value"]).alias("mixed"))
 
-    pairs = F.arrays_zip(whole.alias("whole"), values.alias("value"))
-    return F.when(text.rlike(pattern), F.filter(F.transform(pairs, span), lambda s: s["length"] >= least)).otherwise(
-        F.filter(F.transform(F.array(F.struct(F.lit("").alias("whole"), F.lit("").alias("value"))), span), lambda s: F.lit(False)))
+    def placed(matches: Column) -> Column:
+        return F.filter(F.transform(F.arrays_zip(
+            matches["size"].alias("size"), matches["value"].alias("value"), _starts(matches).alias("start")), span), lambda s: s["length"] >= least)
+
+    gaps = F.transform(F.split(text, pattern, -1), F.char_length)
+    sizes = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.char_length)
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    matches = F.arrays_zip(F.slice(gaps, 1, F.size(sizes)).alias("gap"), sizes.alias("size"), values.alias("value"))
+    # The transform binds the matches to a name: a text is cut once, however many it holds.
+    found = F.flatten(F.transform(F.array(matches), placed))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
 
 
 def _mixed(value: Column) -> Column:

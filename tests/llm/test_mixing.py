@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from factorylens.llm.mixing import mix
+from factorylens.llm.mixing import mix, source_targets
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -55,3 +55,13 @@ def test_taken_words_come_near_the_targets(spark):
         sizes[r.source] += r.size
     check(rows, targets(sizes))
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mix(docs.repartition(5)).collect()))
+
+
+def test_tied_sources_share_everything(spark):
+    """Sources that reach their limits together, by equal sizes or by sizes in proportion to their weights."""
+    for sizes in ({"a": 100, "b": 200, "c": 300}, {k: 100 for k in "abcdef"}, {"a": 50, "b": 50, "c": 1, None: 1}, {"a": 5, "b": 0, None: 0}):
+        rows = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        got = {r["source"]: r["target"] for r in source_targets(rows).collect()}
+        want = targets(sizes)
+        assert all(abs(got[s] - want[s]) < 1e-9 * max(1, want[s]) and got[s] >= 0 for s in sizes), (sizes, got, want)
+        assert abs(sum(got.values()) - sum(sizes.values())) < 1e-6

@@ -1,5 +1,7 @@
 """The stages one after the other on small documents."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from factorylens.session import scratch_path
 from tests.llm.conftest import ODD_TEXTS
@@ -7,7 +9,8 @@ from tests.llm.conftest import ODD_TEXTS
 
 def test_stages_keep_columns_and_clean_documents(spark, odd_docs):
     folder = scratch_path(spark, "corpus")
-    docs = odd_docs.unionByName(odd_docs.limit(0))
+    # Columns with the names that stages would use inside must come back as they were.
+    docs = odd_docs.withColumns({"row": F.lit(7), "times": F.lit(8), "copies": F.lit(9)})
     docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     counts = []
@@ -16,6 +19,7 @@ def test_stages_keep_columns_and_clean_documents(spark, odd_docs):
         assert out.columns == docs.columns
         docs = out
         counts.append(docs.count())
+        assert docs.filter("row = 7 and times = 8 and copies = 9").count() == counts[-1]
     texts = {t for _, t, _ in ODD_TEXTS if t}
     assert counts[0] == len(ODD_TEXTS) and counts[1] == 8 and counts[2] == 7
     assert {r.text for r in docs.collect()} <= texts | {None, ""}

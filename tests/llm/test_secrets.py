@@ -43,3 +43,10 @@ def test_few_and_many_holders(spark):
     assert found[1] == found[2] == ("owned:4:31", 1, 0)  # a copy in a second source
     assert found[3] == found[4] == found[5] == ("owned:5:32", 1, 0)  # copies of one text
     assert all(found[i] == ("", 0, 1) for i in range(10, 40))  # pasted into many texts of one source
+
+
+def test_many_matches_in_one_text(spark):
+    """Made-up assignments, so many that work per match must not grow with their number."""
+    text = "".join(f"token=made{k:05d}up é\n" for k in range(40_000))
+    row = scan(spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string")).first()
+    assert row.n_assign == 40_000 and row.base_spans == ",".join(base(text))
