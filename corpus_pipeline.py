@@ -15,37 +15,47 @@ from factorylens.llm.queries import tokenizer_file
 from factorylens.session import materialize
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until the documents have no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, and that column's name."""
+    row = _unused(docs, "row")
+    return materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are likelier clean than toxic."""
+    """Documents that are likelier clean than toxic; null and empty texts are scored like others, repeated rows alike."""
     score = toxicity.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return docs.withColumn("_score", score(F.col("text"))).filter("_score < 0.5").drop("_score")
+    return docs.filter(score(F.col("text")) < 0.5)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of equal texts, that with the smallest id."""
-    rows = _numbered(docs)
-    kept = copies.group_copies(rows, row="_row").filter("kept").select(F.col("row").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    """One document of each group of equal texts, that with the smallest id; null texts equal empty ones, null ids come last."""
+    rows, row = _numbered(docs)
+    kept = copies.group_copies(rows, row=row).filter("kept").select(F.col("row").alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and all others."""
-    rows = _numbered(docs)
-    groups = similar.similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
-    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    """One document of each group of near duplicates, and all others, those without words among them."""
+    rows, row = _numbered(docs)
+    groups = similar.similar_groups(rows.select(F.col(row).alias("doc_id"), "text"))
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them."""
-    rows = _numbered(docs)
-    taken = mixing.mix(rows, row="_row").filter("copies > 0").select(F.col("row").alias("_row"), "copies")
-    again = rows.join(taken, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return again.select(*docs.columns)
+    """Documents as often as the mix takes them; null sources form one source, texts without words come as often as their source is taken whole."""
+    rows, row = _numbered(docs)
+    times = _unused(docs, "times")
+    taken = mixing.mix(rows, row=row).filter("copies > 0").select(F.col("row").alias(row), F.col("copies").alias(times))
+    return rows.join(taken, row).withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
