@@ -32,9 +32,11 @@ from factorylens.session import materialize, release_scratch
 GROUPS = 256
 # Counters of the histogram, and how they are cut for summing.
 _COUNTERS, _BLOCK = 1 << 20, 1 << 12
-# Documents of one block that a tree task holds.
-_MEMBERS = 512
+# Documents of one block that a tree holds, and about how many a task gets.
+_MEMBERS, _TASK = 512, 1 << 12
 _NODE = 16
+# What a member of a task does: search the tree, be held in it, or both.
+_ASKS, _HELD, _BOTH = 0, 1, 2
 
 
 def shingle_frequencies(docs: DataFrame) -> np.ndarray:
@@ -162,6 +164,35 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int)
     return links
 
 
+def _met_in_trees(members: DataFrame, rows: int, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of different roots that may be similar by ``percent`` or more.
+
+    Of the members with one ``place``, ``low`` and ``high``, those held make a
+    tree of group counts, and those that ask search it.  Most trees are small, so
+    a task gets several; ``rows`` is the number of members.
+    """
+
+    def search(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["place", "low", "high"])
+        points = np.stack([np.frombuffer(c, f"<u{len(c) // GROUPS}") for c in pdf["counts"]]).astype(np.int32)
+        n, node, root, role = (pdf[c].to_numpy() for c in ("n", "node", "root", "role"))
+        tree = pdf[["place", "low", "high"]].to_numpy()
+        starts = np.flatnonzero(np.concatenate(([True], (tree[1:] != tree[:-1]).any(axis=1), [True])))
+        found = []
+        for start, end in zip(starts[:-1], starts[1:]):
+            asks, held = (start + np.flatnonzero(role[start:end] != other) for other in (_HELD, _ASKS))
+            a, b = CountTree(points[held], n[held]).search(points[asks], n[asks], percent)
+            a, b = asks[a], held[b]
+            keep = root[a] != root[b]
+            found.append(np.stack((node[a[keep]], node[b[keep]])))
+        a, b = np.concatenate(found, axis=1)
+        return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)}).drop_duplicates()
+
+    points = members.join(nodes.select("node", "n", "counts"), "node")
+    task = F.pmod(F.xxhash64("place", "low", "high"), F.lit(1 + rows // _TASK))
+    return points.groupBy(task).applyInPandas(search, "a long, b long").distinct()
+
+
 def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents whose sets of five-word shingles are similar by ``percent`` or more, directly or through others.
 
@@ -189,37 +220,32 @@ def similar_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     around = F.max(F.struct("central", "node")).over(meet)["node"]
     stars = shared.join(central, "node").withColumn("first", around).filter("node != first").groupBy("node", "first").agg(
         F.count("*").alias("count"))
-    best = stars.groupBy("node").agg(F.max(F.struct("count", "first")).alias("best"))
-    links = _verified(best.select(F.col("node").alias("a"), F.col("best.first").alias("b")), docs, nodes, percent)
+    best = materialize(stars.groupBy("node").agg(F.max(F.struct("count", "first"))["first"].alias("place")), "stars")
+    blocks = F.ceil(F.col("held") / _MEMBERS)
+    places = best.groupBy("place").agg(F.count("*").alias("held"))
+    asking = places.select("place", F.col("place").alias("node"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("low"),
+                           F.lit(_ASKS).alias("role"))
+    around = best.join(places, "place").select("place", "node", F.pmod(F.xxhash64("node"), blocks).alias("low"), F.lit(_HELD).alias("role"))
+    members = asking.unionByName(around).withColumn("high", F.col("low")).withColumn("root", F.col("node"))
+    links = _verified(_met_in_trees(members, 2 * best.count(), nodes, percent), docs, nodes, percent)
 
     # Then trees find all other pairs that may be similar and are not in one group yet.
-    rooted = shared.join(connected(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = shared.join(connected(links), "node", "left").select("shingle", "node", F.coalesce("root", "node").alias("root"))
     rooted = materialize(rooted, "rooted")
+    release_scratch(docs.sparkSession, shared, best)
     mark = F.xxhash64("node").cast("decimal(38,0)")
     apart = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("held"),
                                           F.sum(mark).alias("mark")).filter("low != high")
-    apart = apart.groupBy("held", "mark").agg(F.min("shingle").alias("shingle"))  # shingles held by the same documents
-    blocks = F.ceil(F.col("held") / _MEMBERS)
+    # Shingles held by the same documents count once.
+    apart = materialize(apart.groupBy("held", "mark").agg(F.min("shingle").alias("shingle")), "apart")
+    rows = apart.agg(F.sum(F.col("held") * blocks)).first()[0] or 0
     block = F.pmod(F.xxhash64("node"), blocks)
-    members = rooted.join(apart, "shingle").join(nodes.select("node", "n", "counts"), "node").select(
-        "shingle", "node", "root", "n", "counts", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    members = members.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-
-    def search(pdf: pd.DataFrame) -> pd.DataFrame:
-        points = np.stack([np.frombuffer(c, f"<u{len(c) // GROUPS}") for c in pdf["counts"]]).astype(np.int32)
-        n, node, root, side = (pdf[c].to_numpy() for c in ("n", "node", "root", "block"))
-        across = pdf["low"].iloc[0] != pdf["high"].iloc[0]
-        left = side == pdf["low"].iloc[0]
-        right = ~left if across else left
-        tree = CountTree(points[right], n[right])
-        a, b = tree.search(points[left], n[left], percent)
-        a, b = np.flatnonzero(left)[a], np.flatnonzero(right)[b]
-        keep = root[a] != root[b]
-        a, b = node[a[keep]], node[b[keep]]
-        return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)}).drop_duplicates()
-
-    found = members.groupBy("shingle", "low", "high").applyInPandas(search, "a long, b long").distinct()
-    links = links.unionByName(_verified(found, docs, nodes, percent))
+    members = rooted.join(apart, "shingle").select(
+        F.col("shingle").alias("place"), "node", "root", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    role = F.when(F.col("block") == F.col("other"), _BOTH).when(F.col("block") < F.col("other"), _ASKS).otherwise(_HELD)
+    members = members.select("place", "node", "root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                             role.alias("role"))
+    links = links.unionByName(_verified(_met_in_trees(members, rows, nodes, percent), docs, nodes, percent))
 
     grouped = nodes.select("node", "doc_id").join(connected(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     grouped = materialize(grouped, "grouped")
