@@ -40,6 +40,8 @@ _FOLLOWED = 12
 # Readings kept of one word, and how much less likely (as a logarithm) than the best they may be.
 _READINGS = 5
 _WITHIN = 5.0
+# Running hash of a reading.
+_BASE, _PRIME = 1_000_003, (1 << 127) - 1
 
 
 def _class_of(c: str) -> int:
@@ -99,24 +101,33 @@ def readings(word: str, model: LetterModel) -> list[str]:
     return [t for _, t in _readings(word, model)]
 
 
+def _spelled(path: tuple | None) -> str:
+    letters = []
+    while path:
+        path, letter = path
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
 def _readings(word: str, model: LetterModel) -> list[tuple[float, str]]:
     size, row, table = _OTHER + 1, model.row, model.table
-    best = {"": (0.0, 0)}
+    # Readings are known by a running hash and point back letter by letter, so a step costs the same in words of any length.
+    best = {0: (0.0, 0, None)}
     for i, c in enumerate(word):
         options = [(x, _class_of(x), x != c) for x in (c if c.isalpha() else LOOKALIKES.get(c, ""))]
         # No letter at all, or one drawn out.
         skip = not options or i > 0 and c == word[i - 1] and c * 3 in word[max(0, i - 2):i + 3]
-        reached = {text: (score - 1, before) for text, (score, before) in best.items()} if skip else {}
-        for text, (score, before) in best.items():
+        reached = {text: (score - 1, before, path) for text, (score, before, path) in best.items()} if skip else {}
+        for text, (score, before, path) in best.items():
             after = table[row[before]]
             for letter, to, changed in options:
-                longer, value = text + letter, score + float(after[to]) - changed
+                longer, value = (text * _BASE + ord(letter)) % _PRIME, score + float(after[to]) - changed
                 if longer not in reached or value > reached[longer][0]:
-                    reached[longer] = value, (before * size + to) % len(row)
+                    reached[longer] = value, (before * size + to) % len(row), (path, letter)
         if len(reached) > _FOLLOWED:
             reached = dict(nlargest(_FOLLOWED, reached.items(), key=lambda r: r[1][0]))
         best = reached
-    ends = nlargest(_READINGS, ((score + float(table[row[before], 0]), text) for text, (score, before) in best.items()))
+    ends = nlargest(_READINGS, ((score + float(table[row[before], 0]), _spelled(path)) for score, before, path in best.values()))
     return [e for e in ends if e[0] > ends[0][0] - _WITHIN]
 
 

@@ -1,6 +1,7 @@
 """Restored words, and accuracy on held-out documents.  All insults and disguises here are made up for the test."""
 
 import random
+import time
 import zlib
 
 import pyarrow as pa
@@ -47,6 +48,18 @@ def test_hidden_letters_are_told_by_the_whole_word(spark):
     assert [evidence(pa.array(["a p*t"]), model, w).tolist() for w in ({"pit ": 2.0}, {"pot ": 2.0}, {"pit ": 1.0, "pot ": 2.0})] == [[2.0]] * 3
 
 
+def test_long_disguised_words_take_time_in_proportion(made):
+    model = letter_model(made[0])
+
+    def seconds(times):
+        began = time.process_time()
+        assert len(restored("h0us3r1v3r" * times, model)) == 10 * times
+        return time.process_time() - began
+
+    seconds(100)
+    assert seconds(16_000) < 10 * seconds(4_000)
+
+
 def test_held_out_documents(made):
     docs, labels = made
     rows = score(docs, labels).collect()
