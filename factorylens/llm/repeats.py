@@ -9,6 +9,11 @@ with a hash of all bytes that a run around them can reach:
 * where they differ, a passage begins or ends nearby.  The bytes around such
   anchors are put together, and a suffix array of them brings equal runs side by side.
 
+A very common passage puts one anchor into a large part of all texts.  Such a group
+is split by content: the runs of each half of the places around the anchor share a
+longer string, which is the anchor of a new, smaller group.  Halving ends at single
+runs, where all members are equal, so groups of any size come to an end.
+
 About one position in 32 leaves the task that reads it, and texts move only to
 meet their results.
 """
@@ -33,7 +38,7 @@ GRAM = 32
 _FACTOR = 0x9E3779B97F4A7C15
 # Stands between texts; no UTF-8 text holds this byte.
 _PAD = 255
-# Occurrences of one anchor that a task compares at once.
+# Occurrences of one anchor that are compared at once; larger groups are split first.
 _MEMBERS = 4096
 # Bytes in a symbol of the suffix array.
 _WORD = 8
@@ -136,7 +141,7 @@ def _marks(docs: DataFrame, length: int) -> DataFrame:
 
 def _surroundings(docs: DataFrame, asked: DataFrame, length: int) -> DataFrame:
     """The bytes around each anchor in ``asked`` that a run holding it can reach."""
-    places = asked.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("anchor", "pos", "parts")).alias("places"))
+    places = asked.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("anchor", "pos", "members")).alias("places"))
     before = length - GRAM
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,13 +150,57 @@ def _surroundings(docs: DataFrame, asked: DataFrame, length: int) -> DataFrame:
                 raw, _ = padded([(batch.column(2)[row].as_py() or "").encode()], length)
                 held, text = batch.column(3)[row].as_py(), raw.tobytes()
                 bytes_of = [text[length + x["pos"] - before:2 * length + x["pos"]] for x in held]
-                columns = [pa.array([x["anchor"] for x in held], pa.int64()), pa.array([x["parts"] for x in held], pa.int32()),
+                columns = [pa.array([x["anchor"] for x in held], pa.int64()), pa.array([x["members"] for x in held], pa.int64()),
                            pa.array([batch.column(0)[row].as_py()] * len(held), pa.int64()),
                            pa.array([batch.column(1)[row].as_py()] * len(held), pa.int32()),
                            pa.array([x["pos"] for x in held], pa.int32()), pa.array(bytes_of, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "parts", "doc_id", "tag", "pos", "bytes"])
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "members", "doc_id", "tag", "pos", "bytes"])
+
+    return _met(docs, places, "inner").mapInArrow(run, "anchor long, members long, doc_id long, tag int, pos int, bytes binary")
+
+
+def _halved(near: DataFrame, length: int) -> DataFrame:
+    """Each member once for the first half of its runs, those from ``low`` to ``high``, and once for the second.
+
+    ``anchor`` is now a hash of the bytes that all runs of the half have in common,
+    and ``around`` one of all bytes that they reach.  A half without a run inside
+    the text is left out.
+    """
+    names = ["anchor", "around", "low", "high", "doc_id", "tag", "pos", "bytes"]
 
-    return _met(docs, places, "inner").mapInArrow(run, "anchor long, parts int, doc_id long, tag int, pos int, bytes binary")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(s, 2048) for s in range(0, len(batch), 2048)):
+                raw = np.frombuffer(b"".join(part.column(5).to_pylist()), np.uint8).reshape(len(part), -1)
+                h, pads = gram_hashes(raw), np.cumsum(np.pad(raw == _PAD, ((0, 0), (1, 0))), axis=1)
+                real = pads[:, length:] == pads[:, : raw.shape[1] - length + 1]
+                low, high = part.column(0).to_numpy(), part.column(1).to_numpy()
+                for a, b in sorted(set(zip(low.tolist(), high.tolist()))):
+                    middle = (a + b) // 2
+                    for first, last in ((a, middle), (middle + 1, b)):
+                        rows = np.flatnonzero((low == a) & (high == b) & real[:, first:last + 1].any(axis=1))
+                        shared = joined(h[rows], np.array([last]), first + length - last)[:, 0]
+                        shared = mixed(shared + np.uint64(first * raw.shape[1] + last + 1))
+                        reached = joined(h[rows], np.array([first]), last + length - first)[:, 0]
+                        same = [pa.array(np.full(len(rows), x, np.int32)) for x in (first, last)]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(shared.view(np.int64)), pa.array(reached.view(np.int64)), *same,
+                             *(part.column(c).take(pa.array(rows)) for c in range(2, 6))], names)
+
+    kinds = "anchor long, around long, low int, high int, doc_id long, tag int, pos int, bytes binary"
+    return near.select("low", "high", "doc_id", "tag", "pos", "bytes").mapInArrow(run, kinds)
+
+
+def _weighed(marks: DataFrame) -> DataFrame:
+    """Marks with the size of their group.
+
+    ``again`` tells whether their surroundings stand earlier too, ``edge`` whether their anchor has different surroundings.
+    """
+    group, place = Window.partitionBy("anchor"), F.struct("doc_id", "tag", "pos")
+    order = [F.col("doc_id").asc_nulls_last(), "tag", "pos"]
+    first = F.first(place).over(Window.partitionBy("anchor", "around").orderBy(*order))
+    return marks.withColumn("edge", F.min("around").over(group) != F.max("around").over(group)).withColumn(
+        "members", F.count("*").over(group)).withColumn("again", first != place).drop("around")
 
 
 def _met(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
@@ -205,6 +254,7 @@ def _compare(length: int):
         starts = np.arange(length - GRAM + 1)
         pads = np.cumsum(np.pad(raw == _PAD, ((0, 0), (1, 0))), axis=1)
         real = pads[:, length:] == pads[:, : len(starts)]
+        real &= (starts >= pdf["low"].to_numpy()[:, None]) & (starts <= pdf["high"].to_numpy()[:, None])
         member, at = np.nonzero(real)
         doc = pdf.groupby(["doc_id", "tag"], dropna=False, sort=True).ngroup().to_numpy()[member]
         start = pdf["pos"].to_numpy()[member] - (length - GRAM) + at
@@ -216,13 +266,7 @@ def _compare(length: int):
         a, b = _merged((doc * wide + start)[again], (doc * wide + start)[again] + length)
         of = np.zeros(int(doc.max(initial=0)) + 1, np.int64)
         of[doc] = member
-        found = pdf[["doc_id", "tag"]].iloc[of[a // wide]].assign(start=a % wide, until=b % wide, run=pd.NA)
-        # Of a group spread over several tasks, the other runs must still meet.
-        rest = ~again & (pdf["parts"].to_numpy()[member] > 1)
-        hashes = joined(gram_hashes(raw), starts, length)[member[rest], at[rest]] if rest.any() else np.zeros(0, np.uint64)
-        more = pdf[["doc_id", "tag"]].iloc[member[rest]].assign(
-            start=start[rest], until=start[rest] + length, run=hashes.view(np.int64))
-        return pd.concat([found.astype({"run": "Int64"}), more.astype({"run": "Int64"})])
+        return pdf[["doc_id", "tag"]].iloc[of[a // wide]].assign(start=a % wide, until=b % wide)
 
     return run
 
@@ -241,29 +285,27 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("tag"), text.alias("text"))
-    group, order = Window.partitionBy("anchor"), [F.col("doc_id").asc_nulls_last(), "tag", "pos"]
-    first = F.first(F.struct("doc_id", "tag", "pos")).over(Window.partitionBy("anchor", "around").orderBy(*order))
-    marks = _marks(docs, length).withColumn("edge", F.min("around").over(group) != F.max("around").over(group)).withColumn(
-        "members", F.count("*").over(group)).withColumn("again", first != F.struct("doc_id", "tag", "pos"))
-    marks = materialize(marks.filter("until IS NOT NULL OR again OR edge").drop("around"), "marks")
-    whole = marks.filter("until IS NOT NULL OR again").select(
-        "doc_id", "tag", F.when(F.col("until").isNull(), F.col("pos") - (length - GRAM)).otherwise(F.col("pos")).alias("start"),
+    marks = materialize(_weighed(_marks(docs, length)).filter("until IS NOT NULL OR again OR edge"), "marks")
+    before = length - GRAM
+    runs = marks.filter("until IS NOT NULL OR again").select(
+        "doc_id", "tag", F.when(F.col("until").isNull(), F.col("pos") - before).otherwise(F.col("pos")).alias("start"),
         F.coalesce("until", F.col("pos") + length).alias("until"))
 
-    parts = F.ceil(F.col("members") / _MEMBERS).cast("int")
-    edges = marks.filter("until IS NULL AND NOT again").withColumn("parts", parts).select("doc_id", "tag", "pos", "anchor", "parts").distinct()
-    buckets = -(-edges.count() // _MEMBERS) or 1
-    near = _surroundings(docs, edges, length).withColumn("bucket", F.pmod("anchor", F.lit(buckets))).withColumn(
-        "part", F.pmod(F.hash("doc_id", "tag", "pos"), F.col("parts")))
-    near = near.groupBy("bucket", "part", F.when(F.col("parts") > 1, F.col("anchor")).alias("large")).applyInPandas(
-        _compare(length), "doc_id long, tag int, start int, until int, run long")
-    near = materialize(near, "runs")
-    earliest = near.filter("run IS NOT NULL").groupBy("run").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "tag", "start")).alias("first"))
-    single = near.join(earliest, "run").filter(
-        F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "tag", "start") != F.col("first"))
-    columns = ["doc_id", "tag", "start", "until"]
-    runs = whole.unionByName(near.filter("run IS NULL").select(*columns)).unionByName(single.select(*columns))
+    edges = marks.filter("until IS NULL AND NOT again").select("doc_id", "tag", "pos", "anchor", "members").distinct()
+    near = _surroundings(docs, edges, length).withColumns({"low": F.lit(0), "high": F.lit(before)})
+    near = materialize(near, "surroundings")
+    small, large = near.filter(F.col("members") <= _MEMBERS), near.filter(F.col("members") > _MEMBERS)
+    while not large.isEmpty():  # seven times at most for 100 bytes, as each time halves the places of a run
+        near = materialize(_weighed(_halved(large, length)).filter("again OR edge"), "halves")
+        runs = runs.unionByName(near.filter("again").select(
+            "doc_id", "tag", (F.col("pos") - before + F.col("low")).alias("start"),
+            (F.col("pos") - before + F.col("high") + length).alias("until")))
+        near = near.filter("NOT again").drop("again", "edge")
+        small = small.unionByName(near.filter(F.col("members") <= _MEMBERS))
+        large = near.filter(F.col("members") > _MEMBERS)
+    buckets = -(-small.count() // _MEMBERS) or 1
+    kinds = "doc_id long, tag int, start int, until int"
+    runs = runs.unionByName(small.groupBy(F.pmod("anchor", F.lit(buckets))).applyInPandas(_compare(length), kinds))
     runs = runs.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "until")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

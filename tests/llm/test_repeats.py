@@ -53,6 +53,23 @@ def test_every_repeated_string_goes(spark, monkeypatch, members):
     assert sorted((str(r[0]), *r[1:]) for r in got) == brute([(i, t, tags[t]) for i, t in rows], 100)
 
 
+@pytest.mark.parametrize("members", [4096, 20])
+def test_very_common_passage(spark, monkeypatch, members):
+    """A passage that stands in most texts, each time among other words."""
+    monkeypatch.setattr(repeats, "_MEMBERS", members)
+    rng = random.Random(3)
+    words = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = words(230)
+    rows = []
+    for i in range(150):
+        start = rng.choice([0, 0, 0, rng.randint(1, 140)])
+        rows.append((i, words(rng.randint(0, 90)) + passage[start:rng.choice([230, 230, rng.randint(start, 230)])] + words(rng.randint(0, 90))))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    tags = {r.text: r.tag for r in df.selectExpr("text", "hash(text) AS tag").collect()}
+    got = remove_repeats(df.repartition(9), 100).drop("kept").collect()
+    assert sorted((str(r[0]), *r[1:]) for r in got) == brute([(i, t, tags[t]) for i, t in rows], 100)
+
+
 def test_numbers_of_equal_runs():
     rng = np.random.default_rng(4)
     raw = np.repeat(rng.integers(97, 99, (8, 168), dtype=np.uint8), 6, axis=0)
