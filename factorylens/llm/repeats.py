@@ -41,7 +41,7 @@ _PAD = 255
 # Occurrences of one anchor that are compared at once; larger groups are split first.
 _MEMBERS = 4096
 # Bytes in a symbol of the suffix array.
-_WORD = 8
+_WORD = 16
 _MARK = "anchor long, around long, doc_id long, tag int, pos int, until int"
 
 
@@ -213,13 +213,14 @@ def equal_runs(raw: np.ndarray, length: int) -> np.ndarray:
     """A number for the run of ``length`` bytes at each place of each row of ``raw``, the same for equal runs.
 
     Rows have their anchor at one place, so equal runs begin at one place too and
-    are cut into the same words of 8 bytes.  The suffix array over these words
-    gives the order of all whole words in a run; the few bytes before and after
-    them are compared directly.
+    are cut into the same words of 16 bytes.  The suffix array over these words
+    gives the order of all whole words in a run; a hash joins it with the few
+    bytes before and after them.
     """
     rows, width = raw.shape
     raw = np.pad(raw, ((0, 0), (0, -width % _WORD)))
-    words = np.ascontiguousarray(raw).view(">u8").astype(np.uint64)
+    halves = np.ascontiguousarray(raw).view(np.uint64).reshape(rows, -1, 2)
+    words = mixed(halves[..., 0] * np.uint64(_FACTOR) + halves[..., 1])
     text = np.zeros((rows, words.shape[1] + 1), np.int64)  # a zero ends each row
     text[:, :-1] = np.unique(words, return_inverse=True)[1].reshape(words.shape) + 1
     text, whole = text.ravel(), (length - _WORD + 1) // _WORD
@@ -230,19 +231,18 @@ def equal_runs(raw: np.ndarray, length: int) -> np.ndarray:
     kind[order] = np.cumsum(np.concatenate(([True], (windows[1:] != windows[:-1]).any(axis=1)))[: len(order)])
     kind = kind.reshape(rows, -1)
 
-    starts = range(width - length + 1)
-    ends, middle = np.zeros((rows, len(starts), 2 * _WORD), np.uint8), np.zeros((rows, len(starts)), np.uint64)
-    for at in starts:
+    out = np.zeros((rows, width - length + 1), np.uint64)
+    for at in range(out.shape[1]):
         first = -(-at // _WORD)
         before, after = first * _WORD, (first + whole) * _WORD
-        ends[:, at, : before - at] = raw[:, at:before]
-        ends[:, at, before - at:length - whole * _WORD] = raw[:, after:at + length]
-        middle[:, at] = kind[:, first] * np.uint64(_WORD) + np.uint64(at % _WORD)
-    keys = np.column_stack((middle.ravel(), ends.view(np.uint64).reshape(-1, 2)))
-    order = np.lexsort(keys.T)
-    code = np.zeros(len(keys), np.int64)
-    code[order[1:]] = np.cumsum((keys[order[1:]] != keys[order[:-1]]).any(axis=1))
-    return code.reshape(rows, -1)
+        ends = np.zeros((rows, 2 * _WORD), np.uint8)
+        ends[:, : before - at] = raw[:, at:before]
+        ends[:, before - at:length - whole * _WORD] = raw[:, after:at + length]
+        code = kind[:, first] * np.uint64(_WORD) + np.uint64(at % _WORD)
+        for part in ends.view(np.uint64).T:
+            code = mixed(code) * np.uint64(_FACTOR) + part
+        out[:, at] = mixed(code)
+    return out
 
 
 def _compare(length: int):
@@ -258,12 +258,13 @@ def _compare(length: int):
         member, at = np.nonzero(real)
         doc = pdf.groupby(["doc_id", "tag"], dropna=False, sort=True).ngroup().to_numpy()[member]
         start = pdf["pos"].to_numpy()[member] - (length - GRAM) + at
-        order = np.lexsort((start, doc))
-        member, at, doc, start = member[order], at[order], doc[order], start[order]
-        _, first, code = np.unique(equal_runs(raw, length)[member, at], return_index=True, return_inverse=True)
-        again = (doc != doc[first][code]) | (start != start[first][code])
         wide = int(start.max(initial=0)) + 2 * length
-        a, b = _merged((doc * wide + start)[again], (doc * wide + start)[again] + length)
+        place = doc * wide + start
+        _, code = np.unique(equal_runs(raw, length)[member, at], return_inverse=True)
+        first = np.full(int(code.max(initial=0)) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(first, code, place)
+        again = place > first[code]
+        a, b = _merged(place[again], place[again] + length)
         of = np.zeros(int(doc.max(initial=0)) + 1, np.int64)
         of[doc] = member
         return pdf[["doc_id", "tag"]].iloc[of[a // wide]].assign(start=a % wide, until=b % wide)
