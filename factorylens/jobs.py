@@ -309,6 +309,16 @@ def capacity_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.capacity_overload_alerts(_model(spark, data_dir))
 
 
+def delivery_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time delivery by production load and stock, to see whether overload delays orders."""
+    return reviews.delivery_by_load(_model(spark, data_dir))
+
+
+def order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units ordered but not shipped at every month end, by product."""
+    return reviews.order_backlog(_model(spark, data_dir))
+
+
 def receivables_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """What customers owe by due month, against what they paid."""
     return reviews.receivables_schedule(_model(spark, data_dir))

@@ -73,6 +73,8 @@ RESULT_KEYS = {
     "write_table_csv": ('cashflow_id',),
     "sales_as_reported": ('order_month', 'as_of_month'),
     "capacity_overload_alerts": ('plant_code', 'first_month'),
+    "delivery_by_load": ('quarter_seq', 'load_band', 'stock_state'),
+    "order_backlog": ('date_key', 'product_key'),
     "receivables_schedule": ('date_key',),
     "sales_quarantine_summary": ('date_key', 'reason'),
 }
@@ -146,6 +148,8 @@ def reference_sql() -> dict[str, str]:
         "write_table_csv": jobs.WRITE_TABLE_CSV_SQL,
         "sales_as_reported": reviews.SALES_AS_REPORTED_SQL,
         "capacity_overload_alerts": reviews.CAPACITY_OVERLOAD_ALERTS_SQL,
+        "delivery_by_load": reviews.DELIVERY_BY_LOAD_SQL,
+        "order_backlog": reviews.ORDER_BACKLOG_SQL,
         "receivables_schedule": reviews.RECEIVABLES_SCHEDULE_SQL,
         "sales_quarantine_summary": reviews.SALES_QUARANTINE_SUMMARY_SQL,
     }

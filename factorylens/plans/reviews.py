@@ -1,4 +1,4 @@
-"""Management reviews: sales as reported, overloaded plants, receivables, and what moved the profit."""
+"""Management reviews: sales as reported, overloaded plants, late orders, backlog, receivables, and what moved the profit."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from factorylens.functions.numeric import MONEY, ratio, sum_long, sum_money, zero_money
 from factorylens.functions.periods import month_index_of_key, month_key_of, span_month_keys
-from factorylens.plans.model import CASH_FACT_SQL, PRODUCTION_FACT_SQL, SALES_CLASSIFIED_SQL, SALES_FACT_SQL, Model
+from factorylens.plans.model import CASH_FACT_SQL, INVENTORY_FACT_SQL, PRODUCTION_FACT_SQL, SALES_CLASSIFIED_SQL, SALES_FACT_SQL, Model
 
 # A plant is overloaded above this share of its capacity; service counts as kept from this share of lines on time.
 OVERLOAD_PERCENT, SERVICE_FLOOR_PERCENT = 90, 92
 RECEIPTS = "customer_receipts"
+# Utilisation from which a product's production counts as high, or as worth watching.
+HIGH_LOAD, WATCHED_LOAD = "0.90", "0.80"
 
 
 def sales_as_reported(m: Model) -> DataFrame:
@@ -67,6 +69,64 @@ def capacity_overload_alerts(m: Model) -> DataFrame:
         F.when(late, "below_floor").when(~late, "met").alias("service_status"))
 
 
+def delivery_by_load(m: Model) -> DataFrame:
+    """On-time delivery of order lines by how loaded their product's production was and whether stock ran out.
+
+    Lines are summed by product and month before they meet the production and stock of that month.
+    """
+    lines = m.sales.groupBy("product_key", F.col("order_date_key").alias("month_key"), "quarter_seq").agg(
+        F.count("*").alias("lines"), sum_long("on_time_flag").alias("on_time"), sum_long("delivery_days").alias("days"),
+        F.count("delivery_days").alias("delivered"))
+    load = F.col("capacity_utilization")
+    band = F.when(F.col("capacity_allocated_units") > 0, F.when(load >= F.lit(HIGH_LOAD).cast("decimal(8,4)"), "high").when(
+        load >= F.lit(WATCHED_LOAD).cast("decimal(8,4)"), "watch").otherwise("normal"))
+    stock = F.when(F.col("stockout_qty") > 0, "stockout").otherwise("in_stock")
+    month = ["product_key", "month_key"]
+    x = lines.join(m.production.select(*month, band.alias("band")), month, "left").join(
+        m.inventory.select(*month, stock.alias("stock")), month, "left")
+    x = x.groupBy("quarter_seq", *[F.coalesce(c, F.lit("unknown")).alias(n) for c, n in (("band", "load_band"), ("stock", "stock_state"))])
+    return x.agg(F.sum("lines").alias("order_count"), F.sum("on_time").alias("on_time_count"),
+                 ratio(F.sum("on_time"), F.sum("lines")).alias("on_time_rate"),
+                 ratio(F.sum("days"), F.sum("delivered")).alias("avg_delivery_days"))
+
+
+def order_backlog(m: Model) -> DataFrame:
+    """Units ordered but not shipped at every month end by product, their value, and the part that is overdue.
+
+    A line changes the backlog when it is ordered and when it ships, and the overdue part
+    from the first month end after the promised date on.  Running sums of these changes
+    give every month end, so no line is repeated for the months it stays open.  What a
+    partial shipment leaves stays open.
+    """
+    ordered, shipped = month_key_of("order_date"), month_key_of("shipped_date")
+    # A date lies before a month's last day from the month of the following day on.
+    late = month_key_of(F.date_add("promised_date", 1))
+    left = F.col("ordered_qty") - F.col("shipped_qty")
+    value_left = F.round(F.col("net_sales") * left / F.col("ordered_qty"), 2)
+    none, no_money = F.lit(0).cast("long"), zero_money()
+
+    def change(month: Column, lines: Column, units: Column, overdue: Column, value: Column) -> Column:
+        return F.struct(month.alias("date_key"), lines.cast("long").alias("open_lines"), units.cast("long").alias("open_qty"),
+                        overdue.cast("long").alias("overdue_qty"), value.cast(MONEY).alias("open_value"))
+
+    # Months are null, and their changes dropped, where nothing shipped or nothing was promised.
+    both = F.when(shipped.isNotNull() & late.isNotNull(), F.greatest(shipped, late))
+    changes = F.array(
+        change(ordered, F.lit(1), F.col("ordered_qty"), none, F.col("net_sales")),
+        change(shipped, -F.when(left == 0, 1).otherwise(0), -F.col("shipped_qty"), none, value_left - F.col("net_sales")),
+        change(F.when(late.isNotNull(), F.greatest(ordered, late)), none, none, F.col("ordered_qty"), no_money),
+        change(both, none, none, -F.col("shipped_qty"), no_money))
+    names = ["open_lines", "open_qty", "overdue_qty", "open_value"]
+    sums = m.sales.select("product_key", F.explode(changes).alias("c")).select("product_key", "c.*").filter("date_key is not null").groupBy(
+        "product_key", "date_key").agg(*[F.sum(n).alias(n) for n in names])
+    months = F.array(*map(F.lit, span_month_keys(m.first_month_key, m.months)))
+    grid = sums.select("product_key").distinct().withColumn("date_key", F.explode(months))
+    upto = Window.partitionBy("product_key").orderBy("date_key")
+    x = grid.join(sums, ["product_key", "date_key"], "left")
+    total = [F.coalesce(F.sum(n).over(upto), F.lit(0)).cast(MONEY if n == "open_value" else "long").alias(n) for n in names]
+    return x.select("date_key", "product_key", *total).filter("open_lines > 0")
+
+
 def receivables_schedule(m: Model) -> DataFrame:
     """What falls due from customers in each month by the payment terms, what they paid, and what stays open.
 
@@ -165,6 +225,29 @@ x AS (SELECT r.*, (SELECT avg(CAST(on_time_flag AS DOUBLE)) FROM ({SALES_FACT_SQ
 SELECT *, CASE WHEN rate < 0.92 THEN 'below_floor' WHEN rate IS NOT NULL THEN 'met' END AS service_status FROM x
 """
 
+DELIVERY_BY_LOAD_SQL = f"""
+WITH x AS (
+  SELECT s.*, CASE WHEN coalesce(p.capacity_allocated_units, 0) = 0 THEN 'unknown' WHEN p.capacity_utilization >= 0.90 THEN 'high'
+                   WHEN p.capacity_utilization >= 0.80 THEN 'watch' ELSE 'normal' END AS load_band,
+         CASE WHEN i.product_key IS NULL THEN 'unknown' WHEN i.stockout_qty > 0 THEN 'stockout' ELSE 'in_stock' END AS stock_state
+  FROM ({SALES_FACT_SQL}) s LEFT JOIN ({PRODUCTION_FACT_SQL}) p ON p.product_key = s.product_key AND p.month_key = s.order_date_key
+  LEFT JOIN ({INVENTORY_FACT_SQL}) i ON i.product_key = s.product_key AND i.month_key = s.order_date_key)
+SELECT quarter_seq, load_band, stock_state, count(*) AS order_count, CAST(sum(on_time_flag) AS BIGINT) AS on_time_count,
+       avg(on_time_flag) AS on_time_rate, avg(delivery_days) AS avg_delivery_days
+FROM x GROUP BY 1, 2, 3
+"""
+
+ORDER_BACKLOG_SQL = f"""
+WITH ends AS (SELECT last_day(DATE '2021-01-01' + to_months(CAST(range AS INTEGER))) AS d FROM range(60)),
+x AS (SELECT d, s.*, ordered_qty - CASE WHEN shipped_date <= d THEN shipped_qty ELSE 0 END AS units
+      FROM ends JOIN ({SALES_FACT_SQL}) s ON order_date <= d),
+v AS (SELECT *, abs(CAST(net_sales * 100 AS HUGEINT)) * units AS cents FROM x WHERE units > 0)
+SELECT CAST(year(d) * 100 + month(d) AS INTEGER) AS date_key, product_key, count(*) AS open_lines, CAST(sum(units) AS BIGINT) AS open_qty,
+       CAST(coalesce(sum(units) FILTER (WHERE promised_date < d), 0) AS BIGINT) AS overdue_qty,
+       CAST(sum(CAST(sign(net_sales) * ((2 * cents + ordered_qty) // (2 * ordered_qty)) AS BIGINT)) / 100.0 AS DECIMAL(18,2)) AS open_value
+FROM v GROUP BY 1, 2
+"""
+
 RECEIVABLES_SCHEDULE_SQL = f"""
 WITH moves AS (
   SELECT order_date + payment_term_days AS d, net_sales AS due, 0 AS received FROM ({SALES_FACT_SQL})

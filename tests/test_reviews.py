@@ -52,6 +52,35 @@ def test_overload_runs(spark):
     assert got == [("P", 202111, 202201, 3, 0.99, 0.92, "met"), ("P", 202205, 202206, 2, 0.95, None, None)]
 
 
+def test_delivery_by_load(spark):
+    """Bands begin at exactly 80 and 90%; months without capacity, production or stock rows are unknown."""
+    sales = [(202101, 1, 1, 1, 4), (202101, 1, 1, 0, None), (202102, 1, 1, 1, 2), (202103, 1, 1, 0, 9), (202104, 2, 1, 1, None), (202101, 1, 2, 1, 1)]
+    m = made_model(
+        spark, sales=("order_date_key int, quarter_seq int, product_key long, on_time_flag int, delivery_days int", sales),
+        production=("month_key int, product_key long, capacity_allocated_units int, capacity_utilization decimal(8,4)", [
+            (202101, 1, 10, D("0.9")), (202102, 1, 10, D("0.8")), (202103, 1, 10, D("0.7999")), (202101, 2, 0, D(0))]),
+        inventory=("month_key int, product_key long, stockout_qty int", [(202101, 1, 1), (202102, 1, 0), (202103, 1, None)]))
+    assert {tuple(r) for r in reviews.delivery_by_load(m).collect()} == {
+        (1, "high", "stockout", 2, 1, 0.5, 4.0), (1, "watch", "in_stock", 1, 1, 1.0, 2.0), (1, "normal", "in_stock", 1, 0, 0.0, 9.0),
+        (2, "unknown", "unknown", 1, 1, 1.0, None), (1, "unknown", "unknown", 1, 1, 1.0, 1.0)}
+
+
+def test_order_backlog(spark):
+    day = datetime.date
+    lines = [
+        (1, day(2021, 1, 5), day(2021, 1, 31), day(2021, 3, 1), 3, 2, D("10.00")),  # due on a month's last day; one unit stays open
+        (1, day(2021, 2, 1), None, day(2021, 2, 28), 4, 4, D("8.00")),  # shipped within its month
+        (1, day(2021, 3, 31), day(2021, 3, 30), None, 5, 0, D("1.00")),  # never shipped
+        (2, day(2021, 1, 1), None, day(2021, 2, 1), 1, 1, D("2.00")),
+    ]
+    m = made_model(spark, sales=(
+        "product_key long, order_date date, promised_date date, shipped_date date, ordered_qty int, shipped_qty int, net_sales decimal(14,2)", lines))
+    got = {(r["product_key"], r["date_key"]): tuple(r)[2:] for r in reviews.order_backlog(m).collect()}
+    assert got[1, 202101] == (1, 3, 0, D(10)) and got[1, 202102] == (1, 3, 3, D(10))
+    assert got[1, 202103] == got[1, 202512] == (2, 6, 6, D("4.33"))
+    assert got[2, 202101] == (1, 1, 0, D(2)) and (2, 202102) not in got and len(got) == 61
+
+
 def test_receivables_balance(spark, small_dir):
     m = made_model(
         spark, sales=("order_date date, payment_term_days int, net_sales decimal(14,2)", [
