@@ -99,7 +99,7 @@ def _records(lines: DataFrame, inside: dict[tuple[str, int], bool]) -> DataFrame
 
 def _field(name: str, kind: T.DataType) -> tuple[Column, Column]:
     """A text field as a value of its declared type, and whether it doesn't fit."""
-    text, target = F.col(f"_f.`{name}`"), kind.simpleString()
+    text, target = F.col(name), kind.simpleString()
     if isinstance(kind, T.StringType):
         return text, F.lit(False)
     if isinstance(kind, T.DecimalType):
@@ -136,7 +136,8 @@ def _typed(records: DataFrame, schema: T.StructType) -> DataFrame:
     """Cut records into fields and cast them."""
     names = [f"c{k}" for k in range(len(schema))]
     options = {"mode": "FAILFAST", "multiLine": "true", "lineSep": "\n", "escape": '"', "nullValue": _ABSENT}
-    cut = records.select("record", F.from_csv("record", ", ".join(f"{n} string" for n in names), options).alias("_f"))
+    # A generator runs once for each record; a plain column would be cut anew wherever a field is named.
+    cut = records.select("record", F.inline(F.array(F.from_csv("record", ", ".join(f"{n} string" for n in names), options))))
     values, faults = zip(*[_field(n, f.dataType) for n, f in zip(names, schema)])
     faults = [F.when(fault, F.lit(f.name)) for fault, f in zip(faults, schema)]
     wrong = F.when(F.col("record") == "", F.lit("empty record")).otherwise(F.coalesce(*faults))

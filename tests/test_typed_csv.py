@@ -82,3 +82,9 @@ def test_exported_tables_come_back(spark, data_root):
     write_table_csv(raw, out, raw.columns)
     back = typed_csv.read_typed_csv(spark, out, raw_schema("sales_order_line"))
     assert back.exceptAll(raw).isEmpty() and raw.exceptAll(back).isEmpty()
+
+
+def test_each_record_is_cut_once(spark, tmp_path):
+    path = write(str(tmp_path), "id,note,at,amount,day\n5,fine,2025-01-01 00:00:00,1.00,2025-01-01\n")
+    plan = typed_csv.read_typed_csv(spark, path, SCHEMA)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv(") == 1
