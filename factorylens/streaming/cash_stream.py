@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factorylens.functions.periods import FIRST_MONTH_KEY, SPAN_MONTHS, build_calendar, month_key_of
-from factorylens.schemas import raw_schema
-from factorylens.streaming.sinks import read_before, read_sink, write_batch
+from factorylens.streaming.sinks import read_arriving, read_before, read_sink, write_batch
 
 SINK_SCHEMA = (
     "date_key int, cash_inflow decimal(18,2), cash_outflow decimal(18,2), net_cashflow decimal(18,2), "
@@ -56,14 +55,15 @@ def start_cash_balance_stream(
     source_dir: str,
     sink: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     first_month_key: int = FIRST_MONTH_KEY,
     months: int = SPAN_MONTHS,
 ) -> StreamingQuery:
-    """Start the stream over Parquet posting files arriving in ``source_dir``."""
-    postings = (
-        spark.readStream.schema(raw_schema("cash_posting")).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    )
+    """Start the stream over Parquet posting files arriving in ``source_dir``.
+
+    A batch takes all files that have arrived, or ``files_per_batch`` of them.
+    """
+    postings = read_arriving(spark, "cash_posting", source_dir, files_per_batch)
     distinct = postings.dropDuplicates(["cashflow_id"]).filter(F.col("signed_amount") != 0)
     placed = distinct.select(month_key_of("transaction_date").alias("date_key"), "signed_amount")
     return placed.writeStream.foreachBatch(_apply_postings(sink, first_month_key, months)).option(

@@ -1,4 +1,4 @@
-"""Batch-versioned sink tables for streaming jobs.
+"""Arriving extracts and batch-versioned sink tables for streaming jobs.
 
 Each micro-batch writes the whole (small, per-month) result as version
 ``batch=<id>``.  A batch reads the highest complete version written by an
@@ -12,9 +12,25 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorylens.schemas import raw_schema
 from factorylens.session import filesystem_of
 
 
+def read_arriving(spark: SparkSession, table: str, folder: str, files_per_batch: int | None) -> DataFrame:
+    """Stream a raw table from the Parquet files that arrive in ``folder``.
+
+    Each batch has a fixed cost for its tasks and state, so by default one
+    batch takes all files that have arrived, however many a writer made.
+    """
+    reader = spark.readStream.schema(raw_schema(table))
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+
+
+def batch_path(folder: str, batch_id: int) -> str:
+    """Where a batch's version of a table lies."""
+    return os.path.join(folder, f"batch={batch_id:09d}")
+
+
 def _complete_batches(sink: str) -> list[int]:
     from pyarrow import fs as pafs
 
@@ -33,12 +49,12 @@ def read_before(spark: SparkSession, sink: str, batch_id: int, schema: str) -> D
     earlier = [b for b in _complete_batches(sink) if b < batch_id]
     if not earlier:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(sink, f"batch={earlier[-1]:09d}"))
+    return spark.read.schema(schema).parquet(batch_path(sink, earlier[-1]))
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     """Write the sink's new state for ``batch_id`` (overwriting a partial earlier attempt)."""
-    df.coalesce(1).write.mode("overwrite").parquet(os.path.join(sink, f"batch={batch_id:09d}"))
+    df.coalesce(1).write.mode("overwrite").parquet(batch_path(sink, batch_id))
 
 
 def read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
@@ -46,4 +62,4 @@ def read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     done = _complete_batches(sink)
     if not done:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(sink, f"batch={done[-1]:09d}"))
+    return spark.read.schema(schema).parquet(batch_path(sink, done[-1]))
