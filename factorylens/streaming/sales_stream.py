@@ -3,38 +3,35 @@
 Extracts arrive in any order and batching, with restatements (a later
 ``extracted_at``), exact re-sends and late lines.  A line counts only in
 its latest version and only when that version passes the sales fact's
-rules.  Per order line, the stream keeps the latest version's contribution
-in Spark's state store (``applyInPandasWithState``, checkpointed); when a
-newer version arrives it emits a retraction of the old contribution and
-the new one.  Each micro-batch adds these deltas to the monthly sink.
+rules.  Beside its offsets, the stream's checkpoint holds the latest
+version's contribution of every order line.  Each micro-batch compares its
+lines with those stored, stores the ones that changed next to what they
+replace, and adds the differences to the monthly sink.
 
 No watermark is used: a late line or restatement is counted however late
-it arrives, so the state holds one small row per order line.  On a large
-cluster, use the RocksDB state store provider for that state.
+it arrives, so one small row is kept per order line.  These rows are
+stored tables, not memory, and are compared by Spark joins and groupings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from factorylens.functions.periods import month_key_of
 from factorylens.plans.model import sales_reject_reasons
-from factorylens.schemas import raw_schema
 from factorylens.sources.extracts import read_raw
-from factorylens.streaming.sinks import read_before, read_sink, write_batch
+from factorylens.streaming.sinks import batch_path, read_arriving, read_before, read_sink, write_batch
 
 SINK_SCHEMA = (
     "order_date_key int, line_count bigint, net_sales decimal(18,2), gross_profit decimal(18,2), "
     "ordered_qty bigint, shipped_qty bigint"
 )
-_STATE_SCHEMA = "ts long, month int, kept boolean, net long, profit long, ordered long, shipped long"
-_DELTA_SCHEMA = "order_date_key int, d_lines long, d_net long, d_profit long, d_ordered long, d_shipped long"
+_LINE = "struct<ts: bigint, month: int, kept: boolean, net: bigint, profit: bigint, ordered: bigint, shipped: bigint>"
+_LINES_SCHEMA = f"order_id string, line {_LINE}, replaced {_LINE}"
+# Every so many batches, all lines are stored anew, so that no batch reads more tables than this.
+FULL_EVERY = 32
 
 
 def line_contributions(lines: DataFrame, products: DataFrame, channels: DataFrame, regions: DataFrame) -> DataFrame:
@@ -53,44 +50,30 @@ def line_contributions(lines: DataFrame, products: DataFrame, channels: DataFram
     )
 
 
-def _delta(row, sign: int) -> dict:
-    return {
-        "order_date_key": int(row["month"]),
-        "d_lines": sign,
-        "d_net": sign * int(row["net"]),
-        "d_profit": sign * int(row["profit"]),
-        "d_ordered": sign * int(row["ordered"]),
-        "d_shipped": sign * int(row["shipped"]),
-    }
-
-
-def track_latest_line(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order line: keep the latest version; emit retraction and addition when it changes."""
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    newest = rows.loc[rows["ts"].idxmax()]
-    old = None
-    if state.exists:
-        ts, month, kept, net, profit, ordered, shipped = state.get
-        old = {"ts": ts, "month": month, "kept": kept, "net": net, "profit": profit, "ordered": ordered, "shipped": shipped}
-        if ts >= int(newest["ts"]):
-            yield pd.DataFrame(columns=["order_date_key", "d_lines", "d_net", "d_profit", "d_ordered", "d_shipped"])
-            return
-    out = []
-    if old is not None and old["kept"]:
-        out.append(_delta(old, -1))
-    if bool(newest["kept"]):
-        out.append(_delta(newest, 1))
-    state.update(
-        (int(newest["ts"]), int(newest["month"]), bool(newest["kept"]), int(newest["net"]), int(newest["profit"]),
-         int(newest["ordered"]), int(newest["shipped"]))
-    )
-    yield pd.DataFrame(out, columns=["order_date_key", "d_lines", "d_net", "d_profit", "d_ordered", "d_shipped"])
-
-
-def _apply_deltas(sink: str):
-    def apply(deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        prev = read_before(spark, sink, batch_id, SINK_SCHEMA).select(
+def _store_changed_lines(batch: DataFrame, lines: str, batch_id: int) -> DataFrame:
+    """Store the order lines that ``batch`` changes, each with the version it replaces, and return them."""
+    spark, full = batch.sparkSession, batch_id % FULL_EVERY == 0
+    line = F.struct("ts", "month", "kept", "net", "profit", "ordered", "shipped")
+    versions = batch.select("order_id", line.alias("line"), F.lit(True).alias("new"))
+    if batch_id:
+        last_full = (batch_id - 1) // FULL_EVERY * FULL_EVERY
+        stored = spark.read.schema(_LINES_SCHEMA).parquet(*[batch_path(lines, b) for b in range(last_full, batch_id)])
+        if not full:
+            arrived = batch.select(F.col("order_id").alias("arrived_id"))
+            stored = stored.join(arrived, F.col("order_id").eqNullSafe(F.col("arrived_id")), "left_semi")
+        versions = versions.unionByName(stored.select("order_id", "line", F.lit(False).alias("new")))
+    latest = versions.groupBy("order_id").agg(
+        F.max(F.when(F.col("new"), F.col("line"))).alias("line"), F.max(F.when(~F.col("new"), F.col("line"))).alias("replaced"))
+    newer = F.col("replaced").isNull() | F.coalesce(F.col("line.ts") > F.col("replaced.ts"), F.lit(False))
+    changed = latest.withColumn("line", F.when(newer, F.col("line")).otherwise(F.col("replaced"))) if full else latest.filter(newer)
+    changed.write.mode("overwrite").parquet(batch_path(lines, batch_id))
+    return spark.read.schema(_LINES_SCHEMA).parquet(batch_path(lines, batch_id))
+
+
+def _apply_lines(sink: str, lines: str):
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        changed = _store_changed_lines(batch, lines, batch_id)
+        prev = read_before(batch.sparkSession, sink, batch_id, SINK_SCHEMA).select(
             "order_date_key",
             F.col("line_count").alias("d_lines"),
             (F.col("net_sales") * 100).cast("bigint").alias("d_net"),
@@ -98,6 +81,11 @@ def _apply_deltas(sink: str):
             F.col("ordered_qty").alias("d_ordered"),
             F.col("shipped_qty").alias("d_shipped"),
         )
+        signed = [changed.select(F.lit(sign).alias("sign"), f"{c}.*").filter("kept") for c, sign in (("line", 1), ("replaced", -1))]
+        deltas = signed[0].unionByName(signed[1]).select(
+            F.col("month").alias("order_date_key"), F.col("sign").cast("bigint").alias("d_lines"),
+            *[(F.col("sign") * F.col(c)).alias(f"d_{c}") for c in ["net", "profit", "ordered", "shipped"]],
+        )
         total = prev.unionByName(deltas).groupBy("order_date_key").agg(
             *[F.sum(c).alias(c) for c in ["d_lines", "d_net", "d_profit", "d_ordered", "d_shipped"]]
         )
@@ -115,24 +103,23 @@ def _apply_deltas(sink: str):
 
 
 def start_monthly_sales_stream(
-    spark: SparkSession, source_dir: str, dims_dir: str, sink: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, dims_dir: str, sink: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Start the stream over Parquet extract files arriving in ``source_dir``.
 
     ``dims_dir`` holds the product, channel and region tables joined to the
     stream; ``sink`` receives the monthly totals; ``checkpoint`` holds the
-    offsets and the per-line state, so a restarted query resumes without
-    double counting.
+    offsets and the latest order lines, so a restarted query resumes without
+    double counting.  A batch takes all files that have arrived, or
+    ``files_per_batch`` of them.
     """
-    lines = spark.readStream.schema(raw_schema("sales_order_line")).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    lines = read_arriving(spark, "sales_order_line", source_dir, files_per_batch)
     contrib = line_contributions(
         lines, read_raw(spark, dims_dir, "dim_product"), read_raw(spark, dims_dir, "dim_channel"),
         read_raw(spark, dims_dir, "dim_region"),
     )
-    deltas = contrib.groupBy("order_id").applyInPandasWithState(
-        track_latest_line, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return deltas.writeStream.foreachBatch(_apply_deltas(sink)).option("checkpointLocation", checkpoint).start()
+    apply = _apply_lines(sink, f"{checkpoint.rstrip('/')}/lines")
+    return contrib.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).start()
 
 
 def monthly_sales(spark: SparkSession, sink: str) -> DataFrame:
