@@ -37,6 +37,8 @@ _MIN_EVIDENCE = 12.0
 # Letters that the model looks back, and readings it follows while it reads a word.
 _BEFORE = 4
 _FOLLOWED = 12
+# Text whose letters are counted at once; only bounds memory, of which each letter takes many times its size.
+_COUNTED_BYTES = 1 << 20
 # Readings kept of one word, and how much less likely (as a logarithm) than the best they may be.
 _READINGS = 5
 _WITHIN = 5.0
@@ -57,13 +59,13 @@ class LetterModel(NamedTuple):
 
 def letter_model(docs: DataFrame) -> LetterModel:
     """Count every run of letters in all texts; runs never seen count as their last letters do."""
-    table = np.array([_OTHER if b > 127 else _class_of(chr(b).lower()) for b in range(256)])
+    table = np.array([_OTHER if b > 127 else _class_of(chr(b).lower()) for b in range(256)], np.int32)
     size = _OTHER + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size ** (_BEFORE + 1), np.int64)
         for batch in batches:
-            for _, texts in text_slices(batch.column(0)):
+            for _, texts in text_slices(batch.column(0), _COUNTED_BYTES):
                 found = pc.ascii_split_whitespace(pc.utf8_lower(pc.fill_null(texts, ""))).flatten().value_counts()
                 words, times = found.field(0), found.field(1).to_numpy()
                 raw = np.frombuffer("".join(w + " " for w in words.to_pylist()).encode(), np.uint8)
@@ -72,7 +74,7 @@ def letter_model(docs: DataFrame) -> LetterModel:
                 raw, times = table[raw[first]], times[first]
                 runs, inside = raw.copy(), np.ones(len(raw), bool)
                 for k in range(1, _BEFORE + 1):
-                    before = np.concatenate((np.zeros(k, np.int64), raw))[:len(raw)]
+                    before = np.concatenate((np.zeros(k, np.int32), raw))[:len(raw)]
                     inside &= before > 0
                     runs += np.where(inside, before, 0) * size ** k
                 np.add.at(counts, runs, times)
