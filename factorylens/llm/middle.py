@@ -10,7 +10,8 @@ its sentinel; the inverse order gives the document back.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ _PART = 1 << 20  # bytes whose units are told apart at once; bounds memory for l
 
 Piece = tuple[memoryview, int, int]
 
+_SIGN_PIECES: list[Piece] = [(_SIGNS, end - len(s), end) for s, end in zip(SENTINELS, accumulate(map(len, SENTINELS)))]
+
 
 def _unit_starts(text: np.ndarray, a: int, b: int) -> np.ndarray:
     """Whether a unit, a run of letters A-Z or any other character, starts at each byte from ``a`` to ``b``."""
@@ -41,31 +44,49 @@ def _unit_starts(text: np.ndarray, a: int, b: int) -> np.ndarray:
 
 
 class Units:
-    """Where the units of a text lie."""
-
-    def __init__(self, text: bytes):
-        self.text = np.frombuffer(text, np.uint8)
-        self.counts = [int(np.count_nonzero(_unit_starts(self.text, a, a + _PART))) for a in range(0, len(text), _PART)]
-        self.n = sum(self.counts)
+    """Where units lie in texts that stand one behind the other; each text starts one.
 
-    def place(self, unit: int) -> int:
-        """The byte at which unit number ``unit`` starts; the end of the text for the number behind the last."""
-        for part, count in enumerate(self.counts):
-            if unit < count:
-                a = part * _PART
-                return a + int(np.flatnonzero(_unit_starts(self.text, a, a + _PART))[unit])
-            unit -= count
-        return len(self.text)
+    ``firsts`` are the bytes at which the texts start, in order.
+    """
 
-    def characters(self, a: int, b: int) -> int:
-        """Code points between two bytes."""
-        return sum(int(np.count_nonzero((self.text[i:min(i + _PART, b)] & 0xC0) != 0x80)) for i in range(a, b, _PART))
+    def __init__(self, text: bytes, firsts: Sequence[int] = (0,)):
+        self.text, self.firsts = np.frombuffer(text, np.uint8), np.asarray(firsts, np.int64)
+        self.before = np.zeros(len(self.firsts), np.int64)  # units before each text
+        self.n = 0
+        for starts in self._starts():
+            self.before += np.searchsorted(starts, self.firsts)
+            self.n += len(starts)
+
+    def _starts(self) -> Iterator[np.ndarray]:
+        """The bytes at which units start, part by part."""
+        for a in range(0, len(self.text), _PART):
+            starts = _unit_starts(self.text, a, min(a + _PART, len(self.text)))
+            low, high = np.searchsorted(self.firsts, (a, a + len(starts)))
+            starts[self.firsts[low:high] - a] = True
+            yield a + np.flatnonzero(starts)
+
+    def place(self, units: np.ndarray | int) -> np.ndarray:
+        """The bytes at which units start, given their numbers; the end of all texts for the number behind the last."""
+        units = np.asarray(units)
+        places, passed = np.full(units.shape, len(self.text)), 0
+        for starts in self._starts():
+            here = (units >= passed) & (units < passed + len(starts))
+            places[here] = starts[units[here] - passed]
+            passed += len(starts)
+        return places
+
+    def characters(self, a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray:
+        """Code points between two bytes, or between those of each pair."""
+        n = np.zeros(np.broadcast_shapes(np.shape(a), np.shape(b)), np.int64)
+        for i in range(0, len(self.text), _PART):
+            first = i + np.flatnonzero((self.text[i:i + _PART] & 0xC0) != 0x80)
+            n += np.searchsorted(first, b) - np.searchsorted(first, a)
+        return n
 
 
 def arranged(parts: list[Piece], form: str) -> list[Piece]:
     """Prefix, middle and suffix in the order of ``form``, each behind its sentinel."""
-    ends = np.cumsum([0, *map(len, SENTINELS)]).tolist()
-    return [p for i in FORMS[form] for p in ((_SIGNS, ends[i], ends[i + 1]), parts[i])]
+    return [p for i in FORMS[form] for p in (_SIGN_PIECES[i], parts[i])]
 
 
 def taken_apart(output: bytes, form: str) -> list[Piece]:
@@ -83,14 +104,6 @@ def stream(pieces: list[Piece]) -> Iterator[memoryview]:
         yield buffer[a:b]
 
 
-def digest(pieces: list[Piece]) -> str:
-    """SHA-256 of what a piece list stands for."""
-    h = hashlib.sha256()
-    for view in stream(pieces):
-        h.update(view)
-    return h.hexdigest()
-
-
 def fill_in_middle(docs: DataFrame, seed: int = 1, plain_percent: int = 10, suffix_first_percent: int = 20) -> DataFrame:
     """Rearrange documents for fill-in-the-middle training.
 
@@ -108,27 +121,30 @@ def fill_in_middle(docs: DataFrame, seed: int = 1, plain_percent: int = 10, suff
     schema = T.StructType([docs.schema["doc_id"]]).simpleString()[7:-1].replace(":", " ")
     schema += ", n long, form string, prefix_chars long, middle_chars long, output string, output_sha256 string"
 
-    def one(doc_id, text: bytes) -> tuple:
-        units, buffer = Units(text), memoryview(text)
-        drawn = hashlib.sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).digest()
-        h = [int.from_bytes(drawn[k:k + 4], "big") for k in range(0, 16, 4)]
-        if not text or any(s in text for s in SENTINELS) or h[2] % 100 >= 100 - plain_percent:
-            return units.n, "plain", None, None, text, digest([(buffer, 0, len(text))])
-        a, b = map(units.place, sorted(x % (units.n + 1) for x in h[:2]))
-        form = "spm" if h[3] % 100 < suffix_first_percent else "psm"
-        pieces = arranged([(buffer, 0, a), (buffer, a, b), (buffer, b, len(text))], form)
-        return units.n, form, units.characters(0, a), units.characters(a, b), b"".join(stream(pieces)), digest(pieces)
+    def rearranged(ids: list, texts: list[bytes]) -> list[pa.Array]:
+        whole = b"".join(texts)
+        buffer, bounds = memoryview(whole), np.cumsum([0, *map(len, texts)])
+        units = Units(whole, bounds[:-1])
+        n = np.diff(units.before, append=units.n)
+        drawn = b"".join(hashlib.sha256(f"{seed}:{'' if i is None else i}".encode()).digest() for i in ids)
+        h = np.frombuffer(drawn, ">u4").reshape(len(ids), -1).astype(np.int64)
+        plain = (h[:, 2] % 100 >= 100 - plain_percent) | np.array([not t or any(s in t for s in SENTINELS) for t in texts])
+        cuts = units.place(units.before + np.sort(h[:, :2] % (n + 1)[:, None], axis=1).T)
+        forms = np.where(plain, "plain", np.where(h[:, 3] % 100 < suffix_first_percent, "spm", "psm")).tolist()
+        output = [
+            text if form == "plain" else b"".join(stream(arranged([(buffer, start, a), (buffer, a, b), (buffer, b, end)], form)))
+            for text, form, start, a, b, end in zip(texts, forms, *(x.tolist() for x in (bounds[:-1], *cuts, bounds[1:])))]
+        lengths = units.characters(np.stack((bounds[:-1], cuts[0])), cuts)
+        return [pa.array(n), pa.array(forms), *(pa.array(x, mask=plain) for x in lengths), pa.array(output, pa.binary()).cast(pa.string()),
+                pa.array([hashlib.sha256(o).hexdigest() for o in output])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_slices(batch.column("text")):
                 ids = batch.column("doc_id").slice(first, len(texts))
-                rows = list(map(one, ids.to_pylist(), pc.fill_null(texts, "").cast(pa.binary()).to_pylist()))
-                n, form, before, inside, output, sha = zip(*rows)
+                columns = rearranged(ids.to_pylist(), pc.fill_null(texts, "").cast(pa.binary()).to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(n, pa.int64()), pa.array(form), pa.array(before, pa.int64()), pa.array(inside, pa.int64()),
-                     pa.array(output, pa.binary()).cast(pa.string()), pa.array(sha)],
-                    ["doc_id", "n", "form", "prefix_chars", "middle_chars", "output", "output_sha256"])
+                    [ids, *columns], ["doc_id", "n", "form", "prefix_chars", "middle_chars", "output", "output_sha256"])
 
     return docs.select("doc_id", docs["text"].cast("string").alias("text")).mapInArrow(run, schema)
 

@@ -52,3 +52,16 @@ def test_long_texts_are_cut_in_parts(monkeypatch):
         units = middle.Units(text)
         assert [units.place(k) for k in range(units.n + 1)] == places
         assert [units.characters(0, p) for p in places] == lengths
+
+
+def test_units_of_many_texts_are_found_at_once(monkeypatch):
+    texts = [t.encode() for t in ("ab", "cd e", "", "", "é1é", "漢字x", "yz")]
+    firsts = [sum(map(len, texts[:i])) for i in range(len(texts))]
+    alone = [middle.Units(t) for t in texts]
+    places = [first + u.place(k) for first, u in zip(firsts, alone) for k in range(u.n)]
+    for part in (1, 2, 3, 1 << 20):
+        monkeypatch.setattr(middle, "_PART", part)
+        units = middle.Units(b"".join(texts), firsts)
+        assert units.before.tolist() == [sum(u.n for u in alone[:i]) for i in range(len(texts))]
+        assert units.place(range(units.n)).tolist() == places
+        assert units.characters(firsts, [*firsts[1:], len(units.text)]).tolist() == [len(t.decode()) for t in texts]
