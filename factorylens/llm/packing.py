@@ -24,7 +24,7 @@ from factorylens.session import materialize
 _TOKENS = "doc_id long, part int, before long, n_ids long, ids binary"
 _PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
            "ids binary")
-# Documents in one Arrow batch that a task returns.
+# Rows in one Arrow batch that a task returns, and documents that it cuts at once.
 _ROWS = 500
 
 
@@ -86,8 +86,8 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
-            for batch in batches:
-                for row in batch.to_pylist():
+            for part in (batch.slice(k, _ROWS) for batch in batches for k in range(0, batch.num_rows, _ROWS)):
+                for row in part.to_pylist():
                     n, at = row["n_ids"], row["part_start"] + row["before"]
                     ids = np.frombuffer(row["ids"], f"<u{len(row['ids']) // n}").astype("<u4").tobytes()
                     start = 0

@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 # Text handled at once, and odd words remembered by one Python worker; both only bound memory.
 SLICE_BYTES = 8 << 20
 CACHED_WORDS = 200_000
+# Text encoded at once; encoding takes many times its size.
+_ENCODED_BYTES = 4 << 20
 
 # Latin letters, then other signs: the pre-tokenizer cuts exactly between the two.
 _SIGNS = r"[!-&(-/:-@\[-`{-~]"
@@ -124,11 +126,14 @@ class TextEncoder:
                  (np.frombuffer(b"".join(odd_ids), "<u4"), np.fromiter(map(len, odd_ids), np.int64, len(odd_ids)) // 4)]
         ids, size = (np.concatenate(x) for x in zip(*parts))
         order = np.concatenate([np.flatnonzero(m.to_numpy(zero_copy_only=False)) for m in (plain, signs, odd)])
-        first, count = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        # A column holds less than 2 GB of text, so its ids can be counted in 32 bits.
+        first, count = np.empty(len(order), np.int32), np.empty(len(order), np.int32)
         first[order], count[order] = np.cumsum(size) - size, size
         at = coded.indices.to_numpy()
-        ends = np.concatenate(([0], np.cumsum(count[at])))
-        pick = np.repeat(first[at] - ends[:-1], count[at]) + np.arange(ends[-1])
+        count = count[at]
+        ends = np.concatenate(([0], np.cumsum(count, dtype=np.int32)), dtype=np.int32)
+        pick = np.repeat(first[at] - ends[:-1], count)
+        pick += np.arange(ends[-1], dtype=np.int32)
         return ids[pick], ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
 
 
@@ -147,7 +152,7 @@ def encoded(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterat
     end = np.array([end_id], np.uint32)
     for batch in batches:
         doc_ids = batch.column("doc_id").to_pylist()
-        for first, texts in text_slices(batch.column("text")):
+        for first, texts in text_slices(batch.column("text"), _ENCODED_BYTES):
             ids, starts = encoder(path).encode(texts)
             for k in range(len(texts)):
                 yield doc_ids[first + k], np.concatenate((ids[starts[k]:starts[k + 1]], end))

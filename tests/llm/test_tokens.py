@@ -4,9 +4,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from factorylens.llm import tokens
 from factorylens.llm.packing import pack
 from factorylens.llm.tokenfile import decode_ids, encode_ids, read_token_files, write_token_files
 from factorylens.session import scratch_path
@@ -71,3 +73,17 @@ def test_token_files_round_trip(spark, odd_docs, block):
 def test_codes_of_every_width(distinct):
     ids = np.random.default_rng(1).integers(0, distinct, 100_003).astype(np.uint32) * 7
     assert (decode_ids(*encode_ids(ids), len(ids)) == ids).all()
+
+
+def test_few_texts_are_encoded_at_once(monkeypatch):
+    taken = []
+
+    class Counting:
+        def encode(self, texts):
+            taken.append(sum(len(t) for t in texts.to_pylist()))
+            return np.zeros(len(texts), np.uint32), np.arange(len(texts) + 1)
+
+    monkeypatch.setitem(tokens._encoders, "counting", Counting())
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(120), "text": ["word " * 20_000] * 120})
+    assert [i for i, _ in tokens.encoded([batch], "counting", 1)] == [*range(120)]
+    assert sum(taken) == 12_000_000 and max(taken) <= 4 << 20
