@@ -52,10 +52,9 @@ def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix takes them; null sources form one source, texts without words come as often as their source is taken whole."""
-    rows, row = _numbered(docs)
     times = _unused(docs, "times")
-    taken = mixing.mix(rows, row=row).filter("copies > 0").select(F.col("row").alias(row), F.col("copies").alias(times))
-    return rows.join(taken, row).withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)
+    taken = mixing.mix(docs, times=times).filter(F.col(times) > 0)
+    return taken.withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def _bucket(level: int) -> Column:
     return F.shiftrightunsigned("hash", 64 - _BITS * (level + 1)).bitwiseAND(F.lit((1 << _BITS) - 1))
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, row: str | None = None) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, times: str | None = None) -> DataFrame:
     """How often the mix takes each document.
 
     Returns one row per row of ``docs``: ``doc_id``, ``source``, ``size`` (words
@@ -55,12 +55,13 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, ro
     whole, and those below the hash threshold once more.  Null texts have no
     words; null sources form one source; rows that repeat id and text are
     decided alike; other columns are ignored; an empty table gives no rows.
-    ``row`` may name a column that numbers the rows; the result then has it as ``row``.
+    With ``times`` the result is the documents themselves, all columns as they
+    are, and ``copies`` under that name.  Texts are then read again, not stored or moved.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    sized = materialize(docs.select(
-        "doc_id", F.col("source").cast("string").alias("source"), F.regexp_count(text, F.lit(_WORD)).cast("long").alias("size"),
-        F.xxhash64(F.col("doc_id").cast("string"), text).alias("hash"), *([F.col(row).alias("row")] if row else [])), "sizes")
+    measures = [F.col("source").cast("string").alias("source"), F.regexp_count(text, F.lit(_WORD)).cast("long").alias("size"),
+                F.xxhash64(F.col("doc_id").cast("string"), text).alias("hash")]
+    sized = materialize(docs.select("doc_id", *measures), "sizes")
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, most).withColumn(
         "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int"))
@@ -90,9 +91,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3, ro
     path = F.array(*[_bucket(k) for k in range(_LEVELS)]).cast("array<long>")
     below = (path < F.col("_path")) | ((path == F.col("_path")) & F.col("_take_last"))
     extra = F.when((F.col("size") > 0) & (F.col("_whole") < most) & below, 1).otherwise(0)
-    return sized.join(_named(budget), F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "source", "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"),
-        (F.col("_whole") + extra).alias("copies"), *(["row"] if row else []))
+    mixed = docs.select(F.struct("*").alias("doc"), *measures) if times else sized
+    result = ["doc.*"] if times else ["doc_id", "source", "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target")]
+    return mixed.join(_named(budget), F.col("source").eqNullSafe(F.col("_source"))).select(
+        *result, (F.col("_whole") + extra).alias(times or "copies"))
 
 
 def _named(budget: DataFrame) -> DataFrame:

@@ -55,6 +55,9 @@ def test_taken_words_come_near_the_targets(spark):
         sizes[r.source] += r.size
     check(rows, targets(sizes))
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mix(docs.repartition(5)).collect()))
+    whole = mix(docs.withColumn("copies", F.lit("own")), times="times")
+    assert whole.columns == [*docs.columns, "copies", "times"]
+    assert {(r.doc_id, r.times) for r in whole.collect()} == {(r.doc_id, r.copies) for r in rows}
 
 
 def test_tied_sources_share_everything(spark):

@@ -1,9 +1,11 @@
 """The stages one after the other on small documents."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from factorylens.session import scratch_path
+from factorylens.session import checkpoint_dir, scratch_path
 from tests.llm.conftest import ODD_TEXTS
 
 
@@ -32,3 +34,13 @@ def test_no_documents(spark, odd_docs):
     odd_docs.limit(0).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_mixing_stores_no_copy_of_the_texts(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    held = lambda: sum(p.stat().st_size for p in folder.rglob("*.parquet"))
+    text = F.concat_ws(" ", *[F.sha2(F.concat_ws("-", "id", F.lit(k)), 512) for k in range(64)])
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), text.alias("text"), (F.col("id") % 7).cast("string").alias("source"))
+    before = held()
+    assert corpus_pipeline.mix_sources(spark, docs, "").agg(F.sum(F.length("text"))).first()[0] > 3_000_000
+    assert held() - before < 500_000
