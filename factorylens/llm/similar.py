@@ -152,8 +152,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int)
     pairs = materialize(pairs, "pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     marks = np.zeros(_COUNTERS, bool)
-    for row in asked.join(nodes.select("node", "doc_id"), "node").select(_mark(F.col("doc_id")).alias("mark")).distinct().toLocalIterator():
-        marks[row.mark] = True
+    # One job and at most 8 MB; an iterator would start a job for each partition.
+    found = asked.join(nodes.select("node", "doc_id"), "node").select(_mark(F.col("doc_id")).alias("mark")).distinct().toArrow()
+    marks[found["mark"].to_numpy()] = True
     sets = _sets(docs, None, percent, marks).select("node", "n", "shingles").join(asked, "node", "left_semi")
     sets = materialize(sets.dropDuplicates(["node"]), "sets")
     one, other = (sets.toDF(x, f"n_{x}", f"set_{x}") for x in "ab")

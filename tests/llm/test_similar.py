@@ -70,3 +70,22 @@ def test_tree_passes_over_no_similar_pair():
     bound = np.minimum(points[:50, None], points[None]).sum(axis=2)
     want = np.argwhere(180 * bound >= 80 * (sizes[:50, None] + sizes[None]))
     assert sorted(zip(a.tolist(), b.tolist())) == sorted(map(tuple, want.tolist()))
+
+
+def test_number_of_jobs_does_not_grow_with_partitions(spark):
+    docs = spark.createDataFrame([(k, " ".join(f"w{i}" for i in range(100 + k))) for k in range(3)], "doc_id long, text string")
+    nodes = similar._sets(docs, None, 80).select("node", "doc_id")
+    (a, _), (b, _), _ = nodes.orderBy("doc_id").collect()
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    spark.sparkContext.setJobGroup("verify", "compare two texts")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        links = similar._verified(spark.createDataFrame([(a, b)], "a long, b long"), docs, nodes, 80).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [tuple(r) for r in links] == [(a, b)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("verify")) < 40
